@@ -138,3 +138,39 @@ def complete_opening_totals(quotes: DataFrame, rules: ReportingRules = DEFAULT_R
         .where(F.col("items_priced") == F.col("items_in_round"))
         .select(*keys, "total")
     )
+
+
+# Reference SQL of the aggregations above, over tables registered by name.
+SUPPLIER_ROUND_TOTALS_SQL = """
+SELECT map_id, round_opened_at, map_number, round_id, supplier_code, supplier_name,
+       CAST(SUM(line_total) AS DECIMAL(38,9)) AS total
+FROM quote_lines
+GROUP BY map_id, round_opened_at, map_number, round_id, supplier_code, supplier_name
+"""
+
+KEEP_POSITIVE_TOTALS_SQL = f"SELECT * FROM ({SUPPLIER_ROUND_TOTALS_SQL}) t WHERE total > 0"
+
+DISTINCT_MAP_HEADERS_SQL = "SELECT DISTINCT map_id, company_id, map_number, map_date, created_by FROM quote_lines"
+
+SUPPLIER_TOTALS_BY_NAME_SQL = """
+SELECT map_number, round_id, supplier_name, CAST(SUM(line_total) AS DECIMAL(38,9)) AS total
+FROM quote_lines GROUP BY map_number, round_id, supplier_name
+"""
+
+QUOTE_COVERAGE_SQL = """
+WITH r AS (SELECT round_id, COUNT(DISTINCT map_item_id) AS items_in_round FROM quote_lines GROUP BY round_id),
+p AS (SELECT DISTINCT map_id, round_id, supplier_code, supplier_name, map_item_id, requested_qty
+      FROM quote_lines WHERE line_total > 0),
+b AS (SELECT DISTINCT map_id, round_id, supplier_code, supplier_name FROM quote_lines),
+s AS (SELECT map_id, round_id, supplier_code, supplier_name,
+             COUNT(DISTINCT map_item_id) AS items_priced, SUM(requested_qty) AS priced_qty
+      FROM p GROUP BY ALL)
+SELECT b.map_id, b.round_id, b.supplier_code, b.supplier_name, r.items_in_round,
+       COALESCE(s.items_priced, 0) AS items_priced,
+       CAST(COALESCE(s.priced_qty, 0) AS DECIMAL(38,4)) AS priced_qty,
+       COALESCE(s.items_priced, 0) = r.items_in_round AS complete
+FROM b JOIN r ON b.round_id = r.round_id
+LEFT JOIN s ON b.map_id = s.map_id AND b.round_id = s.round_id
+ AND b.supplier_code IS NOT DISTINCT FROM s.supplier_code
+ AND b.supplier_name IS NOT DISTINCT FROM s.supplier_name
+"""

@@ -84,9 +84,32 @@ def filter_by_keys(
     out = quotes
     if map_numbers is None:
         keys = smallest_map_numbers(quotes, 3)
-        out = out.join(F.broadcast(keys), on="map_number", how="left_semi")
+        out = out.join(F.broadcast(keys), on="map_number", how="left_semi").select(*quotes.columns)
     else:
         out = out.where(F.col("map_number").isin(*[int(m) for m in map_numbers]))
     if round_ids is not None:
         out = out.where(F.col("round_id").isin(*[int(r) for r in round_ids]))
     return out
+
+
+# Reference SQL of the filters above, over tables registered by name.
+FILTER_AFTER_CUTOFF_SQL = "SELECT * FROM quote_lines WHERE map_date > TIMESTAMP '2023-12-31 00:00:00'"
+
+EXCLUDE_USER_SQL = "SELECT * FROM purchase_orders WHERE created_by IS NOT NULL AND created_by <> 3342338"
+
+REPORTING_SCOPE_SQL = (
+    "SELECT * FROM purchase_orders WHERE order_date > TIMESTAMP '2023-12-31 00:00:00' "
+    "AND created_by IS NOT NULL AND created_by <> 3342338"
+)
+
+EXCLUDE_PLACEHOLDER_SUPPLIERS_SQL = (
+    "SELECT * FROM quote_lines WHERE supplier_name IS NOT NULL "
+    "AND supplier_name NOT LIKE 'MC -%' AND supplier_name NOT LIKE 'SEEL%'"
+)
+
+FIRST_ROUND_ONLY_SQL = "SELECT * FROM quote_lines WHERE round_seq = 1"
+
+FILTER_BY_KEYS_SQL = """
+SELECT * FROM quote_lines WHERE map_number IN (
+  SELECT DISTINCT map_number FROM quote_lines WHERE map_number IS NOT NULL ORDER BY map_number LIMIT 3)
+"""

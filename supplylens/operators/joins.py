@@ -130,7 +130,7 @@ def lookup_order_total(quotes: DataFrame, orders: DataFrame) -> DataFrame:
 
 def scope_items(items: DataFrame, scoped_headers: DataFrame, key: str = "order_id") -> DataFrame:
     """Lines whose header is in scope; a semi join, so each line appears once."""
-    return items.join(scoped_headers.select(key), key, "left_semi")
+    return items.join(scoped_headers.select(key), key, "left_semi").select(*items.columns)
 
 
 def orphan_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -160,3 +160,83 @@ def bid_order_join(lowest_bids: DataFrame, order_gross: DataFrame) -> DataFrame:
     return lowest_bids.join(order_gross, "map_number").select(
         "map_id", "map_number", "round_id", "order_date", "total_oc", "lowest_bid"
     )
+
+
+def _cols(table: str, alias: str, prefix: str = "", skip: str = "") -> str:
+    from supplylens import schemas
+
+    return ", ".join(
+        f"{alias}.{f.name}" + (f" AS {prefix}{f.name}" if prefix else "")
+        for f in schemas.TABLES[table].fields
+        if f.name != skip
+    )
+
+
+# Reference SQL of the links above, over tables registered by name.
+APPROVER_DETAILS_SQL = f"""
+SELECT {_cols("approvals", "a")}, t.description, e.employee_code, e.employee_name
+FROM approvals a JOIN approver_types t ON a.approver_type_id = t.approver_type_id
+JOIN employees e ON a.user_id = e.user_id
+"""
+
+ORDER_WITH_ITEMS_SQL = f"""
+SELECT {_cols("purchase_orders", "o")}, {_cols("order_items", "i", "item_", "order_id")}
+FROM purchase_orders o JOIN order_items i ON o.order_id = i.order_id
+"""
+
+MATERIAL_REQUEST_WITH_ITEMS_SQL = f"""
+SELECT {_cols("material_requests", "r")}, {_cols("material_request_items", "i", "item_", "request_id")}
+FROM material_requests r JOIN material_request_items i ON r.request_id = i.request_id
+"""
+
+PURCHASE_REQUEST_WITH_ITEMS_SQL = f"""
+SELECT {_cols("purchase_requests", "r")}, {_cols("purchase_request_items", "i", "item_", "request_id")}
+FROM purchase_requests r JOIN purchase_request_items i ON r.request_id = i.request_id
+"""
+
+MAP_MATERIAL_REQUESTS_SQL = f"""
+SELECT h.map_id, h.map_number, h.map_date, {_cols("material_requests", "r", "rm_", "map_id")}
+FROM (SELECT DISTINCT map_id, map_number, map_date FROM quote_lines) h
+JOIN material_requests r ON h.map_id = r.map_id
+"""
+
+MAP_ORDERS_SQL = f"""
+SELECT h.map_id, h.map_number, h.map_date, {_cols("purchase_orders", "o", "oc_", "map_id")}
+FROM (SELECT DISTINCT map_id, map_number, map_date FROM quote_lines) h
+JOIN purchase_orders o ON h.map_id = o.map_id
+"""
+
+ORDER_APPROVALS_SQL = f"""
+SELECT {_cols("purchase_orders", "o")}, a.approval_id, a.approval_status, a.created_at, a.approved_at,
+       e.employee_code AS registration, e.employee_name AS name, t.description AS approver_type
+FROM purchase_orders o JOIN approvals a ON o.order_id = a.process_id
+JOIN approver_types t ON a.approver_type_id = t.approver_type_id
+JOIN employees e ON a.user_id = e.user_id
+"""
+
+LOOKUP_ORDER_TOTAL_SQL = """
+SELECT m.map_number, o.order_total
+FROM (SELECT DISTINCT map_number FROM quote_lines WHERE map_number IS NOT NULL) m
+LEFT JOIN (SELECT map_number, CAST(SUM(order_total) AS DECIMAL(38,9)) AS order_total
+           FROM purchase_orders GROUP BY map_number) o ON m.map_number = o.map_number
+"""
+
+SCOPE_ITEMS_SQL = """
+SELECT * FROM order_items WHERE order_id IN (
+  SELECT order_id FROM purchase_orders WHERE order_date > TIMESTAMP '2023-12-31 00:00:00'
+  AND created_by IS NOT NULL AND created_by <> 3342338)
+"""
+
+ORPHAN_ORDER_ITEMS_SQL = """
+SELECT i.* FROM order_items i
+WHERE NOT EXISTS (SELECT 1 FROM purchase_orders o WHERE o.order_id = i.order_id)
+"""
+
+MAPS_WITHOUT_ORDERS_SQL = """
+SELECT h.map_id, h.map_number, s.rounds, s.suppliers
+FROM (SELECT DISTINCT map_id, map_number FROM quote_lines) h
+JOIN (SELECT map_id, COUNT(DISTINCT round_id) AS rounds, COUNT(DISTINCT supplier_name) AS suppliers
+      FROM quote_lines GROUP BY map_id) s ON h.map_id = s.map_id
+WHERE NOT EXISTS (SELECT 1 FROM purchase_orders o WHERE o.map_id = h.map_id)
+  AND NOT EXISTS (SELECT 1 FROM purchase_orders o WHERE o.map_number = h.map_number)
+"""

@@ -50,3 +50,18 @@ def fill_supplier_code(df: DataFrame, default: str = DEFAULT_SUPPLIER_CODE, colu
 def prefixed(df: DataFrame, prefix: str, exclude: Sequence[str] = ()) -> DataFrame:
     """Prefix every column name except those in ``exclude``, which are dropped."""
     return df.select(*[F.col(c).alias(prefix + c) for c in df.columns if c not in exclude])
+
+
+# Reference SQL of the projections above, over tables registered by name.
+PROJECT_COLUMNS_SQL = f"SELECT {', '.join(SAVING_COLUMNS)} FROM quote_lines"
+
+RENAME_COLUMNS_SQL = (
+    "SELECT user_id, employee_code AS registration, employee_name AS name, login, department FROM employees"
+)
+
+FILL_SUPPLIER_CODE_SQL = """
+SELECT map_id, round_opened_at, map_number, round_id, COALESCE(supplier_code, 'F00000') AS supplier_code,
+       supplier_name, CAST(SUM(line_total) AS DECIMAL(38,9)) AS total
+FROM quote_lines
+GROUP BY map_id, round_opened_at, map_number, round_id, supplier_code, supplier_name
+"""

@@ -179,3 +179,14 @@ def renegotiation_gain(quotes: DataFrame, rules: ReportingRules = DEFAULT_RULES)
 _DISTINCT_LINES = "(SELECT DISTINCT * FROM quote_lines) quote_lines"
 STREAMING_SUPPLIER_BID_TOTALS_SQL = REAL_BIDS_SQL.replace("FROM quote_lines", f"FROM {_DISTINCT_LINES}")
 STREAMING_LOWEST_BID_PER_ROUND_SQL = LOWEST_BID_PER_ROUND_SQL.replace("FROM quote_lines", f"FROM {_DISTINCT_LINES}")
+
+ELIGIBLE_ROUNDS_SQL = f"""
+SELECT * FROM ({REAL_BIDS_SQL}) b
+WHERE map_number IS NOT NULL AND round_opened_at > TIMESTAMP '2024-04-01 00:00:00'
+"""
+
+PREVIEW_TOP_SQL = (
+    REAL_BIDS_SQL
+    + "ORDER BY map_number NULLS FIRST, round_id NULLS FIRST, supplier_name NULLS FIRST, "
+    + "supplier_code NULLS FIRST, total NULLS FIRST LIMIT 5\n"
+)

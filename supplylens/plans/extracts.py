@@ -135,3 +135,5 @@ FROM approvals a
 JOIN approver_types t ON a.approver_type_id = t.approver_type_id
 JOIN employees e ON a.user_id = e.user_id
 """
+CSV_SINK_SQL = _all_columns_sql("purchase_orders")
+CSV_SINK_SEMICOLON_SQL = _all_columns_sql("quote_lines")

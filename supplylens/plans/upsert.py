@@ -41,3 +41,7 @@ def read_merged(spark: SparkSession, target: str) -> DataFrame:
 def merged_batches(spark: SparkSession, target: str) -> DataFrame:
     """Which batches were merged, how many rows each added, and when."""
     return quote_line_table(target).log(spark).withColumnRenamed("key", "batch_id")
+
+
+# Reference SQL: one row per quote id (copies of a quote id are identical).
+QUOTE_LINES_UPSERT_SQL = "SELECT DISTINCT * FROM quote_lines"
