@@ -147,10 +147,9 @@ def bid_order_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def saving_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Round-level saving report; also written as one numbered ';' file."""
-    quotes, orders = _quotes(spark, base_dir), _orders(spark, base_dir)
-    report = saving.saving_report(quotes, orders)
-    _write_report_file(spark, base_dir, windows.report_row_index(report, saving.report_order()))
-    return report
+    indexed = saving.indexed_saving_report(_quotes(spark, base_dir), _orders(spark, base_dir))
+    _write_report_file(spark, base_dir, indexed)
+    return indexed.select(*saving.REPORT_COLUMNS)
 
 
 def report_row_index(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -33,22 +33,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_passes: int = 1
     )
     labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint(eager=True)
     for _ in range(max_passes):
-        neighbour = both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst").select(
-            F.col("src").alias("node"), F.col("nl").alias("label")
+        # Smallest label among each node's neighbours.
+        offered = (
+            both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("offer")), "dst")
+            .groupBy(F.col("src").alias("node"))
+            .agg(F.min("offer").alias("offer"))
         )
-        spread = labels.unionByName(neighbour).groupBy("node").agg(F.min("label").alias("label"))
+        spread = labels.join(offered, "node", "left").select(
+            "node", F.least("label", "offer").alias("label"), F.col("label").alias("before")
+        )
+        # Pointer jumping: adopt the label of one's label.
+        hops = spread.select(F.col("node").alias("hop"), F.col("label").alias("hop_label"))
         jumped = (
-            spread.alias("a")
-            .join(spread.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(F.col("a.node").alias("node"), F.least(F.col("a.label"), F.col("b.label")).alias("label"))
-        ).checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+            spread.join(hops, spread["label"] == hops["hop"], "left")
+            .select("node", F.least("label", "hop_label").alias("label"), "before")
+            .checkpoint(eager=True)
         )
-        labels = jumped
-        if changed == 0:
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("before")).limit(1).count() == 0:
             return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError(f"components did not settle within {max_passes} passes")

@@ -26,14 +26,12 @@ ISSUE_CODES = (
 def quote_line_issues(quotes: DataFrame, rules: ReportingRules = DEFAULT_RULES) -> DataFrame:
     """One row per distinct quote id: the line, ``copies`` and the sorted ``issues`` array.
 
-    Copies of a quote id are identical, so the line is taken from any copy;
-    the grouping combines map-side, so a repeated id is never gathered whole.
+    Copies of a quote id are identical, so grouping whole rows counts the
+    copies of each id; the grouping is a hash aggregation that combines
+    map-side, so a repeated id is never gathered whole.
     """
     line_cols = [c for c in quotes.columns if c != "quote_id"]
-    grouped = quotes.groupBy("quote_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        *[F.any_value(c, ignoreNulls=False).alias(c) for c in line_cols],
-    )
+    grouped = quotes.groupBy("quote_id", *line_cols).agg(F.count(F.lit(1)).alias("copies"))
     name = F.col("supplier_name")
     placeholder = F.lit(False)
     for prefix in rules.placeholder_prefixes:

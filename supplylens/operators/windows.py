@@ -13,16 +13,20 @@ from supplylens.session import checkpoint_dir
 def latest_order_group(order_gross: DataFrame) -> DataFrame:
     """Per map number, the order-date group with the latest date.
 
-    The null-date group survives only when the map has no dated group. This
-    is one hash aggregation over a struct ``(has date, date, total)``, whose
-    maximum is the latest dated group, so it needs no sort and combines
-    map-side.
+    The null-date group survives only when the map has no dated group. One
+    hash aggregation (fixed-width buffers, combined map-side, no sort) finds
+    the latest date with its total and the null-date total side by side.
     """
-    best = F.max(F.struct(F.col("order_date").isNotNull().alias("dated"), "order_date", "total_oc"))
-    return (
-        order_gross.groupBy("map_number")
-        .agg(best.alias("g"))
-        .select("map_number", F.col("g.order_date").alias("order_date"), F.col("g.total_oc").alias("total_oc"))
+    per_map = order_gross.groupBy("map_number").agg(
+        F.max("order_date").alias("latest"),
+        F.max_by("total_oc", "order_date").alias("latest_total"),
+        F.max(F.when(F.col("order_date").isNull(), F.col("total_oc"))).alias("undated_total"),
+    )
+    dated = F.col("latest").isNotNull()
+    return per_map.select(
+        "map_number",
+        F.col("latest").alias("order_date"),
+        F.when(dated, F.col("latest_total")).otherwise(F.col("undated_total")).alias("total_oc"),
     )
 
 

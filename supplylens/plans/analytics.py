@@ -83,7 +83,7 @@ FROM r FULL OUTER JOIN o ON r.map_item_id = o.map_item_id
 PRICE_SPREAD_BY_MATERIAL_SQL = f"""
 SELECT material_id, COUNT(*) AS quotes, COUNT(DISTINCT supplier_code) AS suppliers,
        MIN(unit_price) AS min_price, MAX(unit_price) AS max_price,
-       AVG(CAST(unit_price AS DOUBLE)) AS mean_price,
+       CAST(AVG(unit_price) AS DOUBLE) AS mean_price,
        CAST(MAX(unit_price) AS DOUBLE) / CAST(MIN(unit_price) AS DOUBLE) AS spread
 FROM (SELECT DISTINCT * FROM quote_lines) q
 WHERE unit_price > 0 AND {_REAL}
@@ -156,10 +156,12 @@ def top_suppliers_by_spend(orders: DataFrame, n: int = 10) -> DataFrame:
 
 def process_stage_funnel(process: DataFrame) -> DataFrame:
     """Requested items, items with an order, and value at each stage of the trail (copies counted once)."""
-    rows = process.dropDuplicates(["process_row_id"])
+    # Copies of a process row are identical, so the distinct rows hold each
+    # process row id once and counting rows counts distinct ids.
+    rows = process.distinct()
     return rows.groupBy("stage").agg(
-        F.countDistinct("process_row_id").alias("items"),
-        F.countDistinct(F.when(F.col("order_number").isNotNull(), F.col("process_row_id"))).alias("with_order"),
+        F.count(F.lit(1)).alias("items"),
+        F.count(F.when(F.col("order_number").isNotNull(), True)).alias("with_order"),
         money_sum("gross_value").alias("gross"),
     )
 
@@ -238,8 +240,8 @@ def quantity_reconciliation(request_items: DataFrame, order_items: DataFrame) ->
 
 
 def _real_priced_quotes(quotes: DataFrame, rules: ReportingRules) -> DataFrame:
-    # Copies of a quote line share its id, so one row per id is the distinct rows.
-    return quotes.dropDuplicates(["quote_id"]).where(
+    # Distinct rows group on every column: a hash aggregation, no sort.
+    return quotes.distinct().where(
         (F.col("unit_price") > 0) & is_real_supplier("supplier_name", rules.placeholder_prefixes, rules.ignore_case)
     )
 
@@ -254,7 +256,7 @@ def price_spread_by_material(quotes: DataFrame, rules: ReportingRules = DEFAULT_
             F.countDistinct("supplier_code").alias("suppliers"),
             F.min("unit_price").alias("min_price"),
             F.max("unit_price").alias("max_price"),
-            F.avg(F.col("unit_price").cast("double")).alias("mean_price"),
+            F.avg("unit_price").cast("double").alias("mean_price"),
         )
         .withColumn("spread", F.col("max_price").cast("double") / F.col("min_price").cast("double"))
     )

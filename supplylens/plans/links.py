@@ -53,42 +53,48 @@ def procurement_trail(
     order_items: DataFrame,
     approvals: DataFrame,
 ) -> DataFrame:
-    """Per quotation map, counts of linked requests, orders, order lines and approval steps."""
+    """Per quotation map, counts of linked requests, orders, order lines and approval steps.
+
+    Request, order, line and approval ids are unique row keys of their
+    tables, so counting rows counts distinct ids without a distinct
+    aggregation. The three map-id sides are joined before the map-number
+    side, so they share one partitioning.
+    """
     maps = quotes.groupBy("map_id").agg(F.min("map_number").alias("map_number"))
     mr = (
         material_requests.where(F.col("map_id").isNotNull())
         .groupBy("map_id")
-        .agg(F.countDistinct("request_id").alias("material_requests"))
+        .agg(F.count(F.lit(1)).alias("material_requests"))
     )
     pr = (
         purchase_requests.where(F.col("map_number").isNotNull())
         .groupBy("map_number")
-        .agg(F.countDistinct("request_id").alias("purchase_requests"))
+        .agg(F.count(F.lit(1)).alias("purchase_requests"))
     )
     lines = order_items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.countDistinct("order_item_id").alias("lines")
+        F.count(F.lit(1)).alias("lines")
     )
     steps = (
         approvals.where(F.col("process_id").isNotNull())
         .groupBy(F.col("process_id").alias("order_id"))
         .agg(
-            F.countDistinct("approval_id").alias("steps"),
-            F.countDistinct(F.when(F.col("approval_status") == 1, F.col("approval_id"))).alias("approved"),
+            F.count(F.lit(1)).alias("steps"),
+            F.count(F.when(F.col("approval_status") == 1, True)).alias("approved"),
         )
     )
     per_order = (
-        orders.where(F.col("map_id").isNotNull() & F.col("order_id").isNotNull())
+        orders.where(F.col("map_id").isNotNull())
         .select("map_id", "order_id")
         .join(lines, "order_id", "left")
         .join(steps, "order_id", "left")
     )
     per_map = per_order.groupBy("map_id").agg(
-        F.countDistinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("orders"),
         F.sum("lines").alias("order_lines"),
         F.sum("steps").alias("approval_steps"),
         F.sum("approved").alias("approved_steps"),
     )
-    joined = maps.join(mr, "map_id", "left").join(pr, "map_number", "left").join(per_map, "map_id", "left")
+    joined = maps.join(mr, "map_id", "left").join(per_map, "map_id", "left").join(pr, "map_number", "left")
     counts = ["material_requests", "purchase_requests", "orders", "order_lines", "approval_steps", "approved_steps"]
     return joined.select(
         "map_id", "map_number", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
