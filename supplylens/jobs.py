@@ -525,3 +525,13 @@ def streaming_supplier_bid_totals(spark: SparkSession, base_dir: str) -> DataFra
 def streaming_lowest_bid_per_round(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lowest real bid per eligible round kept by a stream over the quote lines."""
     return _bid_stream(spark, base_dir).lowest_bid_per_round(spark)
+
+
+def item_price_saving(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per map item bought: cheapest real quoted prices against what was ordered."""
+    return saving.item_price_saving(_quotes(spark, base_dir), _t(spark, base_dir, "order_items"))
+
+
+def order_award_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order: whether it went to a lowest bidder of its map's last round."""
+    return bids.order_award_check(_quotes(spark, base_dir), _orders(spark, base_dir))

@@ -158,7 +158,7 @@ def process_stage_funnel(process: DataFrame) -> DataFrame:
     """Requested items, items with an order, and value at each stage of the trail (copies counted once)."""
     # Copies of a process row are identical, so the distinct rows hold each
     # process row id once and counting rows counts distinct ids.
-    rows = process.distinct()
+    rows = process.select("process_row_id", "stage", "order_number", "gross_value").distinct()
     return rows.groupBy("stage").agg(
         F.count(F.lit(1)).alias("items"),
         F.count(F.when(F.col("order_number").isNotNull(), True)).alias("with_order"),
@@ -239,9 +239,14 @@ def quantity_reconciliation(request_items: DataFrame, order_items: DataFrame) ->
     )
 
 
+_PRICE_COLUMNS = ("quote_id", "material_id", "supplier_code", "supplier_name", "unit_price", "last_purchase_price")
+
+
 def _real_priced_quotes(quotes: DataFrame, rules: ReportingRules) -> DataFrame:
-    # Distinct rows group on every column: a hash aggregation, no sort.
-    return quotes.distinct().where(
+    # Copies of a quote line share its id, so distinct (id, needed columns)
+    # is one row per distinct line: a hash aggregation over six columns, not
+    # a shuffle of whole rows.
+    return quotes.select(*_PRICE_COLUMNS).distinct().where(
         (F.col("unit_price") > 0) & is_real_supplier("supplier_name", rules.placeholder_prefixes, rules.ignore_case)
     )
 

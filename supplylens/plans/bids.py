@@ -190,3 +190,70 @@ PREVIEW_TOP_SQL = (
     + "ORDER BY map_number NULLS FIRST, round_id NULLS FIRST, supplier_name NULLS FIRST, "
     + "supplier_code NULLS FIRST, total NULLS FIRST LIMIT 5\n"
 )
+
+
+ORDER_AWARD_CHECK_SQL = f"""
+WITH b AS ({REAL_BIDS_SQL}),
+seqs AS (SELECT DISTINCT map_id, round_id, round_seq FROM quote_lines),
+last AS (
+  SELECT map_id, ARG_MAX(round_id, round_seq * 1000000000000000000 + round_id) AS round_id
+  FROM (SELECT DISTINCT b.map_id, b.round_id, s.round_seq FROM b JOIN seqs s
+        ON b.map_id = s.map_id AND b.round_id = s.round_id) x
+  GROUP BY map_id),
+w AS (
+  SELECT b.map_id, b.round_id, b.supplier_code, b.total FROM b JOIN last ON b.map_id = last.map_id AND b.round_id = last.round_id
+  WHERE b.total = (SELECT MIN(total) FROM b b2 WHERE b2.map_id = b.map_id AND b2.round_id = b.round_id)),
+s AS (SELECT map_id, MIN(round_id) AS last_round_id, MIN(total) AS lowest_bid, COUNT(*) AS winners FROM w GROUP BY map_id)
+SELECT o.order_id, o.order_number, o.map_id, o.map_number, o.supplier_code, s.last_round_id, s.lowest_bid,
+       s.winners,
+       COALESCE(EXISTS (SELECT 1 FROM w WHERE w.map_id = o.map_id AND w.supplier_code = o.supplier_code), FALSE) AS awarded_to_lowest
+FROM purchase_orders o JOIN s ON o.map_id = s.map_id
+"""
+
+
+def order_award_check(quotes: DataFrame, orders: DataFrame, rules: ReportingRules = DEFAULT_RULES) -> DataFrame:
+    """Per purchase order of a map with real bids: did it go to a lowest bidder of the map's last round?
+
+    The last round is the one with the highest round sequence among rounds
+    holding a real positive bid. ``winners`` counts the tied lowest bids;
+    ``awarded_to_lowest`` is true when the order's supplier code is one of
+    theirs (a null code never matches).
+    """
+    bids = real_bids(quotes, rules)
+    seqs = quotes.select("map_id", "round_id", "round_seq").distinct()
+    rounds = bids.select("map_id", "round_id").distinct().join(seqs, ["map_id", "round_id"])
+    last = rounds.groupBy("map_id").agg(
+        F.max_by("round_id", F.struct("round_seq", "round_id")).alias("round_id")
+    )
+    in_last = bids.join(last, ["map_id", "round_id"], "left_semi")
+    winners = (
+        in_last.withColumn("round_low", F.min("total").over(Window.partitionBy("map_id", "round_id")))
+        .where(F.col("total") == F.col("round_low"))
+        .select("map_id", "round_id", "supplier_code", "total")
+    )
+    summary = winners.groupBy("map_id").agg(
+        F.min("round_id").alias("last_round_id"),
+        F.min("total").alias("lowest_bid"),
+        F.count(F.lit(1)).alias("winners"),
+    )
+    awarded = (
+        orders.select("order_id", "map_id", "supplier_code")
+        .join(winners.select("map_id", "supplier_code").distinct(), ["map_id", "supplier_code"], "left_semi")
+        .select("order_id", F.lit(True).alias("hit"))
+    )
+    return (
+        orders.select("order_id", "order_number", "map_id", "map_number", "supplier_code")
+        .join(summary, "map_id")
+        .join(awarded, "order_id", "left")
+        .select(
+            "order_id",
+            "order_number",
+            "map_id",
+            "map_number",
+            "supplier_code",
+            "last_round_id",
+            "lowest_bid",
+            "winners",
+            F.coalesce(F.col("hit"), F.lit(False)).alias("awarded_to_lowest"),
+        )
+    )

@@ -233,3 +233,63 @@ def monthly_saving_summary(quotes: DataFrame, orders: DataFrame, rules: Reportin
 def stacked_saving_reports(quotes: DataFrame, orders: DataFrame, rules: ReportingRules = DEFAULT_RULES) -> DataFrame:
     """The round-level and map-level reports stacked by column name."""
     return stack_reports(saving_report(quotes, orders, rules), saving_by_map(quotes, orders, rules))
+
+
+ITEM_PRICE_SAVING_SQL = """
+WITH q AS (
+  SELECT map_item_id, MIN(material_id) AS material_id,
+         MIN(CASE WHEN round_seq = 1 THEN unit_price END) AS opening_price,
+         MIN(unit_price) AS lowest_price
+  FROM quote_lines
+  WHERE unit_price > 0 AND supplier_name IS NOT NULL
+    AND supplier_name NOT LIKE 'MC -%' AND supplier_name NOT LIKE 'SEEL%'
+  GROUP BY map_item_id),
+o AS (
+  SELECT map_item_id, CAST(SUM(purchased_qty) AS DECIMAL(38,4)) AS ordered_qty,
+         CAST(SUM(gross_value) AS DECIMAL(38,9)) AS ordered_value
+  FROM order_items WHERE map_item_id IS NOT NULL AND purchased_qty > 0
+  GROUP BY map_item_id)
+SELECT q.map_item_id, q.material_id, q.opening_price, q.lowest_price, o.ordered_qty, o.ordered_value,
+       CAST(o.ordered_value AS DOUBLE) / CAST(o.ordered_qty AS DOUBLE) AS ordered_unit_price,
+       CAST(o.ordered_value - CAST(q.opening_price * o.ordered_qty AS DECIMAL(38,9)) AS DECIMAL(38,9)) AS saving_vs_opening
+FROM q JOIN o ON q.map_item_id = o.map_item_id
+"""
+
+
+def item_price_saving(quotes: DataFrame, order_items: DataFrame, rules: ReportingRules = DEFAULT_RULES) -> DataFrame:
+    """Per map item bought: the cheapest real opening and overall unit prices quoted,
+    the quantity and value ordered, and the ordered value minus what the
+    ordered quantity would cost at the cheapest opening price (negative means
+    the negotiation saved money on that item)."""
+    from supplylens.functions.columns import is_real_supplier
+    from supplylens.functions.money import quantity_sum
+    from supplylens.schemas import MONEY
+
+    quoted = (
+        quotes.where(
+            (F.col("unit_price") > 0)
+            & is_real_supplier("supplier_name", rules.placeholder_prefixes, rules.ignore_case)
+        )
+        .groupBy("map_item_id")
+        .agg(
+            F.min("material_id").alias("material_id"),
+            F.min(F.when(F.col("round_seq") == 1, F.col("unit_price"))).alias("opening_price"),
+            F.min("unit_price").alias("lowest_price"),
+        )
+    )
+    ordered = (
+        order_items.where(F.col("map_item_id").isNotNull() & (F.col("purchased_qty") > 0))
+        .groupBy("map_item_id")
+        .agg(quantity_sum("purchased_qty").alias("ordered_qty"), money_sum("gross_value").alias("ordered_value"))
+    )
+    at_opening = (F.col("opening_price") * F.col("ordered_qty")).cast(MONEY)
+    return quoted.join(ordered, "map_item_id").select(
+        "map_item_id",
+        "material_id",
+        "opening_price",
+        "lowest_price",
+        "ordered_qty",
+        "ordered_value",
+        (F.col("ordered_value").cast("double") / F.col("ordered_qty").cast("double")).alias("ordered_unit_price"),
+        money_diff("ordered_value", at_opening).alias("saving_vs_opening"),
+    )
