@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from supplylens import schemas
 from supplylens.operators.filters import reporting_scope
-from supplylens.operators.joins import approvers
+from supplylens.operators.joins import approvers, scope_items
 from supplylens.rules import DEFAULT_RULES, ReportingRules
 from supplylens.sources.csv import csv_sink, read_csv
 from supplylens.sources.tables import TableSource
@@ -41,7 +41,15 @@ EXTRACTS: dict[str, ExtractSpec] = {
     "quote_lines": ExtractSpec("quote_lines", "map_date", scoped=True),
     "purchase_orders": ExtractSpec("purchase_orders", "order_date", "created_by", scoped=True),
     "order_items": ExtractSpec("order_items"),
-    "purchase_process": ExtractSpec("purchase_process", "map_date"),
+    "purchase_process": ExtractSpec("purchase_process", "request_date"),
+}
+
+# Item tables have no date or creator of their own; their scope is their
+# header's, carried over by a semi join on the header key.
+ITEM_HEADERS: dict[str, tuple[str, str]] = {
+    "material_request_items": ("material_requests", "request_id"),
+    "purchase_request_items": ("purchase_requests", "request_id"),
+    "order_items": ("purchase_orders", "order_id"),
 }
 
 APPROVERS_SCHEMA = T.StructType(
@@ -79,6 +87,19 @@ def extract_frame(
     return df
 
 
+def scoped_items_frame(
+    spark: SparkSession,
+    source: TableSource,
+    items_table: str,
+    rules: ReportingRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Lines of ``items_table`` whose header is in the header's reporting scope."""
+    header_table, key = ITEM_HEADERS[items_table]
+    spec = EXTRACTS[header_table]
+    headers = reporting_scope(source.table(spark, header_table), spec.date_column, spec.user_column, rules)
+    return scope_items(source.table(spark, items_table), headers, key)
+
+
 def export(df: DataFrame, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Write ``df`` as a CSV folder at ``path`` and return the folder read back."""
     csv_sink(df, path, sep=sep)
@@ -95,7 +116,10 @@ def run_extract(
 ) -> DataFrame:
     """Export dataset ``name`` to ``out_path`` and return what was written."""
     spec = EXTRACTS[name]
-    df = extract_frame(spark, source, spec, scoped, rules)
+    if scoped and name in ITEM_HEADERS:
+        df = scoped_items_frame(spark, source, name, rules)
+    else:
+        df = extract_frame(spark, source, spec, scoped, rules)
     return export(df, out_path, schemas.TABLES[spec.table])
 
 

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep bid totals current as quote lines arrive."""
 
-from supplylens.streaming.bids import BidStream, run_bid_stream
+from supplylens.streaming.bids import BidStream, run_bid_stream, start_bid_stream
 
-__all__ = ["BidStream", "run_bid_stream"]
+__all__ = ["BidStream", "run_bid_stream", "start_bid_stream"]
