@@ -66,8 +66,15 @@ def supplier_bid_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sort_bids(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Real bids in global order of map number and round."""
-    return sorting.sort_bids(bids.real_bids(_quotes(spark, base_dir)))
+    """Real bids in global order of map number and round, written as ordered ';' CSV parts.
+
+    The range-partitioned sort makes part ``i`` hold keys before part ``i+1``,
+    so reading the parts in name order gives the global order.
+    """
+    ordered = sorting.sort_bids(bids.real_bids(_quotes(spark, base_dir)))
+    path = _out(spark, "sort_bids", base_dir)
+    csv_io.csv_sink(ordered, path, sep=";")
+    return sorting.sort_bids(csv_io.read_csv(spark, path, ordered.schema, sep=";"))
 
 
 def preview_top(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ def build_session(master: str = "local[*]", app_name: str = "supplylens", **conf
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -35,17 +36,20 @@ def build_session(master: str = "local[*]", app_name: str = "supplylens", **conf
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The shared checkpoint folder named by the session, made active for ``checkpoint()``.
 
     A local session without one is given a fresh folder, as in tests; any
     other session must be configured with ``spark.checkpoint.dir``.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
-    if current:
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if configured:
         if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return sc.getCheckpointDir() or current
+            sc.setCheckpointDir(configured)
+        return configured
+    active = sc.getCheckpointDir()
+    if active:
+        return active
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "Set spark.checkpoint.dir to a folder shared by all executors "
@@ -53,7 +57,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         )
     folder = tempfile.mkdtemp(prefix="supplylens-checkpoint-")
     sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
+    spark.conf.set(CHECKPOINT_CONF, folder)
+    return folder
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:

@@ -73,3 +73,23 @@ def test_empty_report_is_header_only(spark, tmp_path):
     report_csv_sink(df, target, ["", "text", "at", "amount"], staging_dir=str(tmp_path))
     with open(target, encoding="utf-8") as fh:
         assert fh.read() == ";text;at;amount\n"
+
+
+def test_sorted_bids_are_written_in_global_order(spark, small_dir):
+    import glob
+
+    from supplylens import jobs
+    from supplylens.session import output_dir, path_token
+
+    jobs.sort_bids(spark, small_dir)
+    folder = output_dir(spark, "sort_bids", path_token(small_dir)).removeprefix("file:")
+    keys = []
+    for part in sorted(glob.glob(os.path.join(folder, "part-*"))):
+        rows = spark.read.option("header", "true").option("sep", ";").option("multiLine", "true").csv(part).collect()
+        keys += [
+            (r["map_number"] is not None, int(r["map_number"]) if r["map_number"] not in (None, "\\N") else None, int(r["round_id"]))
+            for r in rows
+        ]
+    normalised = [(k[1] is not None, k[1] or 0, k[2]) for k in keys]
+    assert normalised == sorted(normalised)
+    assert len(keys) > 0
