@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplylens.functions.columns import is_real_supplier
@@ -85,26 +85,45 @@ def items_per_round(quotes: DataFrame) -> DataFrame:
     return quotes.groupBy("round_id").agg(F.countDistinct("map_item_id").alias("items_in_round"))
 
 
+def _with_items_in_round(per_item: DataFrame) -> DataFrame:
+    """Add ``items_in_round`` to rows already partitioned by round.
+
+    The distinct items of a round are counted with a dense rank over the
+    round's rows, so no second aggregation or join is needed.
+    """
+    ranked = per_item.withColumn(
+        "_item_rank", F.dense_rank().over(Window.partitionBy("round_id").orderBy("map_item_id"))
+    )
+    return ranked.withColumn("items_in_round", F.max("_item_rank").over(Window.partitionBy("round_id")))
+
+
 def quote_coverage(quotes: DataFrame) -> DataFrame:
     """Per supplier bid, how many of the round's items it priced and whether it priced all.
 
     An unquoted item has a zero total, so a partial bid looks cheapest; this
     tells partial bids from complete ones. A bid is (map, round, supplier
     code, supplier name); repeated lines change nothing.
+
+    The lines are reduced once per (bid, item, quantity) with a map-side
+    partial step; those rows are then partitioned by round, and the round's
+    item count, the per-bid counts and sums all run inside that one
+    partitioning: a single scan and two shuffles.
     """
     bid = ["map_id", "round_id", "supplier_code", "supplier_name"]
-    pairs = quotes.groupBy(*bid, "map_item_id", "requested_qty").agg(
-        F.max(F.col("line_total") > 0).alias("priced")
+    pairs = (
+        quotes.groupBy(*bid, "map_item_id", "requested_qty")
+        .agg(F.max(F.col("line_total") > 0).alias("priced"))
+        .repartition("round_id")
     )
     priced = F.coalesce(F.col("priced"), F.lit(False))
-    per_bid = pairs.groupBy(*bid).agg(
+    per_bid = _with_items_in_round(pairs).groupBy(*bid).agg(
+        F.max("items_in_round").alias("items_in_round"),
         F.countDistinct(F.when(priced, F.col("map_item_id"))).alias("items_priced"),
         F.coalesce(F.sum(F.when(priced, F.col("requested_qty"))), F.lit(0)).cast(QUANTITY).alias("priced_qty"),
     )
-    per_round = pairs.groupBy("round_id").agg(F.countDistinct("map_item_id").alias("items_in_round"))
-    return per_bid.join(per_round, "round_id").select(
+    return per_bid.select(
         *bid,
-        "items_in_round",
+        F.col("items_in_round").cast("bigint").alias("items_in_round"),
         "items_priced",
         "priced_qty",
         (F.col("items_priced") == F.col("items_in_round")).alias("complete"),
@@ -116,27 +135,38 @@ def complete_opening_totals(quotes: DataFrame, rules: ReportingRules = DEFAULT_R
 
     A round's items are the distinct map items on any of its lines, before
     any filter; a bid is complete when each has a positive line total on at
-    least one of the supplier's lines.
+    least one of the supplier's lines. One scan: lines are summed per
+    (round, map number, supplier name, item) with a partial step, the sums
+    are partitioned by round, and the round's item count and the bid totals
+    are computed inside that partitioning.
     """
-    scoped = quotes.where(
+    keys = ["map_number", "round_id", "supplier_name"]
+    in_scope = (
         (F.col("round_seq") == 1)
         & F.col("map_number").isNotNull()
         & is_real_supplier("supplier_name", rules.placeholder_prefixes, rules.ignore_case)
     )
-    keys = ["map_number", "round_id", "supplier_name"]
-    per_item = scoped.groupBy(*keys, "map_item_id").agg(
-        F.sum("line_total").alias("item_total"),
-        F.max(F.col("line_total") > 0).alias("priced"),
+    per_item = (
+        quotes.groupBy(*keys, "map_item_id")
+        .agg(
+            F.sum(F.when(in_scope, F.col("line_total"))).alias("item_total"),
+            F.max(in_scope & (F.col("line_total") > 0)).alias("priced"),
+            F.max(in_scope).alias("in_scope"),
+        )
+        .repartition("round_id")
     )
-    per_bid = per_item.groupBy(*keys).agg(
-        F.sum("item_total").cast(MONEY).alias("total"),
-        F.count(F.when(F.col("priced"), True)).alias("items_priced"),
+    per_bid = (
+        _with_items_in_round(per_item)
+        .where(F.col("in_scope"))
+        .groupBy(*keys)
+        .agg(
+            F.sum("item_total").cast(MONEY).alias("total"),
+            F.count(F.when(F.col("priced"), True)).alias("items_priced"),
+            F.max("items_in_round").alias("items_in_round"),
+        )
     )
-    return (
-        per_bid.where(F.col("total") > 0)
-        .join(items_per_round(quotes), "round_id")
-        .where(F.col("items_priced") == F.col("items_in_round"))
-        .select(*keys, "total")
+    return per_bid.where((F.col("total") > 0) & (F.col("items_priced") == F.col("items_in_round"))).select(
+        *keys, "total"
     )
 
 

@@ -151,10 +151,13 @@ def renegotiation_gain(quotes: DataFrame, rules: ReportingRules = DEFAULT_RULES)
         after("map_date", rules.cutoff)
         & is_real_supplier("supplier_name", rules.placeholder_prefixes, rules.ignore_case)
     )
+    # After the first (map-side combined) sum, bids are few per map: one
+    # partitioning by map serves both later aggregation levels.
     totals = (
         lines.groupBy("map_id", "round_seq", "supplier_code", "supplier_name")
         .agg(money_sum("line_total").alias("total"), F.min("map_number").alias("map_number"))
         .where(F.col("total") > 0)
+        .repartition("map_id")
     )
     per_round = totals.groupBy("map_id", "round_seq").agg(
         F.min("total").alias("low"), F.min("map_number").alias("map_number")
