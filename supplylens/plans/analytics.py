@@ -138,10 +138,15 @@ def top_suppliers_by_spend(orders: DataFrame, n: int = 10) -> DataFrame:
     Planned as a distributed top-k over the per-supplier sums; only the n
     winners are numbered.
     """
-    spend = orders.groupBy("supplier_code").agg(
+    # Sum per (code, name) first: a hash aggregation with a map-side step.
+    # Only the distinct spellings then meet the smallest-name step.
+    per_name = orders.groupBy("supplier_code", "supplier_name").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("order_total").alias("spend")
+    )
+    spend = per_name.groupBy("supplier_code").agg(
         F.min("supplier_name").alias("supplier_name"),
-        F.count(F.lit(1)).alias("orders"),
-        money_sum("order_total").alias("spend"),
+        F.sum("orders").alias("orders"),
+        money_sum("spend").alias("spend"),
     )
     order = [F.col("spend").desc_nulls_last(), F.col("supplier_code").asc_nulls_last()]
     top = spend.orderBy(*order).limit(n)

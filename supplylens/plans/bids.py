@@ -16,7 +16,7 @@ from supplylens.operators.aggregates import lowest_bid_per_round, supplier_round
 from supplylens.operators.filters import eligible_rounds, exclude_placeholder_suppliers, filter_after_cutoff
 from supplylens.operators.projections import fill_supplier_code
 from supplylens.operators.sorting import sort_bids
-from supplylens.rules import DEFAULT_RULES, ROUND_KEYS, ReportingRules
+from supplylens.rules import BID_KEYS, DEFAULT_RULES, ROUND_KEYS, ReportingRules
 
 # Where-clause shared by the reference SQL below: maps of the reporting
 # period and real suppliers.
@@ -217,23 +217,26 @@ FROM purchase_orders o JOIN s ON o.map_id = s.map_id
 def order_award_check(quotes: DataFrame, orders: DataFrame, rules: ReportingRules = DEFAULT_RULES) -> DataFrame:
     """Per purchase order of a map with real bids: did it go to a lowest bidder of the map's last round?
 
-    The last round is the one with the highest round sequence among rounds
-    holding a real positive bid. ``winners`` counts the tied lowest bids;
-    ``awarded_to_lowest`` is true when the order's supplier code is one of
-    theirs (a null code never matches).
+    The last round is the one with the highest round sequence (then round
+    id) among rounds holding a real positive bid. ``winners`` counts the
+    tied lowest bids; ``awarded_to_lowest`` is true when the order's
+    supplier code is one of theirs (a null code never matches).
+
+    Bids are summed once (the round sequence rides along as an aggregate);
+    the last round and its minimum come from windows over the map's bids,
+    which share one partitioning by map.
     """
-    bids = real_bids(quotes, rules)
-    seqs = quotes.select("map_id", "round_id", "round_seq").distinct()
-    rounds = bids.select("map_id", "round_id").distinct().join(seqs, ["map_id", "round_id"])
-    last = rounds.groupBy("map_id").agg(
-        F.max_by("round_id", F.struct("round_seq", "round_id")).alias("round_id")
-    )
-    in_last = bids.join(last, ["map_id", "round_id"], "left_semi")
-    winners = (
-        in_last.withColumn("round_low", F.min("total").over(Window.partitionBy("map_id", "round_id")))
-        .where(F.col("total") == F.col("round_low"))
-        .select("map_id", "round_id", "supplier_code", "total")
+    lines = real_bid_lines(quotes, rules)
+    bids = fill_supplier_code(
+        lines.groupBy(*BID_KEYS)
+        .agg(money_sum("line_total").alias("total"), F.min("round_seq").alias("round_seq"))
+        .where(F.col("total") > 0),
+        rules.default_supplier_code,
     )
+    per_map = Window.partitionBy("map_id")
+    latest_first = per_map.orderBy(F.col("round_seq").desc_nulls_last(), F.col("round_id").desc())
+    last = bids.withColumn("_r", F.dense_rank().over(latest_first)).where(F.col("_r") == 1)
+    winners = last.withColumn("_low", F.min("total").over(per_map)).where(F.col("total") == F.col("_low"))
     summary = winners.groupBy("map_id").agg(
         F.min("round_id").alias("last_round_id"),
         F.min("total").alias("lowest_bid"),
