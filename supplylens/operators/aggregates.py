@@ -170,7 +170,7 @@ def complete_opening_totals(quotes: DataFrame, rules: ReportingRules = DEFAULT_R
     )
 
 
-# Reference SQL of the aggregations above, over tables registered by name.
+# Equivalent SQL of the aggregations above, over tables registered by name.
 SUPPLIER_ROUND_TOTALS_SQL = """
 SELECT map_id, round_opened_at, map_number, round_id, supplier_code, supplier_name,
        CAST(SUM(line_total) AS DECIMAL(38,9)) AS total

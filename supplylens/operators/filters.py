@@ -92,7 +92,7 @@ def filter_by_keys(
     return out
 
 
-# Reference SQL of the filters above, over tables registered by name.
+# Equivalent SQL of the filters above, over tables registered by name.
 FILTER_AFTER_CUTOFF_SQL = "SELECT * FROM quote_lines WHERE map_date > TIMESTAMP '2023-12-31 00:00:00'"
 
 EXCLUDE_USER_SQL = "SELECT * FROM purchase_orders WHERE created_by IS NOT NULL AND created_by <> 3342338"

@@ -172,7 +172,7 @@ def _cols(table: str, alias: str, prefix: str = "", skip: str = "") -> str:
     )
 
 
-# Reference SQL of the links above, over tables registered by name.
+# Equivalent SQL of the links above, over tables registered by name.
 APPROVER_DETAILS_SQL = f"""
 SELECT {_cols("approvals", "a")}, t.description, e.employee_code, e.employee_name
 FROM approvals a JOIN approver_types t ON a.approver_type_id = t.approver_type_id

@@ -52,7 +52,7 @@ def prefixed(df: DataFrame, prefix: str, exclude: Sequence[str] = ()) -> DataFra
     return df.select(*[F.col(c).alias(prefix + c) for c in df.columns if c not in exclude])
 
 
-# Reference SQL of the projections above, over tables registered by name.
+# Equivalent SQL of the projections above, over tables registered by name.
 PROJECT_COLUMNS_SQL = f"SELECT {', '.join(SAVING_COLUMNS)} FROM quote_lines"
 
 RENAME_COLUMNS_SQL = (

@@ -18,7 +18,7 @@ from supplylens.operators.projections import fill_supplier_code
 from supplylens.operators.sorting import sort_bids
 from supplylens.rules import BID_KEYS, DEFAULT_RULES, ROUND_KEYS, ReportingRules
 
-# Where-clause shared by the reference SQL below: maps of the reporting
+# Where-clause shared by the equivalent SQL below: maps of the reporting
 # period and real suppliers.
 _REAL_BID_LINES = """
   map_date > TIMESTAMP '2023-12-31 00:00:00'

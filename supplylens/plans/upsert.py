@@ -43,5 +43,5 @@ def merged_batches(spark: SparkSession, target: str) -> DataFrame:
     return quote_line_table(target).log(spark).withColumnRenamed("key", "batch_id")
 
 
-# Reference SQL: one row per quote id (copies of a quote id are identical).
+# Equivalent SQL: one row per quote id (copies of a quote id are identical).
 QUOTE_LINES_UPSERT_SQL = "SELECT DISTINCT * FROM quote_lines"

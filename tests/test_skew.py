@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
 from supplylens import jobs, schemas
-from test_reference_sql import CASES
+from test_equivalent_sql import CASES
 
 QUOTE_REPORTS = [
     "supplier_round_totals",
