@@ -80,11 +80,6 @@ def first_round_baseline(quotes: DataFrame, rules: ReportingRules = DEFAULT_RULE
     return totals.groupBy("map_number").agg(F.min("total").alias("baseline"))
 
 
-def items_per_round(quotes: DataFrame) -> DataFrame:
-    """Number of distinct map items listed on any line of each round."""
-    return quotes.groupBy("round_id").agg(F.countDistinct("map_item_id").alias("items_in_round"))
-
-
 def _with_items_in_round(per_item: DataFrame) -> DataFrame:
     """Add ``items_in_round`` to rows already partitioned by round.
 

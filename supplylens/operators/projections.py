@@ -47,11 +47,6 @@ def fill_supplier_code(df: DataFrame, default: str = DEFAULT_SUPPLIER_CODE, colu
     return df.withColumn(column, F.coalesce(F.col(column), F.lit(default)))
 
 
-def prefixed(df: DataFrame, prefix: str, exclude: Sequence[str] = ()) -> DataFrame:
-    """Prefix every column name except those in ``exclude``, which are dropped."""
-    return df.select(*[F.col(c).alias(prefix + c) for c in df.columns if c not in exclude])
-
-
 # Equivalent SQL of the projections above, over tables registered by name.
 PROJECT_COLUMNS_SQL = f"SELECT {', '.join(SAVING_COLUMNS)} FROM quote_lines"
 
