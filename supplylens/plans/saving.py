@@ -282,7 +282,9 @@ def item_price_saving(quotes: DataFrame, order_items: DataFrame, rules: Reportin
         .groupBy("map_item_id")
         .agg(quantity_sum("purchased_qty").alias("ordered_qty"), money_sum("gross_value").alias("ordered_value"))
     )
-    at_opening = (F.col("opening_price") * F.col("ordered_qty")).cast(MONEY)
+    # decimal(20,9) x decimal(17,4) is exact as decimal(38,13); wider operands
+    # would make Spark round the product to 6 places before scale 9.
+    at_opening = (F.col("opening_price").cast("decimal(20,9)") * F.col("ordered_qty").cast("decimal(17,4)")).cast(MONEY)
     return quoted.join(ordered, "map_item_id").select(
         "map_item_id",
         "material_id",

@@ -5,7 +5,8 @@ and a null alike, escape quotes with a backslash and cut timestamps to
 milliseconds. The options below keep every value: quotes are doubled,
 spaces kept, nulls written as ``\\N`` (so a null and an empty string stay
 apart), timestamps written to the microsecond, and values with line breaks
-quoted and read back with ``multiLine``.
+quoted and read back with ``multiLine``. The one value that cannot travel is
+a text equal to ``\\N`` itself, which reads back as null.
 """
 
 from __future__ import annotations
