@@ -3,6 +3,7 @@
     python -m supplylens list
     python -m supplylens run saving_report --tables /data/purchasing --out /exports/saving
     python -m supplylens run supplier_bid_report --tables /data/purchasing --show 20
+    python -m supplylens export --tables /data/purchasing --out /exports --scoped
 
 ``--out`` writes the result as Parquet (or CSV with ``--format csv``),
 replacing the previous output; without it the first rows are printed.
@@ -42,6 +43,12 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     run.add_argument("--master", default=None, help="Spark master; default: the environment's")
     run.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
+    export = sub.add_parser("export", help="export every dataset as CSV folders")
+    export.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+    export.add_argument("--out", required=True, help="folder receiving one CSV folder per dataset")
+    export.add_argument("--scoped", action="store_true", help="apply the reporting scope where a dataset has one")
+    export.add_argument("--master", default=None)
+    export.add_argument("--conf", action="append", default=[])
     args = parser.parse_args(argv)
 
     found = available_jobs()
@@ -50,20 +57,28 @@ def main(argv: list[str] | None = None) -> int:
             summary = (fn.__doc__ or "").strip().splitlines()[0] if fn.__doc__ else ""
             print(f"{name:34s} {summary}")
         return 0
-    if args.job not in found:
+    if args.command == "run" and args.job not in found:
         parser.error(f"unknown report {args.job!r}; see 'list'")
 
     from pyspark.sql import SparkSession
 
     from supplylens.sources.csv import csv_sink
 
-    builder = SparkSession.builder.appName(f"supplylens-{args.job}")
+    builder = SparkSession.builder.appName(f"supplylens-{getattr(args, 'job', 'export')}")
     if args.master:
         builder = builder.master(args.master)
     for item in args.conf:
         key, _, value = item.partition("=")
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    if args.command == "export":
+        from supplylens.plans.extracts import run_all_extracts
+        from supplylens.sources.tables import ParquetTables
+
+        folders = run_all_extracts(spark, ParquetTables(args.tables), args.out, scoped=True if args.scoped else None)
+        for name, folder in folders.items():
+            print(f"{name:24s} {folder}")
+        return 0
     result = found[args.job](spark, args.tables)
     if args.out:
         if args.format == "csv":

@@ -1,5 +1,7 @@
 """Runnable jobs: each takes a session and the folder holding the purchasing
 tables (``<base_dir>/<table>.parquet``) and returns its result DataFrame.
+``base_dir`` may also be a table source such as ``JdbcTables``, to run a
+report straight off the database (the streaming jobs need files).
 
 Jobs that export (CSV extracts, the bid report, the saving report file, the
 quality split, the merged quote-line table, the bid streams) write under the
@@ -22,8 +24,12 @@ from supplylens.sources.tables import ParquetTables
 from supplylens.streaming.bids import BidStream, run_bid_stream
 
 
-def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return ParquetTables(base_dir).table(spark, name)
+def _source(base_dir):
+    return base_dir if hasattr(base_dir, "table") else ParquetTables(base_dir)
+
+
+def _t(spark: SparkSession, base_dir, name: str) -> DataFrame:
+    return _source(base_dir).table(spark, name)
 
 
 def _quotes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,8 +40,9 @@ def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return _t(spark, base_dir, "purchase_orders")
 
 
-def _out(spark: SparkSession, job: str, base_dir: str) -> str:
-    return output_dir(spark, job, path_token(base_dir))
+def _out(spark: SparkSession, job: str, base_dir) -> str:
+    token = path_token(base_dir) if isinstance(base_dir, str) else path_token(repr(base_dir))
+    return output_dir(spark, job, token)
 
 
 # Bids
@@ -275,7 +282,7 @@ def rename_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sql_over_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lowest bid per eligible round, stated in SQL over a named view of the bids."""
-    view = "supplylens_bids_" + path_token(base_dir).replace("-", "_")
+    view = "supplylens_bids_" + _out(spark, "view", base_dir).rsplit("/", 1)[-1].replace("-", "_").replace(".", "_")
     bids.real_bids(_quotes(spark, base_dir)).createOrReplaceTempView(view)
     return spark.sql(
         f"""
@@ -291,7 +298,7 @@ def sql_over_view(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _extract(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return extracts.run_extract(spark, ParquetTables(base_dir), name, _out(spark, f"extract_{name}", base_dir))
+    return extracts.run_extract(spark, _source(base_dir), name, _out(spark, f"extract_{name}", base_dir))
 
 
 def extract_material_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -336,7 +343,7 @@ def extract_purchase_process(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def extract_approvers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approval steps with approver details, exported as CSV."""
-    return extracts.run_approvers_extract(spark, ParquetTables(base_dir), _out(spark, "extract_approvers", base_dir))
+    return extracts.run_approvers_extract(spark, _source(base_dir), _out(spark, "extract_approvers", base_dir))
 
 
 def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -450,6 +457,11 @@ def request_fulfilment_status(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def invoice_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per supplier, days from order date to invoice date of billed order lines."""
+    return analytics.invoice_lead_time(_t(spark, base_dir, "order_items"), _orders(spark, base_dir))
+
+
 def approval_cycle_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approval steps and approval time per approver type."""
     return analytics.approval_cycle_time(_t(spark, base_dir, "approvals"), _t(spark, base_dir, "approver_types"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplylens.functions.columns import hours_between, is_real_supplier, month_start
+from supplylens.functions.columns import hours_between, is_real_supplier, month_start, seconds_between
 from supplylens.functions.money import money_sum, quantity_diff, quantity_sum
 from supplylens.rules import DEFAULT_RULES, ReportingRules
 
@@ -57,6 +57,15 @@ LEFT JOIN approver_types t ON a.approver_type_id = t.approver_type_id
 GROUP BY a.approver_type_id, t.description
 """
 
+INVOICE_LEAD_TIME_SQL = """
+SELECT o.supplier_code, COUNT(*) AS billed_lines,
+       AVG(CAST(epoch_us(i.invoice_date) - epoch_us(o.order_date) AS DOUBLE) / 86400000000.0) AS avg_days,
+       MAX(CAST(epoch_us(i.invoice_date) - epoch_us(o.order_date) AS DOUBLE) / 86400000000.0) AS max_days
+FROM order_items i JOIN purchase_orders o ON i.order_id = o.order_id
+WHERE i.invoice_date IS NOT NULL AND o.order_date IS NOT NULL
+GROUP BY o.supplier_code
+"""
+
 PENDING_APPROVAL_ORDERS_SQL = """
 SELECT o.order_id, o.order_number, o.map_number, o.status, p.pending_steps, p.pending_since
 FROM purchase_orders o JOIN (
@@ -189,6 +198,26 @@ def request_fulfilment_status(requests: DataFrame, items: DataFrame) -> DataFram
     )
 
 
+def invoice_lead_time(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per supplier code: billed order lines and the mean and longest days from order to invoice.
+
+    A line is billed when it has an invoice date and its order (which must
+    exist) has an order date; a null supplier code is its own group.
+    """
+    dated = orders.where(F.col("order_date").isNotNull()).select("order_id", "supplier_code", "order_date")
+    billed = order_items.where(F.col("invoice_date").isNotNull()).select("order_id", "invoice_date")
+    days = seconds_between("order_date", "invoice_date") / F.lit(86400.0)
+    return (
+        billed.join(dated, "order_id")
+        .groupBy("supplier_code")
+        .agg(
+            F.count(F.lit(1)).alias("billed_lines"),
+            F.avg(days).alias("avg_days"),
+            F.max(days).alias("max_days"),
+        )
+    )
+
+
 def approval_cycle_time(approvals: DataFrame, types: DataFrame) -> DataFrame:
     """Per approver type: steps, approved steps, and mean and longest approval time in hours."""
     ok = (F.col("approval_status") == 1) & F.col("created_at").isNotNull() & F.col("approved_at").isNotNull()

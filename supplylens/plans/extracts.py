@@ -123,6 +123,29 @@ def run_extract(
     return export(df, out_path, schemas.TABLES[spec.table])
 
 
+def run_all_extracts(
+    spark: SparkSession,
+    source: TableSource,
+    out_root: str,
+    scoped: bool | None = None,
+    rules: ReportingRules = DEFAULT_RULES,
+) -> dict[str, str]:
+    """Export every dataset and the approver steps under ``out_root/<dataset>``.
+
+    Returns the folder of each export. Each export is its own parallel job;
+    their number is fixed, whatever the data.
+    """
+    folders = {}
+    for name in EXTRACTS:
+        folders[name] = f"{out_root.rstrip('/')}/{name}"
+        spec = EXTRACTS[name]
+        use_scope = scoped if spec.date_column is not None or name in ITEM_HEADERS else False
+        run_extract(spark, source, name, folders[name], use_scope, rules)
+    folders["approvers"] = f"{out_root.rstrip('/')}/approvers"
+    run_approvers_extract(spark, source, folders["approvers"])
+    return folders
+
+
 def approvers_frame(spark: SparkSession, source: TableSource) -> DataFrame:
     """Approval steps with registration, name and approver type, for export."""
     return approvers(

@@ -33,3 +33,29 @@ def test_scoped_item_extract_matches_header_scope(spark, small_dir, tmp_path):
         scoped = run_extract(spark, ParquetTables(small_dir), table, os.path.join(str(tmp_path), table), scoped=True)
         whole = spark.read.parquet(f"{small_dir}/{table}.parquet").count()
         assert 0 < scoped.count() <= whole
+
+
+class _FolderSource:
+    """A table source that is not a folder path, as a database source would be."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def table(self, spark, name):
+        return ParquetTables(self.folder).table(spark, name)
+
+
+def test_jobs_accept_a_table_source(spark, small_dir):
+    from supplylens import jobs
+    from supplylens.plans.saving import SAVING_BY_MAP_SQL
+
+    got = jobs.saving_by_map(spark, _FolderSource(small_dir))
+    assert normalised_rows(got.collect()) == normalised_rows(duckdb_rows(small_dir, SAVING_BY_MAP_SQL))
+    assert jobs.extract_approvers(spark, _FolderSource(small_dir)).count() > 0
+
+
+def test_export_everything(spark, small_dir, tmp_path):
+    out = os.path.join(str(tmp_path), "exports")
+    assert main(["export", "--tables", small_dir, "--out", out, "--scoped"]) == 0
+    for name in ("quote_lines", "purchase_orders", "order_items", "approvers"):
+        assert spark.read.option("header", "true").csv(os.path.join(out, name)).count() > 0
