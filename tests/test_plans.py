@@ -55,3 +55,38 @@ def test_row_index_is_dense_and_ordered_across_partitions(spark):
     assert sorted(r["row_index"] for r in out) == list(range(5000))
     by_index = sorted(out, key=lambda r: r["row_index"])
     assert [r["k"] for r in by_index] == sorted((r["k"] for r in out), reverse=True)
+
+
+SHAPES = {
+    # report: (largest number of shuffles, quote-line scans)
+    "quote_coverage": (2, 1),
+    "saving_complete_bids": (5, 1),
+    "renegotiation_gain": (2, 1),
+    "supplier_bid_report": (2, 1),
+    "lowest_bid_per_round": (2, 1),
+    "round_winner": (2, 1),
+    "latest_order_group": (2, 0),
+}
+
+
+def _count_quote_scans(plan: str) -> int:
+    return sum(1 for line in plan.splitlines() if "FileScan" in line and "quote_lines" in line)
+
+
+@pytest.mark.parametrize("name", sorted(SHAPES))
+def test_shuffles_and_scans(spark, small_dir, name):
+    df = getattr(jobs, name)(spark, small_dir)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    shuffles = sum(1 for line in plan.splitlines() if "Exchange hashpartitioning" in line or "Exchange rangepartitioning" in line)
+    max_shuffles, scans = SHAPES[name]
+    assert shuffles <= max_shuffles, plan
+    if name != "supplier_bid_report":
+        assert _count_quote_scans(plan) == scans, plan
+
+
+@pytest.mark.parametrize("name", ["saving_report", "latest_order_group", "price_spread_by_material",
+                                  "process_stage_funnel", "quote_line_quality_check", "quote_coverage"])
+def test_hash_aggregation_only(spark, small_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, small_dir))
+    assert "SortAggregate" not in plan
