@@ -182,22 +182,7 @@ def saving_report_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the numbered round-level report as one ';' file and read it back."""
     indexed = saving.indexed_saving_report(_quotes(spark, base_dir), _orders(spark, base_dir))
     path = _write_report_file(spark, base_dir, indexed)
-    schema = saving_report_export_schema()
-    return csv_io.read_report_csv(spark, path, schema).orderBy("row_index")
-
-
-def saving_report_export_schema():
-    from pyspark.sql import types as T
-
-    return T.StructType(
-        [
-            T.StructField("row_index", T.LongType()),
-            T.StructField("mapa", T.IntegerType()),
-            T.StructField("data", T.TimestampNTZType()),
-            T.StructField("total_oc", schemas.MONEY),
-            T.StructField("valor_min", schemas.MONEY),
-        ]
-    )
+    return csv_io.read_report_csv(spark, path, saving.EXPORT_SCHEMA).orderBy("row_index")
 
 
 def saving_by_map(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,9 +17,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from supplylens.functions.columns import month_start
-from supplylens.functions.money import money_diff, money_sum, saving_ratio
+from supplylens.functions.columns import is_real_supplier, month_start
+from supplylens.functions.money import money_diff, money_sum, quantity_sum, saving_ratio
 from supplylens.operators.aggregates import (
     complete_opening_totals,
     first_round_baseline,
@@ -31,12 +32,24 @@ from supplylens.operators.setops import stack_reports
 from supplylens.operators.windows import latest_order_group, report_row_index
 from supplylens.plans.bids import REAL_BIDS_SQL, lowest_eligible_bids
 from supplylens.rules import DEFAULT_RULES, ReportingRules
+from supplylens.schemas import MONEY
 
 REPORT_COLUMNS = ("map_id", "map_number", "round_id", "order_date", "total_oc", "lowest_bid")
 
 # Column headers of the exported round-level report, in order.
 EXPORT_HEADERS = ("mapa", "data", "total_oc", "valor_min")
 
+# The exported report as read back: the unnamed leading column is the row index.
+EXPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("row_index", T.LongType()),
+        T.StructField("mapa", T.IntegerType()),
+        T.StructField("data", T.TimestampNTZType()),
+        T.StructField("total_oc", MONEY),
+        T.StructField("valor_min", MONEY),
+    ]
+)
+
 _LOWEST_SQL = f"""
 SELECT map_id, map_number, round_id, MIN(total) AS lowest_bid
 FROM ({REAL_BIDS_SQL}) b
@@ -261,10 +274,6 @@ def item_price_saving(quotes: DataFrame, order_items: DataFrame, rules: Reportin
     the quantity and value ordered, and the ordered value minus what the
     ordered quantity would cost at the cheapest opening price (negative means
     the negotiation saved money on that item)."""
-    from supplylens.functions.columns import is_real_supplier
-    from supplylens.functions.money import quantity_sum
-    from supplylens.schemas import MONEY
-
     quoted = (
         quotes.where(
             (F.col("unit_price") > 0)
