@@ -442,6 +442,16 @@ def request_fulfilment_status(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def budget_variance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per map item: budgeted value on purchase requests against ordered value."""
+    return analytics.budget_variance(_t(spark, base_dir, "purchase_request_items"), _t(spark, base_dir, "order_items"))
+
+
+def map_cycle_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ordered map: days from map date to first order and to last approval."""
+    return links.map_cycle_time(_quotes(spark, base_dir), _orders(spark, base_dir), _t(spark, base_dir, "approvals"))
+
+
 def invoice_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per supplier, days from order date to invoice date of billed order lines."""
     return analytics.invoice_lead_time(_t(spark, base_dir, "order_items"), _orders(spark, base_dir))

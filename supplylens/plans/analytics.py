@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplylens.functions.columns import hours_between, is_real_supplier, month_start, seconds_between
-from supplylens.functions.money import money_sum, quantity_diff, quantity_sum
+from supplylens.functions.money import money_diff, money_sum, quantity_diff, quantity_sum, saving_ratio
 from supplylens.rules import DEFAULT_RULES, ReportingRules
+from supplylens.schemas import MONEY
 
 
 _REAL = "supplier_name IS NOT NULL AND supplier_name NOT LIKE 'MC -%' AND supplier_name NOT LIKE 'SEEL%'"
@@ -57,6 +58,21 @@ LEFT JOIN approver_types t ON a.approver_type_id = t.approver_type_id
 GROUP BY a.approver_type_id, t.description
 """
 
+BUDGET_VARIANCE_SQL = """
+WITH b AS (
+  SELECT map_item_id, CAST(SUM(requested_qty) AS DECIMAL(38,4)) AS budget_qty,
+         CAST(SUM(CAST(CAST(requested_qty AS DECIMAL(17,4)) * CAST(budget_price AS DECIMAL(20,9)) AS DECIMAL(38,9))) AS DECIMAL(38,9)) AS budget_value
+  FROM purchase_request_items WHERE map_item_id IS NOT NULL GROUP BY map_item_id),
+o AS (
+  SELECT map_item_id, CAST(SUM(purchased_qty) AS DECIMAL(38,4)) AS ordered_qty,
+         CAST(SUM(gross_value) AS DECIMAL(38,9)) AS ordered_value
+  FROM order_items WHERE map_item_id IS NOT NULL GROUP BY map_item_id)
+SELECT b.map_item_id, b.budget_qty, b.budget_value, o.ordered_qty, o.ordered_value,
+       CAST(o.ordered_value - b.budget_value AS DECIMAL(38,9)) AS variance,
+       CASE WHEN b.budget_value <> 0 THEN CAST(o.ordered_value - b.budget_value AS DOUBLE) / CAST(b.budget_value AS DOUBLE) END AS variance_ratio
+FROM b JOIN o ON b.map_item_id = o.map_item_id
+"""
+
 INVOICE_LEAD_TIME_SQL = """
 SELECT o.supplier_code, COUNT(*) AS billed_lines,
        AVG(CAST(epoch_us(i.invoice_date) - epoch_us(o.order_date) AS DOUBLE) / 86400000000.0) AS avg_days,
@@ -198,6 +214,39 @@ def request_fulfilment_status(requests: DataFrame, items: DataFrame) -> DataFram
     )
 
 
+def budget_variance(request_items: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Per map item both requested and ordered: budgeted against ordered value.
+
+    The budget is the sum over purchase request lines of quantity times
+    budget price (exact: the product of decimal(17,4) and decimal(20,9) fits
+    decimal(38,13)); variance is ordered minus budgeted value, and its ratio
+    to the budget a fraction (null for a zero budget).
+    """
+    line_budget = (
+        F.col("requested_qty").cast("decimal(17,4)") * F.col("budget_price").cast("decimal(20,9)")
+    ).cast(MONEY)
+    budget = (
+        request_items.where(F.col("map_item_id").isNotNull())
+        .groupBy("map_item_id")
+        .agg(quantity_sum("requested_qty").alias("budget_qty"), money_sum(line_budget).alias("budget_value"))
+    )
+    ordered = (
+        order_items.where(F.col("map_item_id").isNotNull())
+        .groupBy("map_item_id")
+        .agg(quantity_sum("purchased_qty").alias("ordered_qty"), money_sum("gross_value").alias("ordered_value"))
+    )
+    variance = money_diff("ordered_value", "budget_value")
+    return budget.join(ordered, "map_item_id").select(
+        "map_item_id",
+        "budget_qty",
+        "budget_value",
+        "ordered_qty",
+        "ordered_value",
+        variance.alias("variance"),
+        saving_ratio(variance, "budget_value").alias("variance_ratio"),
+    )
+
+
 def invoice_lead_time(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """Per supplier code: billed order lines and the mean and longest days from order to invoice.
 

@@ -119,3 +119,59 @@ def request_to_order_lead_time(material_requests: DataFrame, orders: DataFrame)
         "first_order_at",
         (seconds_between("first_request_at", "first_order_at") / F.lit(86400.0)).alias("lead_days"),
     )
+
+
+MAP_CYCLE_TIME_SQL = """
+WITH m AS (SELECT map_id, MIN(map_date) AS map_date FROM quote_lines GROUP BY map_id HAVING MIN(map_date) IS NOT NULL),
+o AS (SELECT map_id, MIN(order_date) AS first_order_at FROM purchase_orders
+      WHERE map_id IS NOT NULL AND order_date IS NOT NULL GROUP BY map_id),
+a AS (SELECT p.map_id, MAX(a.approved_at) AS last_approval_at
+      FROM approvals a JOIN purchase_orders p ON a.process_id = p.order_id
+      WHERE a.approval_status = 1 AND p.map_id IS NOT NULL GROUP BY p.map_id)
+SELECT m.map_id, m.map_date, o.first_order_at, a.last_approval_at,
+       CAST(epoch_us(o.first_order_at) - epoch_us(m.map_date) AS DOUBLE) / 86400000000.0 AS days_to_order,
+       CAST(epoch_us(a.last_approval_at) - epoch_us(m.map_date) AS DOUBLE) / 86400000000.0 AS days_to_approval
+FROM m JOIN o ON m.map_id = o.map_id LEFT JOIN a ON m.map_id = a.map_id
+"""
+
+
+def map_cycle_time(quotes: DataFrame, orders: DataFrame, approvals: DataFrame) -> DataFrame:
+    """Per ordered quotation map: days from the map's date to its first order and to its last approval.
+
+    Maps count when they have a date and an order with a date; the approval
+    side is null while no step of their orders is approved.
+    """
+    maps = (
+        quotes.groupBy("map_id")
+        .agg(F.min("map_date").alias("map_date"))
+        .where(F.col("map_date").isNotNull())
+    )
+    first_order = (
+        orders.where(F.col("map_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy("map_id")
+        .agg(F.min("order_date").alias("first_order_at"))
+    )
+    approved = (
+        approvals.where(F.col("approval_status") == 1)
+        .groupBy(F.col("process_id").alias("order_id"))
+        .agg(F.max("approved_at").alias("approved_at"))
+    )
+    last_approval = (
+        orders.where(F.col("map_id").isNotNull())
+        .select("map_id", "order_id")
+        .join(approved, "order_id")
+        .groupBy("map_id")
+        .agg(F.max("approved_at").alias("last_approval_at"))
+    )
+    return (
+        maps.join(first_order, "map_id")
+        .join(last_approval, "map_id", "left")
+        .select(
+            "map_id",
+            "map_date",
+            "first_order_at",
+            "last_approval_at",
+            (seconds_between("map_date", "first_order_at") / F.lit(86400.0)).alias("days_to_order"),
+            (seconds_between("map_date", "last_approval_at") / F.lit(86400.0)).alias("days_to_approval"),
+        )
+    )
