@@ -72,22 +72,22 @@ FROM w GROUP BY supplier_code, supplier_name
 
 RENEGOTIATION_GAIN_SQL = f"""
 WITH t AS (
-  SELECT map_id, round_seq, supplier_code, supplier_name, SUM(line_total) AS total,
-         MIN(map_number) AS map_number
+  SELECT map_id, round_seq, supplier_code, supplier_name, SUM(line_total) AS total
   FROM quote_lines WHERE {_REAL_BID_LINES}
   GROUP BY map_id, round_seq, supplier_code, supplier_name
   HAVING SUM(line_total) > 0),
-r AS (SELECT map_id, round_seq, MIN(total) AS low, MIN(map_number) AS map_number FROM t GROUP BY ALL),
+r AS (SELECT map_id, round_seq, MIN(total) AS low FROM t GROUP BY ALL),
+n AS (SELECT map_id, MIN(map_number) AS map_number FROM quote_lines GROUP BY map_id),
 g AS (
-  SELECT map_id, CAST(COUNT(*) AS INTEGER) AS rounds, MIN(map_number) AS map_number,
+  SELECT map_id, CAST(COUNT(*) AS INTEGER) AS rounds,
          MIN(CASE WHEN round_seq = 1 THEN low END) AS first_lowest,
          ARG_MAX(low, round_seq) AS last_lowest
   FROM r GROUP BY map_id)
-SELECT map_id, map_number, rounds,
+SELECT g.map_id, n.map_number, rounds,
        CAST(first_lowest AS DECIMAL(38,9)) AS first_lowest,
        CAST(last_lowest AS DECIMAL(38,9)) AS last_lowest,
        CAST(first_lowest - last_lowest AS DECIMAL(38,9)) AS gain
-FROM g WHERE first_lowest IS NOT NULL AND rounds >= 2
+FROM g JOIN n ON g.map_id = n.map_id WHERE first_lowest IS NOT NULL AND rounds >= 2
 """
 
 
@@ -146,27 +146,37 @@ def supplier_participation(quotes: DataFrame, rules: ReportingRules = DEFAULT_RU
 
 def renegotiation_gain(quotes: DataFrame, rules: ReportingRules = DEFAULT_RULES) -> DataFrame:
     """Per map renegotiated over several rounds, the fall of the lowest real bid
-    from the opening round to the last round."""
-    lines = quotes.where(
-        after("map_date", rules.cutoff)
-        & is_real_supplier("supplier_name", rules.placeholder_prefixes, rules.ignore_case)
+    from the opening round to the last round.
+
+    One scan: every line is grouped by (map, round sequence, supplier), with
+    the bid total summed over the lines in scope (maps of the reporting
+    period, real suppliers) and the map number taken over all lines, so the
+    map's number is known even when only some lines carry it. After that
+    first, map-side combined sum, one partitioning by map serves both later
+    aggregation levels.
+    """
+    in_scope = after("map_date", rules.cutoff) & is_real_supplier(
+        "supplier_name", rules.placeholder_prefixes, rules.ignore_case
     )
-    # After the first (map-side combined) sum, bids are few per map: one
-    # partitioning by map serves both later aggregation levels.
-    totals = (
-        lines.groupBy("map_id", "round_seq", "supplier_code", "supplier_name")
-        .agg(money_sum("line_total").alias("total"), F.min("map_number").alias("map_number"))
-        .where(F.col("total") > 0)
+    groups = (
+        quotes.groupBy("map_id", "round_seq", "supplier_code", "supplier_name")
+        .agg(
+            money_sum(F.when(in_scope, F.col("line_total"))).alias("total"),
+            F.min("map_number").alias("map_number"),
+        )
         .repartition("map_id")
     )
-    per_round = totals.groupBy("map_id", "round_seq").agg(
-        F.min("total").alias("low"), F.min("map_number").alias("map_number")
+    kept = F.col("total") > 0
+    per_round = groups.groupBy("map_id", "round_seq").agg(
+        F.min(F.when(kept, F.col("total"))).alias("low"),
+        F.min("map_number").alias("map_number"),
     )
+    has_bid = F.col("low").isNotNull()
     per_map = per_round.groupBy("map_id").agg(
-        F.count(F.lit(1)).cast("int").alias("rounds"),
+        F.count(F.when(has_bid, True)).cast("int").alias("rounds"),
         F.min("map_number").alias("map_number"),
         F.min(F.when(F.col("round_seq") == 1, F.col("low"))).alias("first_lowest"),
-        F.max_by("low", "round_seq").alias("last_lowest"),
+        F.max_by("low", F.when(has_bid, F.col("round_seq"))).alias("last_lowest"),
     )
     return per_map.where(F.col("first_lowest").isNotNull() & (F.col("rounds") >= 2)).select(
         "map_id",
@@ -177,7 +187,6 @@ def renegotiation_gain(quotes: DataFrame, rules: ReportingRules = DEFAULT_RULES)
         money_diff("first_lowest", "last_lowest").alias("gain"),
     )
 
-
 # The streamed reports count each quote id once: the same SQL over distinct lines.
 _DISTINCT_LINES = "(SELECT DISTINCT * FROM quote_lines) quote_lines"
 STREAMING_SUPPLIER_BID_TOTALS_SQL = REAL_BIDS_SQL.replace("FROM quote_lines", f"FROM {_DISTINCT_LINES}")
