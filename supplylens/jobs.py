@@ -18,7 +18,7 @@ from supplylens import schemas
 from supplylens.operators import aggregates, filters, joins, projections, sorting, windows
 from supplylens.plans import analytics, bids, extracts, identity, links, quality, saving, upsert
 from supplylens.rules import DEFAULT_RULES
-from supplylens.session import output_dir, path_token
+from supplylens.session import checkpoint_dir, output_dir, path_token
 from supplylens.sources import csv as csv_io
 from supplylens.sources.tables import ParquetTables
 from supplylens.streaming.bids import BidStream, run_bid_stream
@@ -160,10 +160,22 @@ def bid_order_join(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def saving_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Round-level saving report; also written as one numbered ';' file."""
-    indexed = saving.indexed_saving_report(_quotes(spark, base_dir), _orders(spark, base_dir))
-    _write_report_file(spark, base_dir, indexed)
-    return indexed.select(*saving.REPORT_COLUMNS)
+    """Round-level saving report, also written as one ';' file (mapa;data;total_oc;valor_min).
+
+    The report is checkpointed once; the file and the returned rows both
+    read that copy, so the report is computed a single time.
+    """
+    checkpoint_dir(spark)
+    report = saving.saving_report(_quotes(spark, base_dir), _orders(spark, base_dir)).checkpoint(eager=True)
+    folder = _out(spark, "saving_report", base_dir)
+    rows = saving.saving_report_file_rows(report).orderBy(*saving.report_order_columns())
+    csv_io.report_csv_sink(
+        rows.drop("map_id", "round_id"),
+        f"{folder}/saving_report.csv",
+        list(saving.EXPORT_HEADERS),
+        staging_dir=f"{folder}/staging",
+    )
+    return report
 
 
 def report_row_index(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -187,6 +187,23 @@ def report_order() -> list:
     return [F.col("map_number").desc(), F.col("round_id").desc(), F.col("map_id").desc()]
 
 
+def report_order_columns() -> list:
+    """:func:`report_order` for the file form, whose map number is named ``mapa``."""
+    return [F.col("mapa").desc(), F.col("round_id").desc(), F.col("map_id").desc()]
+
+
+def saving_report_file_rows(report: DataFrame) -> DataFrame:
+    """The round-level report under its file headers, keeping the ids the order needs."""
+    return report.select(
+        F.col("map_number").alias("mapa"),
+        F.col("order_date").alias("data"),
+        "total_oc",
+        F.col("lowest_bid").alias("valor_min"),
+        "map_id",
+        "round_id",
+    )
+
+
 def indexed_saving_report(quotes: DataFrame, orders: DataFrame, rules: ReportingRules = DEFAULT_RULES) -> DataFrame:
     """The round-level report with ``row_index`` 0..n-1 in report order."""
     return report_row_index(saving_report(quotes, orders, rules), report_order())

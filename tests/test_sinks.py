@@ -93,3 +93,23 @@ def test_sorted_bids_are_written_in_global_order(spark, small_dir):
     normalised = [(k[1] is not None, k[1] or 0, k[2]) for k in keys]
     assert normalised == sorted(normalised)
     assert len(keys) > 0
+
+
+def test_saving_report_files(spark, small_dir):
+    from supplylens import jobs
+    from supplylens.session import output_dir, path_token
+
+    report = jobs.saving_report(spark, small_dir)
+    path = output_dir(spark, "saving_report", path_token(small_dir)).removeprefix("file:") + "/saving_report.csv"
+    with open(path, encoding="utf-8") as fh:
+        lines = fh.read().splitlines()
+    assert lines[0] == "mapa;data;total_oc;valor_min"
+    assert len(lines) == report.count() + 1
+    maps = [int(line.split(";")[0]) for line in lines[1:]]
+    assert maps == sorted(maps, reverse=True)
+    exported = jobs.saving_report_export(spark, small_dir)
+    export_path = output_dir(spark, "saving_report_export", path_token(small_dir)).removeprefix("file:") + "/saving_report.csv"
+    with open(export_path, encoding="utf-8") as fh:
+        export_lines = fh.read().splitlines()
+    assert export_lines[0] == ";mapa;data;total_oc;valor_min"
+    assert [int(line.split(";")[0]) for line in export_lines[1:]] == list(range(exported.count()))
