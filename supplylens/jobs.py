@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplylens import schemas
-from supplylens.operators import aggregates, filters, joins, projections, sorting, windows
+from supplylens.operators import aggregates, filters, joins, projections, sorting, sql, windows
 from supplylens.plans import analytics, bids, extracts, identity, links, quality, saving, upsert
 from supplylens.rules import DEFAULT_RULES
 from supplylens.session import checkpoint_dir, output_dir, path_token
@@ -280,14 +280,15 @@ def rename_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 def sql_over_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lowest bid per eligible round, stated in SQL over a named view of the bids."""
     view = "supplylens_bids_" + _out(spark, "view", base_dir).rsplit("/", 1)[-1].replace("-", "_").replace(".", "_")
-    bids.real_bids(_quotes(spark, base_dir)).createOrReplaceTempView(view)
-    return spark.sql(
+    return sql.sql_over_view(
+        bids.real_bids(_quotes(spark, base_dir)),
+        view,
         f"""
         SELECT map_id, map_number, round_id, MIN(total) AS lowest_bid
         FROM {view}
         WHERE map_number IS NOT NULL AND round_opened_at > TIMESTAMP_NTZ '2024-04-01 00:00:00'
         GROUP BY ALL
-        """
+        """,
     )
 
 
