@@ -13,7 +13,7 @@ import datetime as dt
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,8 +84,11 @@ class Ledger:
             return 0
         attempt = uuid.uuid4().hex
         folder = f"{self.data_path}/key={key}/attempt={attempt}"
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(folder)
-        rows = spark.read.schema(self.schema).parquet(folder).count()
+        # The row count is observed while writing, so no second pass reads it back.
+        written = Observation(f"ledger-{attempt}")
+        counted = df.select(*self.schema.fieldNames()).observe(written, F.count(F.lit(1)).alias("rows"))
+        counted.write.mode("errorifexists").parquet(folder)
+        rows = written.get["rows"]
         entry = spark.createDataFrame(
             [(key, attempt, int(rows), dt.datetime.now().replace(microsecond=0))], LOG_SCHEMA
         )
