@@ -11,6 +11,8 @@ and return what they wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +43,11 @@ def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _out(spark: SparkSession, job: str, base_dir) -> str:
-    token = path_token(base_dir) if isinstance(base_dir, str) else path_token(repr(base_dir))
+    if isinstance(base_dir, str):
+        token = path_token(base_dir)
+    else:
+        # A source object may hold credentials: name its outputs by a digest only.
+        token = "source-" + hashlib.sha1(repr(base_dir).encode()).hexdigest()[:12]
     return output_dir(spark, job, token)
 
 

@@ -59,3 +59,15 @@ def test_export_everything(spark, small_dir, tmp_path):
     assert main(["export", "--tables", small_dir, "--out", out, "--scoped"]) == 0
     for name in ("quote_lines", "purchase_orders", "order_items", "approvers"):
         assert spark.read.option("header", "true").csv(os.path.join(out, name)).count() > 0
+
+
+def test_source_outputs_never_carry_connection_text(spark, small_dir):
+    from supplylens import jobs
+
+    class _Secretive(_FolderSource):
+        def __repr__(self):
+            # Made-up credentials for the test.
+            return "conn(url='jdbc:x://db/p', password='made-up/secret')"
+
+    folder = jobs._out(spark, "extract_approvers", _Secretive(small_dir))
+    assert "secret" not in folder and "password" not in folder
