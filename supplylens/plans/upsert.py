@@ -2,7 +2,9 @@
 
 Each merge appends, as one committed batch, the quote ids of the delivery
 that the table does not hold yet (one copy each); the batch id goes into the
-table's commit log. Because the new rows are an anti join against the
+table's commit log with the smallest and largest quote id it added. A merge
+reads only the committed batches whose id range overlaps the delivery's, so
+a delivery of new, higher ids does not scan the table at all. Because the new rows are an anti join against the
 committed table, merging a batch twice adds nothing, a batch already in the
 log is skipped without reading it, and a merge that stopped before its
 commit leaves nothing visible, so rerunning it neither loses nor duplicates
@@ -12,6 +14,7 @@ a line. Merges into one table run one at a time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplylens import schemas
 from supplylens.sources.ledger import Ledger
@@ -19,7 +22,7 @@ from supplylens.sources.ledger import Ledger
 
 def quote_line_table(target: str) -> Ledger:
     """The merged quote-line table stored at ``target``."""
-    return Ledger(target, schemas.QUOTE_LINES)
+    return Ledger(target, schemas.QUOTE_LINES, range_column="quote_id")
 
 
 def merge_quote_lines(spark: SparkSession, batch: DataFrame, target: str, batch_id: str) -> int:
@@ -28,7 +31,10 @@ def merge_quote_lines(spark: SparkSession, batch: DataFrame, target: str, batch_
     if table.is_committed(spark, batch_id):
         return 0
     incoming = batch.select(*schemas.QUOTE_LINES.fieldNames()).dropDuplicates(["quote_id"])
-    present = table.read(spark).select("quote_id")
+    bounds = batch.agg(F.min("quote_id").alias("lo"), F.max("quote_id").alias("hi")).first()
+    if bounds["lo"] is None:
+        return table.append(incoming, batch_id)
+    present = table.read(spark, within=(bounds["lo"], bounds["hi"])).select("quote_id")
     new_rows = incoming.join(present, "quote_id", "left_anti")
     return table.append(new_rows, batch_id)
 

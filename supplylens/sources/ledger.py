@@ -23,6 +23,10 @@ LOG_SCHEMA = T.StructType(
         T.StructField("attempt", T.StringType()),
         T.StructField("rows", T.LongType()),
         T.StructField("committed_at", T.TimestampNTZType()),
+        # Smallest and largest value of the ledger's range column in the
+        # append, when it has one; lets readers skip appends outside a range.
+        T.StructField("lo", T.LongType()),
+        T.StructField("hi", T.LongType()),
     ]
 )
 
@@ -37,11 +41,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class Ledger:
-    """A table at ``root`` made of committed, keyed appends of rows with ``schema``."""
+    """A table at ``root`` made of committed, keyed appends of rows with ``schema``.
 
-    def __init__(self, root: str, schema: T.StructType):
+    With ``range_column`` (a bigint column), each commit records the column's
+    smallest and largest value, and :meth:`read` can skip whole appends that
+    cannot hold values in a given range.
+    """
+
+    def __init__(self, root: str, schema: T.StructType, range_column: str | None = None):
         self.root = root.rstrip("/")
         self.schema = schema
+        self.range_column = range_column
 
     @property
     def data_path(self) -> str:
@@ -60,8 +70,13 @@ class Ledger:
     def is_committed(self, spark: SparkSession, key: str) -> bool:
         return self.log(spark).where(F.col("key") == key).limit(1).count() > 0
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All committed rows, with the ``key`` they were appended under."""
+    def read(self, spark: SparkSession, within: tuple[int, int] | None = None) -> DataFrame:
+        """Committed rows, with the ``key`` they were appended under.
+
+        ``within=(lo, hi)`` reads only appends whose recorded range overlaps
+        it (and appends with no recorded range); rows outside the range may
+        still be returned, never rows of a skipped append inside it.
+        """
         full = T.StructType(
             list(self.schema.fields)
             + [T.StructField("key", T.StringType()), T.StructField("attempt", T.StringType())]
@@ -69,8 +84,12 @@ class Ledger:
         if not _exists(spark, self.data_path):
             return spark.createDataFrame([], full).drop("attempt")
         data = spark.read.schema(full).option("basePath", self.data_path).parquet(self.data_path)
-        committed = self.log(spark).select("key", "attempt")
-        return data.join(committed, ["key", "attempt"], "left_semi").drop("attempt")
+        log = self.log(spark)
+        if within is not None:
+            lo, hi = within
+            unknown = F.col("lo").isNull() | F.col("hi").isNull()
+            log = log.where(unknown | ((F.col("hi") >= F.lit(lo)) & (F.col("lo") <= F.lit(hi))))
+        return data.join(log.select("key", "attempt"), ["key", "attempt"], "left_semi").drop("attempt")
 
     def append(self, df: DataFrame, key: str) -> int:
         """Write ``df`` under ``key`` and commit it; returns the rows written.
@@ -84,13 +103,18 @@ class Ledger:
             return 0
         attempt = uuid.uuid4().hex
         folder = f"{self.data_path}/key={key}/attempt={attempt}"
-        # The row count is observed while writing, so no second pass reads it back.
+        # Count and range are observed while writing, so no second pass reads them back.
         written = Observation(f"ledger-{attempt}")
-        counted = df.select(*self.schema.fieldNames()).observe(written, F.count(F.lit(1)).alias("rows"))
+        metrics = [F.count(F.lit(1)).alias("rows")]
+        if self.range_column:
+            metrics += [F.min(self.range_column).alias("lo"), F.max(self.range_column).alias("hi")]
+        counted = df.select(*self.schema.fieldNames()).observe(written, *metrics)
         counted.write.mode("errorifexists").parquet(folder)
-        rows = written.get["rows"]
+        seen = written.get
+        rows = seen["rows"]
         entry = spark.createDataFrame(
-            [(key, attempt, int(rows), dt.datetime.now().replace(microsecond=0))], LOG_SCHEMA
+            [(key, attempt, int(rows), dt.datetime.now().replace(microsecond=0), seen.get("lo"), seen.get("hi"))],
+            LOG_SCHEMA,
         )
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return int(rows)

@@ -54,3 +54,20 @@ def test_restart_after_a_stopped_merge(spark, small_dir, tmp_path):
     expected = b1.unionByName(b2).select("quote_id").distinct().count()
     assert merged.count() == expected
     assert merged.select("quote_id").distinct().count() == expected
+
+
+def test_merge_skips_batches_outside_the_delivery_range(spark, small_dir, tmp_path):
+    quotes, (b1, b2, b3) = _batches(spark, small_dir)
+    target = os.path.join(str(tmp_path), "merged")
+    merge_quote_lines(spark, b1, target, "b1")
+    table = quote_line_table(target)
+    lo, hi = b3.agg(F.min("quote_id"), F.max("quote_id")).first()
+    # The first third holds only smaller ids, so reading b3's range skips it.
+    assert table.read(spark, within=(lo, hi)).count() == 0
+    log = {r["key"]: (r["lo"], r["hi"]) for r in table.log(spark).collect()}
+    b1_lo, b1_hi = b1.agg(F.min("quote_id"), F.max("quote_id")).first()
+    assert log["b1"] == (b1_lo, b1_hi)
+    merge_quote_lines(spark, b3, target, "b3")
+    merge_quote_lines(spark, b2, target, "b2")
+    merged = read_merged(spark, target)
+    assert merged.count() == quotes.select("quote_id").distinct().count()
