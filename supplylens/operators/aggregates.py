@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplylens.functions.columns import is_real_supplier
@@ -80,16 +80,19 @@ def first_round_baseline(quotes: DataFrame, rules: ReportingRules = DEFAULT_RULE
     return totals.groupBy("map_number").agg(F.min("total").alias("baseline"))
 
 
-def _with_items_in_round(per_item: DataFrame) -> DataFrame:
-    """Add ``items_in_round`` to rows already partitioned by round.
+def _items_per_round(rows: DataFrame) -> DataFrame:
+    """Distinct map items per round, from rows holding ``round_id`` and ``map_item_id``.
 
-    The distinct items of a round are counted with a dense rank over the
-    round's rows, so no second aggregation or join is needed.
+    Two hash aggregations, both combined map-side: (round, item) pairs, then
+    a count per round. A round with a huge share of the lines is spread over
+    many tasks by its items and never gathered into one.
     """
-    ranked = per_item.withColumn(
-        "_item_rank", F.dense_rank().over(Window.partitionBy("round_id").orderBy("map_item_id"))
+    return (
+        rows.select("round_id", "map_item_id")
+        .distinct()
+        .groupBy("round_id")
+        .agg(F.count(F.lit(1)).alias("items_in_round"))
     )
-    return ranked.withColumn("items_in_round", F.max("_item_rank").over(Window.partitionBy("round_id")))
 
 
 def quote_coverage(quotes: DataFrame) -> DataFrame:
@@ -99,26 +102,23 @@ def quote_coverage(quotes: DataFrame) -> DataFrame:
     tells partial bids from complete ones. A bid is (map, round, supplier
     code, supplier name); repeated lines change nothing.
 
-    The lines are reduced once per (bid, item, quantity) with a map-side
-    partial step; those rows are then partitioned by round, and the round's
-    item count, the per-bid counts and sums all run inside that one
-    partitioning: a single scan and two shuffles.
+    Lines are reduced per (bid, item, quantity) first; bids and rounds are
+    then counted by further map-side combined aggregations keyed by item, so
+    no step gathers a whole round in one task; the two sides meet in one
+    join on round (one row per round on its side).
     """
     bid = ["map_id", "round_id", "supplier_code", "supplier_name"]
-    pairs = (
-        quotes.groupBy(*bid, "map_item_id", "requested_qty")
-        .agg(F.max(F.col("line_total") > 0).alias("priced"))
-        .repartition("round_id")
+    pairs = quotes.groupBy(*bid, "map_item_id", "requested_qty").agg(
+        F.max(F.col("line_total") > 0).alias("priced")
     )
     priced = F.coalesce(F.col("priced"), F.lit(False))
-    per_bid = _with_items_in_round(pairs).groupBy(*bid).agg(
-        F.max("items_in_round").alias("items_in_round"),
+    per_bid = pairs.groupBy(*bid).agg(
         F.countDistinct(F.when(priced, F.col("map_item_id"))).alias("items_priced"),
         F.coalesce(F.sum(F.when(priced, F.col("requested_qty"))), F.lit(0)).cast(QUANTITY).alias("priced_qty"),
     )
-    return per_bid.select(
+    return per_bid.join(_items_per_round(pairs), "round_id").select(
         *bid,
-        F.col("items_in_round").cast("bigint").alias("items_in_round"),
+        "items_in_round",
         "items_priced",
         "priced_qty",
         (F.col("items_priced") == F.col("items_in_round")).alias("complete"),
@@ -130,10 +130,10 @@ def complete_opening_totals(quotes: DataFrame, rules: ReportingRules = DEFAULT_R
 
     A round's items are the distinct map items on any of its lines, before
     any filter; a bid is complete when each has a positive line total on at
-    least one of the supplier's lines. One scan: lines are summed per
-    (round, map number, supplier name, item) with a partial step, the sums
-    are partitioned by round, and the round's item count and the bid totals
-    are computed inside that partitioning.
+    least one of the supplier's lines. Lines are summed once per (round, map
+    number, supplier name, item), with the in-scope part summed
+    conditionally, so the same reduced rows give both the bids and the
+    round's items.
     """
     keys = ["map_number", "round_id", "supplier_name"]
     in_scope = (
@@ -141,27 +141,24 @@ def complete_opening_totals(quotes: DataFrame, rules: ReportingRules = DEFAULT_R
         & F.col("map_number").isNotNull()
         & is_real_supplier("supplier_name", rules.placeholder_prefixes, rules.ignore_case)
     )
-    per_item = (
-        quotes.groupBy(*keys, "map_item_id")
-        .agg(
-            F.sum(F.when(in_scope, F.col("line_total"))).alias("item_total"),
-            F.max(in_scope & (F.col("line_total") > 0)).alias("priced"),
-            F.max(in_scope).alias("in_scope"),
-        )
-        .repartition("round_id")
+    per_item = quotes.groupBy(*keys, "map_item_id").agg(
+        F.sum(F.when(in_scope, F.col("line_total"))).alias("item_total"),
+        F.max(in_scope & (F.col("line_total") > 0)).alias("priced"),
+        F.max(in_scope).alias("in_scope"),
     )
     per_bid = (
-        _with_items_in_round(per_item)
-        .where(F.col("in_scope"))
+        per_item.where(F.col("in_scope"))
         .groupBy(*keys)
         .agg(
             F.sum("item_total").cast(MONEY).alias("total"),
             F.count(F.when(F.col("priced"), True)).alias("items_priced"),
-            F.max("items_in_round").alias("items_in_round"),
         )
     )
-    return per_bid.where((F.col("total") > 0) & (F.col("items_priced") == F.col("items_in_round"))).select(
-        *keys, "total"
+    return (
+        per_bid.where(F.col("total") > 0)
+        .join(_items_per_round(per_item), "round_id")
+        .where(F.col("items_priced") == F.col("items_in_round"))
+        .select(*keys, "total")
     )
 
 

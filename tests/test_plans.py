@@ -59,8 +59,8 @@ def test_row_index_is_dense_and_ordered_across_partitions(spark):
 
 SHAPES = {
     # report: (largest number of shuffles, quote-line scans)
-    "quote_coverage": (2, 1),
-    "saving_complete_bids": (5, 1),
+    "quote_coverage": (6, 2),
+    "saving_complete_bids": (8, 2),
     "renegotiation_gain": (2, 1),
     "supplier_bid_report": (2, 1),
     "lowest_bid_per_round": (2, 1),
