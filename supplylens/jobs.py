@@ -545,19 +545,20 @@ def quote_lines_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     return upsert.read_merged(spark, target)
 
 
-def _bid_stream(spark: SparkSession, base_dir: str) -> BidStream:
-    root = _out(spark, "bid_stream", base_dir)
+def _bid_stream(spark: SparkSession, base_dir: str, name: str) -> BidStream:
+    # Each job keeps its own stream state, so the two can run side by side.
+    root = _out(spark, name, base_dir)
     return run_bid_stream(spark, ParquetTables(base_dir).path("quote_lines"), root, DEFAULT_RULES)
 
 
 def streaming_supplier_bid_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Real supplier bid totals kept by a stream over the quote lines."""
-    return _bid_stream(spark, base_dir).supplier_bid_totals(spark)
+    return _bid_stream(spark, base_dir, "bid_stream_totals").supplier_bid_totals(spark)
 
 
 def streaming_lowest_bid_per_round(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lowest real bid per eligible round kept by a stream over the quote lines."""
-    return _bid_stream(spark, base_dir).lowest_bid_per_round(spark)
+    return _bid_stream(spark, base_dir, "bid_stream_lowest").lowest_bid_per_round(spark)
 
 
 def item_price_saving(spark: SparkSession, base_dir: str) -> DataFrame:
