@@ -32,15 +32,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_passes: int = 1
         .checkpoint(eager=True)
     )
     labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    label_type = labels.schema["label"].dataType
     for _ in range(max_passes):
-        # Smallest label among each node's neighbours.
-        offered = (
-            both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("offer")), "dst")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min("offer").alias("offer"))
+        # Own label and every neighbour's label, reduced to the smallest per
+        # node in one aggregation; the old label rides along to spot changes.
+        offers = both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("offer")), "dst").select(
+            F.col("src").alias("node"), F.col("offer").alias("label"), F.lit(None).cast(label_type).alias("before")
         )
-        spread = labels.join(offered, "node", "left").select(
-            "node", F.least("label", "offer").alias("label"), F.col("label").alias("before")
+        spread = (
+            labels.select("node", "label", F.col("label").alias("before"))
+            .unionByName(offers)
+            .groupBy("node")
+            .agg(F.min("label").alias("label"), F.max("before").alias("before"))
         )
         # Pointer jumping: adopt the label of one's label.
         hops = spread.select(F.col("node").alias("hop"), F.col("label").alias("hop_label"))

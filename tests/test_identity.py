@@ -90,3 +90,10 @@ def test_spacing_and_case_variants_join_one_supplier(spark):
         ("F00001", "ACME LTDA"): ("F00001", 2),
         ("", "acme ltda"): ("F00001", 2),
     }
+
+
+def test_components_with_numeric_ids(spark):
+    nodes = spark.createDataFrame([(n,) for n in range(1, 8)], "node bigint")
+    edges = spark.createDataFrame([(2, 1), (3, 2), (5, 4)], "src bigint, dst bigint")
+    got = {r["node"]: r["component"] for r in connected_components(nodes, edges).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 7}
