@@ -86,9 +86,11 @@ def report_csv_sink(
     jvm, fs, target = _jvm_fs(df.sparkSession, path)
     _, staging_fs, staging_path = _jvm_fs(df.sparkSession, staging)
     statuses = staging_fs.listStatus(staging_path)
+    # Parts are named part-<index>-...; order by the index as a number, as
+    # the index widens past five digits on very large outputs.
     parts = sorted(
         (s.getPath() for s in statuses if s.getPath().getName().startswith("part-")),
-        key=lambda p: p.getName(),
+        key=lambda p: int(p.getName().split("-")[1]),
     )
     out = fs.create(target, True)
     try:
