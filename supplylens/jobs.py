@@ -82,7 +82,7 @@ def sort_bids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Real bids in global order of map number and round, written as ordered ';' CSV parts.
 
     The range-partitioned sort makes part ``i`` hold keys before part ``i+1``,
-    so reading the parts in name order gives the global order.
+    so reading the parts in the order of their index gives the global order.
     """
     ordered = sorting.sort_bids(bids.real_bids(_quotes(spark, base_dir)))
     path = _out(spark, "sort_bids", base_dir)
