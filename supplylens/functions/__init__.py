@@ -2,6 +2,7 @@
 
 from supplylens.functions.columns import (
     after,
+    days_between,
     hours_between,
     is_real_supplier,
     month_start,
@@ -13,6 +14,7 @@ from supplylens.functions.text import normalise_name
 
 __all__ = [
     "after",
+    "days_between",
     "hours_between",
     "is_real_supplier",
     "money_diff",

@@ -47,12 +47,20 @@ def month_start(column: str | Column) -> Column:
     return F.trunc(F.to_date(_col(column)), "month")
 
 
+def _micros_between(start: str | Column, end: str | Column) -> Column:
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double")
+
+
 def seconds_between(start: str | Column, end: str | Column) -> Column:
     """``end - start`` in seconds, as a double; null if either is null."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    return micros.cast("double") / F.lit(1_000_000.0)
+    return _micros_between(start, end) / F.lit(1_000_000.0)
 
 
 def hours_between(start: str | Column, end: str | Column) -> Column:
-    """``end - start`` in hours, as a double."""
-    return seconds_between(start, end) / F.lit(3600.0)
+    """``end - start`` in hours, as a double (one division of the microseconds)."""
+    return _micros_between(start, end) / F.lit(3_600_000_000.0)
+
+
+def days_between(start: str | Column, end: str | Column) -> Column:
+    """``end - start`` in days, as a double (one division of the microseconds)."""
+    return _micros_between(start, end) / F.lit(86_400_000_000.0)

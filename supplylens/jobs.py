@@ -471,6 +471,11 @@ def map_cycle_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return links.map_cycle_time(_quotes(spark, base_dir), _orders(spark, base_dir), _t(spark, base_dir, "approvals"))
 
 
+def supplier_response_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per real supplier: hours from round opening to quote, and quotes before opening."""
+    return analytics.supplier_response_time(_quotes(spark, base_dir))
+
+
 def invoice_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per supplier, days from order date to invoice date of billed order lines."""
     return analytics.invoice_lead_time(_t(spark, base_dir, "order_items"), _orders(spark, base_dir))

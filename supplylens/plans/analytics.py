@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplylens.functions.columns import hours_between, is_real_supplier, month_start, seconds_between
+from supplylens.functions.columns import days_between, hours_between, is_real_supplier, month_start
 from supplylens.functions.money import money_diff, money_sum, quantity_diff, quantity_sum, saving_ratio
 from supplylens.rules import DEFAULT_RULES, ReportingRules
 from supplylens.schemas import MONEY
@@ -73,6 +73,18 @@ SELECT b.map_item_id, b.budget_qty, b.budget_value, o.ordered_qty, o.ordered_val
 FROM b JOIN o ON b.map_item_id = o.map_item_id
 """
 
+SUPPLIER_RESPONSE_TIME_SQL = f"""
+SELECT supplier_code, supplier_name, COUNT(*) AS quotes,
+       COUNT(CASE WHEN quoted_at < round_opened_at THEN 1 END) AS before_open,
+       AVG(CASE WHEN quoted_at >= round_opened_at
+                THEN CAST(epoch_us(quoted_at) - epoch_us(round_opened_at) AS DOUBLE) / 3600000000.0 END) AS avg_hours,
+       MAX(CASE WHEN quoted_at >= round_opened_at
+                THEN CAST(epoch_us(quoted_at) - epoch_us(round_opened_at) AS DOUBLE) / 3600000000.0 END) AS max_hours
+FROM (SELECT DISTINCT quote_id, supplier_code, supplier_name, quoted_at, round_opened_at FROM quote_lines) q
+WHERE quoted_at IS NOT NULL AND round_opened_at IS NOT NULL AND {_REAL}
+GROUP BY supplier_code, supplier_name
+"""
+
 INVOICE_LEAD_TIME_SQL = """
 SELECT o.supplier_code, COUNT(*) AS billed_lines,
        AVG(CAST(epoch_us(i.invoice_date) - epoch_us(o.order_date) AS DOUBLE) / 86400000000.0) AS avg_days,
@@ -247,6 +259,31 @@ def budget_variance(request_items: DataFrame, order_items: DataFrame) -> DataFra
     )
 
 
+def supplier_response_time(quotes: DataFrame, rules: ReportingRules = DEFAULT_RULES) -> DataFrame:
+    """Per real supplier: quotes with both times, how many predate their round's opening,
+    and the mean and longest hours from opening to quote of the others.
+
+    Copies of a quote line count once (distinct quote id with the columns read).
+    """
+    lines = (
+        quotes.select("quote_id", "supplier_code", "supplier_name", "quoted_at", "round_opened_at")
+        .distinct()
+        .where(
+            F.col("quoted_at").isNotNull()
+            & F.col("round_opened_at").isNotNull()
+            & is_real_supplier("supplier_name", rules.placeholder_prefixes, rules.ignore_case)
+        )
+    )
+    on_time = F.col("quoted_at") >= F.col("round_opened_at")
+    hours = F.when(on_time, hours_between("round_opened_at", "quoted_at"))
+    return lines.groupBy("supplier_code", "supplier_name").agg(
+        F.count(F.lit(1)).alias("quotes"),
+        F.count(F.when(~on_time, True)).alias("before_open"),
+        F.avg(hours).alias("avg_hours"),
+        F.max(hours).alias("max_hours"),
+    )
+
+
 def invoice_lead_time(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """Per supplier code: billed order lines and the mean and longest days from order to invoice.
 
@@ -255,7 +292,7 @@ def invoice_lead_time(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """
     dated = orders.where(F.col("order_date").isNotNull()).select("order_id", "supplier_code", "order_date")
     billed = order_items.where(F.col("invoice_date").isNotNull()).select("order_id", "invoice_date")
-    days = seconds_between("order_date", "invoice_date") / F.lit(86400.0)
+    days = days_between("order_date", "invoice_date")
     return (
         billed.join(dated, "order_id")
         .groupBy("supplier_code")

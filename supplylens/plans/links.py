@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplylens.functions.columns import seconds_between
+from supplylens.functions.columns import days_between
 
 PROCUREMENT_TRAIL_SQL = """
 WITH maps AS (SELECT map_id, MIN(map_number) AS map_number FROM quote_lines GROUP BY map_id),
@@ -117,7 +117,7 @@ def request_to_order_lead_time(material_requests: DataFrame, orders: DataFrame)
         "map_id",
         "first_request_at",
         "first_order_at",
-        (seconds_between("first_request_at", "first_order_at") / F.lit(86400.0)).alias("lead_days"),
+        days_between("first_request_at", "first_order_at").alias("lead_days"),
     )
 
 
@@ -171,7 +171,7 @@ def map_cycle_time(quotes: DataFrame, orders: DataFrame, approvals: DataFrame) -
             "map_date",
             "first_order_at",
             "last_approval_at",
-            (seconds_between("map_date", "first_order_at") / F.lit(86400.0)).alias("days_to_order"),
-            (seconds_between("map_date", "last_approval_at") / F.lit(86400.0)).alias("days_to_approval"),
+            days_between("map_date", "first_order_at").alias("days_to_order"),
+            days_between("map_date", "last_approval_at").alias("days_to_approval"),
         )
     )
