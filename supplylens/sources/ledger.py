@@ -13,7 +13,7 @@ import datetime as dt
 import re
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,26 +70,36 @@ class Ledger:
     def is_committed(self, spark: SparkSession, key: str) -> bool:
         return self.log(spark).where(F.col("key") == key).limit(1).count() > 0
 
-    def read(self, spark: SparkSession, within: tuple[int, int] | None = None) -> DataFrame:
+    def read(
+        self,
+        spark: SparkSession,
+        within: tuple[int, int] | None = None,
+        keys: Column | None = None,
+    ) -> DataFrame:
         """Committed rows, with the ``key`` they were appended under.
 
         ``within=(lo, hi)`` reads only appends whose recorded range overlaps
         it (and appends with no recorded range); rows outside the range may
         still be returned, never rows of a skipped append inside it.
+        ``keys`` is a condition on the log's ``key`` column selecting appends.
         """
         full = T.StructType(
             list(self.schema.fields)
             + [T.StructField("key", T.StringType()), T.StructField("attempt", T.StringType())]
         )
-        if not _exists(spark, self.data_path):
-            return spark.createDataFrame([], full).drop("attempt")
-        data = spark.read.schema(full).option("basePath", self.data_path).parquet(self.data_path)
         log = self.log(spark)
         if within is not None:
             lo, hi = within
             unknown = F.col("lo").isNull() | F.col("hi").isNull()
             log = log.where(unknown | ((F.col("hi") >= F.lit(lo)) & (F.col("lo") <= F.lit(hi))))
-        return data.join(log.select("key", "attempt"), ["key", "attempt"], "left_semi").drop("attempt")
+        if keys is not None:
+            log = log.where(keys)
+        # The log holds one row per commit (metadata, not data); reading it
+        # on the driver lets the scan open only committed, in-range folders.
+        folders = [f"{self.data_path}/key={r['key']}/attempt={r['attempt']}" for r in log.select("key", "attempt").collect()]
+        if not folders:
+            return spark.createDataFrame([], full).drop("attempt")
+        return spark.read.schema(full).option("basePath", self.data_path).parquet(*folders).drop("attempt")
 
     def append(self, df: DataFrame, key: str) -> int:
         """Write ``df`` under ``key`` and commit it; returns the rows written.
