@@ -33,10 +33,10 @@ def merge_quote_lines(spark: SparkSession, batch: DataFrame, target: str, batch_
     incoming = batch.select(*schemas.QUOTE_LINES.fieldNames()).dropDuplicates(["quote_id"])
     bounds = batch.agg(F.min("quote_id").alias("lo"), F.max("quote_id").alias("hi")).first()
     if bounds["lo"] is None:
-        return table.append(incoming, batch_id)
+        return table.append(incoming, batch_id, checked=True)
     present = table.read(spark, within=(bounds["lo"], bounds["hi"])).select("quote_id")
     new_rows = incoming.join(present, "quote_id", "left_anti")
-    return table.append(new_rows, batch_id)
+    return table.append(new_rows, batch_id, checked=True)
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:

@@ -101,15 +101,16 @@ class Ledger:
             return spark.createDataFrame([], full).drop("attempt")
         return spark.read.schema(full).option("basePath", self.data_path).parquet(*folders).drop("attempt")
 
-    def append(self, df: DataFrame, key: str) -> int:
+    def append(self, df: DataFrame, key: str, checked: bool = False) -> int:
         """Write ``df`` under ``key`` and commit it; returns the rows written.
 
-        A key that is already committed is skipped and 0 is returned.
+        A key that is already committed is skipped and 0 is returned;
+        ``checked=True`` says the caller has just made that check.
         """
         if not _SAFE_KEY.match(key):
             raise ValueError(f"key must match {_SAFE_KEY.pattern}: {key!r}")
         spark = df.sparkSession
-        if self.is_committed(spark, key):
+        if not checked and self.is_committed(spark, key):
             return 0
         attempt = uuid.uuid4().hex
         folder = f"{self.data_path}/key={key}/attempt={attempt}"
