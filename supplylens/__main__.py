@@ -4,6 +4,7 @@
     python -m supplylens run saving_report --tables /data/purchasing --out /exports/saving
     python -m supplylens run supplier_bid_report --tables /data/purchasing --show 20
     python -m supplylens export --tables /data/purchasing --out /exports --scoped
+    python -m supplylens stream --source /landing/quote_lines --root /state/bids --every "5 minutes"
 
 ``--out`` writes the result as Parquet (or CSV with ``--format csv``),
 replacing the previous output; without it the first rows are printed.
@@ -49,6 +50,13 @@ def main(argv: list[str] | None = None) -> int:
     export.add_argument("--scoped", action="store_true", help="apply the reporting scope where a dataset has one")
     export.add_argument("--master", default=None)
     export.add_argument("--conf", action="append", default=[])
+    stream = sub.add_parser("stream", help="keep bid totals and lowest bids current from quote-line files")
+    stream.add_argument("--source", required=True, help="folder (or glob) of quote-line Parquet files")
+    stream.add_argument("--root", required=True, help="shared folder for the stream's state and results")
+    stream.add_argument("--every", default="1 minute", help="trigger interval")
+    stream.add_argument("--once", action="store_true", help="process what is there now and stop")
+    stream.add_argument("--master", default=None)
+    stream.add_argument("--conf", action="append", default=[])
     args = parser.parse_args(argv)
 
     found = available_jobs()
@@ -64,13 +72,21 @@ def main(argv: list[str] | None = None) -> int:
 
     from supplylens.sources.csv import csv_sink
 
-    builder = SparkSession.builder.appName(f"supplylens-{getattr(args, 'job', 'export')}")
+    builder = SparkSession.builder.appName(f"supplylens-{getattr(args, 'job', args.command)}")
     if args.master:
         builder = builder.master(args.master)
     for item in args.conf:
         key, _, value = item.partition("=")
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
+    if args.command == "stream":
+        from supplylens.streaming.bids import run_bid_stream, start_bid_stream
+
+        if args.once:
+            run_bid_stream(spark, args.source, args.root)
+        else:
+            start_bid_stream(spark, args.source, args.root, every=args.every).awaitTermination()
+        return 0
     if args.command == "export":
         from supplylens.plans.extracts import run_all_extracts
         from supplylens.sources.tables import ParquetTables

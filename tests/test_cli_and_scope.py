@@ -71,3 +71,14 @@ def test_source_outputs_never_carry_connection_text(spark, small_dir):
 
     folder = jobs._out(spark, "extract_approvers", _Secretive(small_dir))
     assert "secret" not in folder and "password" not in folder
+
+
+def test_stream_command_once(spark, small_dir, tmp_path):
+    from supplylens.plans.bids import real_bids
+    from supplylens.streaming.bids import BidStream
+
+    root = os.path.join(str(tmp_path), "bids")
+    assert main(["stream", "--source", f"{small_dir}/quote_lines.parquet", "--root", root, "--once"]) == 0
+    quotes = spark.read.schema(schemas.QUOTE_LINES).parquet(f"{small_dir}/quote_lines.parquet")
+    got = BidStream(root).supplier_bid_totals(spark).collect()
+    assert normalised_rows(got) == normalised_rows(real_bids(quotes.dropDuplicates(["quote_id"])).collect())
