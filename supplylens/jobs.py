@@ -22,27 +22,31 @@ from supplylens.plans import analytics, bids, extracts, identity, links, quality
 from supplylens.rules import DEFAULT_RULES
 from supplylens.session import checkpoint_dir, output_dir, path_token
 from supplylens.sources import csv as csv_io
-from supplylens.sources.tables import ParquetTables
+from supplylens.sources.tables import ParquetTables, TableSource
 from supplylens.streaming.bids import BidStream, run_bid_stream
 
 
-def _source(base_dir):
+# A folder holding <table>.parquet, or any table source (for example JDBC).
+Tables = str | TableSource
+
+
+def _source(base_dir: Tables) -> TableSource:
     return base_dir if hasattr(base_dir, "table") else ParquetTables(base_dir)
 
 
-def _t(spark: SparkSession, base_dir, name: str) -> DataFrame:
+def _t(spark: SparkSession, base_dir: Tables, name: str) -> DataFrame:
     return _source(base_dir).table(spark, name)
 
 
-def _quotes(spark: SparkSession, base_dir: str) -> DataFrame:
+def _quotes(spark: SparkSession, base_dir: Tables) -> DataFrame:
     return _t(spark, base_dir, "quote_lines")
 
 
-def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
+def _orders(spark: SparkSession, base_dir: Tables) -> DataFrame:
     return _t(spark, base_dir, "purchase_orders")
 
 
-def _out(spark: SparkSession, job: str, base_dir) -> str:
+def _out(spark: SparkSession, job: str, base_dir: Tables) -> str:
     if isinstance(base_dir, str):
         token = path_token(base_dir)
     else:
@@ -54,22 +58,22 @@ def _out(spark: SparkSession, job: str, base_dir) -> str:
 # Bids
 
 
-def supplier_round_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def supplier_round_totals(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Every supplier's summed line totals per map and round, unfiltered."""
     return aggregates.supplier_round_totals(_quotes(spark, base_dir))
 
 
-def keep_positive_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+def keep_positive_totals(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Supplier round totals above zero, codes not filled."""
     return filters.keep_positive_totals(aggregates.supplier_round_totals(_quotes(spark, base_dir)))
 
 
-def fill_supplier_code(spark: SparkSession, base_dir: str) -> DataFrame:
+def fill_supplier_code(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Supplier round totals with missing codes filled after grouping."""
     return projections.fill_supplier_code(aggregates.supplier_round_totals(_quotes(spark, base_dir)))
 
 
-def supplier_bid_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def supplier_bid_report(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """The sorted bid report, exported as a ';' CSV folder and read back."""
     report = bids.supplier_bid_report(_quotes(spark, base_dir))
     path = _out(spark, "supplier_bid_report", base_dir)
@@ -78,7 +82,7 @@ def supplier_bid_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return sorting.sort_bids(back)
 
 
-def sort_bids(spark: SparkSession, base_dir: str) -> DataFrame:
+def sort_bids(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Real bids in global order of map number and round, written as ordered ';' CSV parts.
 
     The range-partitioned sort makes part ``i`` hold keys before part ``i+1``,
@@ -90,47 +94,47 @@ def sort_bids(spark: SparkSession, base_dir: str) -> DataFrame:
     return sorting.sort_bids(csv_io.read_csv(spark, path, ordered.schema, sep=";"))
 
 
-def preview_top(spark: SparkSession, base_dir: str) -> DataFrame:
+def preview_top(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """The first five bids of the sorted report."""
     return sorting.preview_top(bids.real_bids(_quotes(spark, base_dir)), 5)
 
 
-def eligible_rounds(spark: SparkSession, base_dir: str) -> DataFrame:
+def eligible_rounds(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Bids of rounds with a map number opened after the round cutoff."""
     return bids.eligible_bids(_quotes(spark, base_dir))
 
 
-def lowest_bid_per_round(spark: SparkSession, base_dir: str) -> DataFrame:
+def lowest_bid_per_round(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Lowest real bid of each eligible round."""
     return bids.lowest_eligible_bids(_quotes(spark, base_dir))
 
 
-def round_winner(spark: SparkSession, base_dir: str) -> DataFrame:
+def round_winner(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Suppliers holding the lowest real bid of each round."""
     return bids.round_winner(_quotes(spark, base_dir))
 
 
-def supplier_participation(spark: SparkSession, base_dir: str) -> DataFrame:
+def supplier_participation(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Per supplier: maps and rounds bid, rounds won, sum of bids."""
     return bids.supplier_participation(_quotes(spark, base_dir))
 
 
-def renegotiation_gain(spark: SparkSession, base_dir: str) -> DataFrame:
+def renegotiation_gain(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Fall of the lowest real bid from the opening to the last round, per map."""
     return bids.renegotiation_gain(_quotes(spark, base_dir))
 
 
-def supplier_totals_by_name(spark: SparkSession, base_dir: str) -> DataFrame:
+def supplier_totals_by_name(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Bids per map number, round and supplier name."""
     return aggregates.supplier_totals_by_name(_quotes(spark, base_dir))
 
 
-def quote_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+def quote_coverage(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Items priced per bid against items listed in the round."""
     return aggregates.quote_coverage(_quotes(spark, base_dir))
 
 
-def distinct_map_headers(spark: SparkSession, base_dir: str) -> DataFrame:
+def distinct_map_headers(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """One row per distinct quotation map header."""
     return aggregates.distinct_rows(
         _quotes(spark, base_dir), ["map_id", "company_id", "map_number", "map_date", "created_by"]
@@ -140,32 +144,32 @@ def distinct_map_headers(spark: SparkSession, base_dir: str) -> DataFrame:
 # Orders and saving
 
 
-def order_gross_by_map_date(spark: SparkSession, base_dir: str) -> DataFrame:
+def order_gross_by_map_date(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Gross order value per map number and exact order date."""
     return aggregates.order_gross_by_map_date(_orders(spark, base_dir))
 
 
-def latest_order_group(spark: SparkSession, base_dir: str) -> DataFrame:
+def latest_order_group(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Per map number, the latest order-date group."""
     return windows.latest_order_group(aggregates.order_gross_by_map_date(_orders(spark, base_dir)))
 
 
-def order_total_by_map(spark: SparkSession, base_dir: str) -> DataFrame:
+def order_total_by_map(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Total value and count of all orders per map number."""
     return aggregates.order_total_by_map(_orders(spark, base_dir))
 
 
-def first_round_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
+def first_round_baseline(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Cheapest positive opening-round supplier total per map number."""
     return aggregates.first_round_baseline(_quotes(spark, base_dir))
 
 
-def bid_order_join(spark: SparkSession, base_dir: str) -> DataFrame:
+def bid_order_join(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Each eligible round's lowest bid beside every order-date group of its map."""
     return saving.bid_order_pairs(_quotes(spark, base_dir), _orders(spark, base_dir))
 
 
-def saving_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def saving_report(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Round-level saving report, also written as one ';' file (mapa;data;total_oc;valor_min).
 
     The report is checkpointed once; the file and the returned rows both
@@ -184,7 +188,7 @@ def saving_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return report
 
 
-def report_row_index(spark: SparkSession, base_dir: str) -> DataFrame:
+def report_row_index(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Round-level saving report numbered 0..n-1 in report order."""
     return saving.indexed_saving_report(_quotes(spark, base_dir), _orders(spark, base_dir))
 
@@ -196,44 +200,44 @@ def _write_report_file(spark: SparkSession, base_dir: str, indexed: DataFrame) -
     return csv_io.report_csv_sink(rows, f"{folder}/saving_report.csv", header, staging_dir=f"{folder}/staging")
 
 
-def saving_report_export(spark: SparkSession, base_dir: str) -> DataFrame:
+def saving_report_export(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Write the numbered round-level report as one ';' file and read it back."""
     indexed = saving.indexed_saving_report(_quotes(spark, base_dir), _orders(spark, base_dir))
     path = _write_report_file(spark, base_dir, indexed)
     return csv_io.read_report_csv(spark, path, saving.EXPORT_SCHEMA).orderBy("row_index")
 
 
-def saving_by_map(spark: SparkSession, base_dir: str) -> DataFrame:
+def saving_by_map(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Map-level saving against the cheapest opening bid."""
     return saving.saving_by_map(_quotes(spark, base_dir), _orders(spark, base_dir))
 
 
-def saving_complete_bids(spark: SparkSession, base_dir: str) -> DataFrame:
+def saving_complete_bids(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Map-level saving against the cheapest complete opening bid."""
     return saving.saving_complete_bids(_quotes(spark, base_dir), _orders(spark, base_dir))
 
 
-def saving_amount(spark: SparkSession, base_dir: str) -> DataFrame:
+def saving_amount(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Saving amount per map number."""
     return saving_by_map(spark, base_dir).select("map_number", F.col("saving").alias("saving_amount"))
 
 
-def saving_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+def saving_ratio(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Saving as a fraction of the baseline per map number."""
     return saving_by_map(spark, base_dir).select("map_number", "saving_ratio")
 
 
-def monthly_saving_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def monthly_saving_summary(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Map-level saving rolled up by the month the map was opened."""
     return saving.monthly_saving_summary(_quotes(spark, base_dir), _orders(spark, base_dir))
 
 
-def stack_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+def stack_reports(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Round-level and map-level saving reports stacked by column name."""
     return saving.stacked_saving_reports(_quotes(spark, base_dir), _orders(spark, base_dir))
 
 
-def lookup_order_total(spark: SparkSession, base_dir: str) -> DataFrame:
+def lookup_order_total(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Total of all orders of every quoted map number, null when none."""
     return joins.lookup_order_total(_quotes(spark, base_dir), _orders(spark, base_dir))
 
@@ -241,49 +245,49 @@ def lookup_order_total(spark: SparkSession, base_dir: str) -> DataFrame:
 # Filters and projections
 
 
-def filter_after_cutoff(spark: SparkSession, base_dir: str) -> DataFrame:
+def filter_after_cutoff(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Quote lines of maps dated after the reporting cutoff."""
     return filters.filter_after_cutoff(_quotes(spark, base_dir), "map_date")
 
 
-def exclude_user(spark: SparkSession, base_dir: str) -> DataFrame:
+def exclude_user(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Purchase orders not created by the excluded system user (nor by nobody)."""
     return filters.exclude_user(_orders(spark, base_dir))
 
 
-def reporting_scope(spark: SparkSession, base_dir: str) -> DataFrame:
+def reporting_scope(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Purchase orders in the standard reporting scope."""
     return filters.reporting_scope(_orders(spark, base_dir), "order_date", "created_by")
 
 
-def exclude_placeholder_suppliers(spark: SparkSession, base_dir: str) -> DataFrame:
+def exclude_placeholder_suppliers(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Quote lines of real suppliers."""
     return filters.exclude_placeholder_suppliers(_quotes(spark, base_dir))
 
 
-def first_round_only(spark: SparkSession, base_dir: str) -> DataFrame:
+def first_round_only(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Opening-round quote lines."""
     return filters.first_round_only(_quotes(spark, base_dir))
 
 
-def filter_by_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+def filter_by_keys(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Quote lines of the three smallest map numbers."""
     return filters.filter_by_keys(_quotes(spark, base_dir))
 
 
-def project_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+def project_columns(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """The eight quote-line columns the saving work reads."""
     return projections.project_columns(_quotes(spark, base_dir), projections.SAVING_COLUMNS)
 
 
-def rename_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+def rename_columns(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Employees with report column names."""
     emp = _t(spark, base_dir, "employees")
     renamed = projections.rename_columns(emp, {"employee_code": "registration", "employee_name": "name"})
     return renamed.select("user_id", "registration", "name", "login", "department")
 
 
-def sql_over_view(spark: SparkSession, base_dir: str) -> DataFrame:
+def sql_over_view(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Lowest bid per eligible round, stated in SQL over a named view of the bids."""
     view = "supplylens_bids_" + _out(spark, "view", base_dir).rsplit("/", 1)[-1].replace("-", "_").replace(".", "_")
     return sql.sql_over_view(
@@ -305,57 +309,57 @@ def _extract(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return extracts.run_extract(spark, _source(base_dir), name, _out(spark, f"extract_{name}", base_dir))
 
 
-def extract_material_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+def extract_material_requests(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Material requests in the reporting scope, exported as CSV."""
     return _extract(spark, base_dir, "material_requests")
 
 
-def extract_material_request_items(spark: SparkSession, base_dir: str) -> DataFrame:
+def extract_material_request_items(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Every material request line, exported as CSV."""
     return _extract(spark, base_dir, "material_request_items")
 
 
-def extract_purchase_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+def extract_purchase_requests(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Every purchase request, exported as CSV."""
     return _extract(spark, base_dir, "purchase_requests")
 
 
-def extract_purchase_request_items(spark: SparkSession, base_dir: str) -> DataFrame:
+def extract_purchase_request_items(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Every purchase request line, exported as CSV."""
     return _extract(spark, base_dir, "purchase_request_items")
 
 
-def extract_quote_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+def extract_quote_lines(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Quote lines of maps dated after the cutoff, exported as CSV."""
     return _extract(spark, base_dir, "quote_lines")
 
 
-def extract_purchase_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+def extract_purchase_orders(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Purchase orders in the reporting scope, exported as CSV."""
     return _extract(spark, base_dir, "purchase_orders")
 
 
-def extract_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
+def extract_order_items(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Every purchase order line, exported as CSV."""
     return _extract(spark, base_dir, "order_items")
 
 
-def extract_purchase_process(spark: SparkSession, base_dir: str) -> DataFrame:
+def extract_purchase_process(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """The pre-joined purchase trail, exported as CSV."""
     return _extract(spark, base_dir, "purchase_process")
 
 
-def extract_approvers(spark: SparkSession, base_dir: str) -> DataFrame:
+def extract_approvers(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Approval steps with approver details, exported as CSV."""
     return extracts.run_approvers_extract(spark, _source(base_dir), _out(spark, "extract_approvers", base_dir))
 
 
-def csv_sink(spark: SparkSession, base_dir: str) -> DataFrame:
+def csv_sink(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Purchase orders written as a ',' CSV folder and read back."""
     return extracts.export(_orders(spark, base_dir), _out(spark, "csv_sink", base_dir), schemas.PURCHASE_ORDERS)
 
 
-def csv_sink_semicolon(spark: SparkSession, base_dir: str) -> DataFrame:
+def csv_sink_semicolon(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Quote lines written as a ';' CSV folder and read back."""
     return extracts.export(
         _quotes(spark, base_dir), _out(spark, "csv_sink_semicolon", base_dir), schemas.QUOTE_LINES, sep=";"
@@ -365,43 +369,43 @@ def csv_sink_semicolon(spark: SparkSession, base_dir: str) -> DataFrame:
 # Links
 
 
-def approver_details(spark: SparkSession, base_dir: str) -> DataFrame:
+def approver_details(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Approval steps with approver type and employee."""
     return joins.approver_details(
         _t(spark, base_dir, "approvals"), _t(spark, base_dir, "approver_types"), _t(spark, base_dir, "employees")
     )
 
 
-def order_with_items(spark: SparkSession, base_dir: str) -> DataFrame:
+def order_with_items(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Purchase orders with their lines."""
     return joins.order_with_items(_orders(spark, base_dir), _t(spark, base_dir, "order_items"))
 
 
-def material_request_with_items(spark: SparkSession, base_dir: str) -> DataFrame:
+def material_request_with_items(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Material requests with their lines."""
     return joins.material_request_with_items(
         _t(spark, base_dir, "material_requests"), _t(spark, base_dir, "material_request_items")
     )
 
 
-def purchase_request_with_items(spark: SparkSession, base_dir: str) -> DataFrame:
+def purchase_request_with_items(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Purchase requests with their lines."""
     return joins.purchase_request_with_items(
         _t(spark, base_dir, "purchase_requests"), _t(spark, base_dir, "purchase_request_items")
     )
 
 
-def map_material_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+def map_material_requests(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Quotation maps with the material requests that fed them."""
     return joins.map_material_requests(_quotes(spark, base_dir), _t(spark, base_dir, "material_requests"))
 
 
-def map_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+def map_orders(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Quotation maps with the purchase orders they produced."""
     return joins.map_orders(_quotes(spark, base_dir), _orders(spark, base_dir))
 
 
-def order_approvals(spark: SparkSession, base_dir: str) -> DataFrame:
+def order_approvals(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Purchase orders with their approval steps."""
     rows = joins.approvers(
         _t(spark, base_dir, "approvals"), _t(spark, base_dir, "approver_types"), _t(spark, base_dir, "employees")
@@ -409,29 +413,29 @@ def order_approvals(spark: SparkSession, base_dir: str) -> DataFrame:
     return joins.order_approvals(_orders(spark, base_dir), rows)
 
 
-def scope_items(spark: SparkSession, base_dir: str) -> DataFrame:
+def scope_items(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Order lines of orders in the reporting scope."""
     scoped = filters.reporting_scope(_orders(spark, base_dir), "order_date", "created_by")
     return joins.scope_items(_t(spark, base_dir, "order_items"), scoped)
 
 
-def orphan_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
+def orphan_order_items(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Order lines whose order does not exist."""
     return joins.orphan_order_items(_t(spark, base_dir, "order_items"), _orders(spark, base_dir))
 
 
-def maps_without_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+def maps_without_orders(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Quotation maps with bids but no order."""
     return joins.maps_without_orders(_quotes(spark, base_dir), _orders(spark, base_dir))
 
 
-def procurement_trail(spark: SparkSession, base_dir: str) -> DataFrame:
+def procurement_trail(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Per map, the linked documents across the purchasing flow."""
     names = ("quote_lines", "material_requests", "purchase_requests", "purchase_orders", "order_items", "approvals")
     return links.procurement_trail(*[_t(spark, base_dir, name) for name in names])
 
 
-def request_to_order_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
+def request_to_order_lead_time(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Per map, days from first material request to first order."""
     return links.request_to_order_lead_time(_t(spark, base_dir, "material_requests"), _orders(spark, base_dir))
 
@@ -439,91 +443,91 @@ def request_to_order_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
 # Analytics
 
 
-def material_spend_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+def material_spend_by_month(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Ordered gross value per material and month."""
     return analytics.material_spend_by_month(_t(spark, base_dir, "order_items"), _orders(spark, base_dir))
 
 
-def top_suppliers_by_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+def top_suppliers_by_spend(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """The ten suppliers with the largest order value."""
     return analytics.top_suppliers_by_spend(_orders(spark, base_dir), 10)
 
 
-def process_stage_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+def process_stage_funnel(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Items and value at each stage of the purchasing trail."""
     return analytics.process_stage_funnel(_t(spark, base_dir, "purchase_process"))
 
 
-def request_fulfilment_status(spark: SparkSession, base_dir: str) -> DataFrame:
+def request_fulfilment_status(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Served, cancelled and open lines per material request."""
     return analytics.request_fulfilment_status(
         _t(spark, base_dir, "material_requests"), _t(spark, base_dir, "material_request_items")
     )
 
 
-def budget_variance(spark: SparkSession, base_dir: str) -> DataFrame:
+def budget_variance(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Per map item: budgeted value on purchase requests against ordered value."""
     return analytics.budget_variance(_t(spark, base_dir, "purchase_request_items"), _t(spark, base_dir, "order_items"))
 
 
-def map_cycle_time(spark: SparkSession, base_dir: str) -> DataFrame:
+def map_cycle_time(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Per ordered map: days from map date to first order and to last approval."""
     return links.map_cycle_time(_quotes(spark, base_dir), _orders(spark, base_dir), _t(spark, base_dir, "approvals"))
 
 
-def supplier_response_time(spark: SparkSession, base_dir: str) -> DataFrame:
+def supplier_response_time(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Per real supplier: hours from round opening to quote, and quotes before opening."""
     return analytics.supplier_response_time(_quotes(spark, base_dir))
 
 
-def invoice_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
+def invoice_lead_time(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Per supplier, days from order date to invoice date of billed order lines."""
     return analytics.invoice_lead_time(_t(spark, base_dir, "order_items"), _orders(spark, base_dir))
 
 
-def approval_cycle_time(spark: SparkSession, base_dir: str) -> DataFrame:
+def approval_cycle_time(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Approval steps and approval time per approver type."""
     return analytics.approval_cycle_time(_t(spark, base_dir, "approvals"), _t(spark, base_dir, "approver_types"))
 
 
-def pending_approval_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+def pending_approval_orders(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Orders with pending approval steps."""
     return analytics.pending_approval_orders(_orders(spark, base_dir), _t(spark, base_dir, "approvals"))
 
 
-def quantity_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+def quantity_reconciliation(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Requested against ordered quantities per map item."""
     return analytics.quantity_reconciliation(
         _t(spark, base_dir, "purchase_request_items"), _t(spark, base_dir, "order_items")
     )
 
 
-def price_spread_by_material(spark: SparkSession, base_dir: str) -> DataFrame:
+def price_spread_by_material(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Spread of real quoted unit prices per material."""
     return analytics.price_spread_by_material(_quotes(spark, base_dir))
 
 
-def last_price_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+def last_price_comparison(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Quoted against last purchase price per material."""
     return analytics.last_price_comparison(_quotes(spark, base_dir))
 
 
-def buyer_workload(spark: SparkSession, base_dir: str) -> DataFrame:
+def buyer_workload(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Maps, rounds and lines per map creator and month."""
     return analytics.buyer_workload(_quotes(spark, base_dir), _t(spark, base_dir, "employees"))
 
 
-def map_number_list_split(spark: SparkSession, base_dir: str) -> DataFrame:
+def map_number_list_split(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """One row per map number listed on a purchase request."""
     return analytics.map_number_list_split(_t(spark, base_dir, "purchase_requests"))
 
 
-def approx_suppliers_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
+def approx_suppliers_per_month(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Estimated distinct registered suppliers bidding per month."""
     return analytics.approx_suppliers_per_month(_quotes(spark, base_dir))
 
 
-def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Estimated median and 90th percentile of real unit prices per material."""
     return analytics.approx_price_quantiles(_quotes(spark, base_dir))
 
@@ -531,19 +535,19 @@ def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 # Identity, quality, merge and streams
 
 
-def supplier_identity_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
+def supplier_identity_resolution(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Supplier codes and name spellings grouped into suppliers."""
     return identity.supplier_identity_resolution(_quotes(spark, base_dir))
 
 
-def quote_line_quality_check(spark: SparkSession, base_dir: str) -> DataFrame:
+def quote_line_quality_check(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Quote lines checked, split into validated and quarantined tables; the issues per quote id."""
     path = _out(spark, "quote_line_quality", base_dir)
     quality.write_quality_tables(_quotes(spark, base_dir), path)
     return spark.read.parquet(path).select("quote_id", "copies", "issues")
 
 
-def quote_lines_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def quote_lines_upsert(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Quote lines merged into a table keyed by quote id; the table's current rows."""
     target = _out(spark, "quote_lines_merged", base_dir)
     upsert.merge_quote_lines(spark, _quotes(spark, base_dir), target, "quote_lines")
@@ -566,11 +570,11 @@ def streaming_lowest_bid_per_round(spark: SparkSession, base_dir: str) -> DataFr
     return _bid_stream(spark, base_dir, "bid_stream_lowest").lowest_bid_per_round(spark)
 
 
-def item_price_saving(spark: SparkSession, base_dir: str) -> DataFrame:
+def item_price_saving(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Per map item bought: cheapest real quoted prices against what was ordered."""
     return saving.item_price_saving(_quotes(spark, base_dir), _t(spark, base_dir, "order_items"))
 
 
-def order_award_check(spark: SparkSession, base_dir: str) -> DataFrame:
+def order_award_check(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Per order: whether it went to a lowest bidder of its map's last round."""
     return bids.order_award_check(_quotes(spark, base_dir), _orders(spark, base_dir))
