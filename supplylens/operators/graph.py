@@ -1,12 +1,14 @@
 """Connected components of a graph held as an edge DataFrame.
 
-Minimum-label propagation with pointer jumping: every node starts labelled
-with its own id, takes the smallest label among itself and its neighbours,
-then the label of its label. Labels only decrease, so the loop stops when a
-pass changes nothing; each component ends labelled with its smallest node
-id. Every pass is a pair of distributed joins and one count; the labels are
-checkpointed to the shared checkpoint folder so lineage stays short and a
-lost executor recomputes at most one pass.
+Every node starts labelled with its own id. In each pass a node's smallest
+neighbouring label is offered both to the node and to the node it is labelled
+with, and every node then takes the label of its label. Labels only decrease,
+and whole labelled groups move at once, so the number of passes grows with the
+logarithm of the longest path rather than with its length. The loop stops when
+a pass changes nothing; each component ends labelled with its smallest node id.
+Every pass is a few distributed joins and one count; labels are checkpointed to
+the shared folder, so lineage stays short and a lost executor recomputes at
+most one pass.
 """
 
 from __future__ import annotations
@@ -17,13 +19,12 @@ from pyspark.sql import functions as F
 from supplylens.session import checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_passes: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node of ``nodes(node)`` with the smallest node id of its component.
 
     ``edges(src, dst)`` are undirected. Returns ``(node, component)``.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(nodes.sparkSession)
     both = (
         edges.select("src", "dst")
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -33,17 +34,29 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_passes: int = 1
     )
     labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint(eager=True)
     label_type = labels.schema["label"].dataType
-    for _ in range(max_passes):
-        # Own label and every neighbour's label, reduced to the smallest per
-        # node in one aggregation; the old label rides along to spot changes.
-        offers = both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("offer")), "dst").select(
-            F.col("src").alias("node"), F.col("offer").alias("label"), F.lit(None).cast(label_type).alias("before")
+    while True:
+        near = (
+            both.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("offer")), "dst")
+            .groupBy(F.col("src").alias("node"))
+            .agg(F.min("offer").alias("offer"))
+        )
+        # One row per node and one per offer to the node it is labelled with,
+        # reduced to the smallest label in one aggregation; the old label rides
+        # along to spot changes.
+        seen = labels.join(near, "node", "left").select(
+            F.explode(
+                F.array(
+                    F.struct("node", F.least("label", "offer").alias("label"), F.col("label").alias("before")),
+                    F.struct(
+                        F.col("label").alias("node"),
+                        F.least("label", "offer").alias("label"),
+                        F.lit(None).cast(label_type).alias("before"),
+                    ),
+                )
+            ).alias("row")
         )
         spread = (
-            labels.select("node", "label", F.col("label").alias("before"))
-            .unionByName(offers)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"), F.max("before").alias("before"))
+            seen.select("row.*").groupBy("node").agg(F.min("label").alias("label"), F.max("before").alias("before"))
         )
         # Pointer jumping: adopt the label of one's label.
         hops = spread.select(F.col("node").alias("hop"), F.col("label").alias("hop_label"))
@@ -55,4 +68,3 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_passes: int = 1
         labels = jumped.select("node", "label")
         if jumped.where(F.col("label") != F.col("before")).limit(1).count() == 0:
             return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_passes} passes")
