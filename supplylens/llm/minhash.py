@@ -16,6 +16,7 @@ compared across components.
 from __future__ import annotations
 
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -187,7 +188,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     placed = (
         shared.where("n > 2")
         .join(components, "id", "left")
-        .select("bucket", "anchor", "id", F.coalesce("component", "id").alias("component"))
+        .select("bucket", "id", F.coalesce("component", "id").alias("component"))
     )
     mixed = (
         placed.groupBy("bucket", "component")
@@ -198,21 +199,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         .select("bucket", F.col("largest.component").alias("main"))
     )
     open_members = placed.join(mixed, "bucket").join(signed, "id")
-    o, m = open_members.where("component != main").alias("o"), open_members.alias("m")
-    across = (
-        o.join(
-            m,
-            (F.col("o.bucket") == F.col("m.bucket"))
-            & (F.col("o.component") != F.col("m.component"))
-            & ((F.col("m.component") == F.col("m.main")) | (F.col("o.id") < F.col("m.id")))
-            & (F.col("o.id") != F.col("o.anchor"))
-            & (F.col("m.id") != F.col("m.anchor"))
-            & _could_match("o.sketch", "m.sketch", percent),
-        )
-        .select(F.col("m.id").alias("anchor"), F.col("o.id").alias("member"))
-        .distinct()
-    )
-    more = stored(confirmed(across, rows, size, percent), "links")
+    more = stored(_links_across(open_members, rows, size, percent), "links")
     if more.limit(1).count():
         components = _components(links.unionByName(more))
 
@@ -231,6 +218,85 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     )
 
 
+def _links_across(members: DataFrame, texts: DataFrame, size: int, percent: int, most: int = 256) -> DataFrame:
+    """Links ``(src, dst)`` between the components that share a bucket.
+
+    ``members(bucket, id, component, main, sketch)``. Members outside the
+    bucket's largest component lead a task, at most about ``most`` of them, and
+    the bucket's members pass by one at a time. No pair becomes a row: only the
+    first link between a leading document and another component does.
+    """
+    m, o = members.alias("m"), members.where("component != main").alias("o")
+    differ = (F.col("o.bucket") == F.col("m.bucket")) & (F.col("o.component") != F.col("m.component"))
+    possible = differ & _could_match("o.sketch", "m.sketch", percent)
+    leading = o.join(m, possible, "left_semi").select("bucket", "id", "component", "sketch")
+    leading = stored(leading, "leading")
+    passing = m.join(leading.alias("o"), possible, "left_semi").select("bucket", "id", "component")
+    parts = leading.groupBy("bucket").agg(F.ceil(F.count("*") / most).alias("parts"))
+    rows = (
+        leading.join(parts, "bucket")
+        .select("bucket", F.pmod(F.xxhash64("id"), "parts").alias("part"), F.lit(0).alias("pass"), "id", "component")
+        .unionByName(
+            passing.join(parts, "bucket").select(
+                "bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                F.lit(1).alias("pass"), "id", "component",
+            )
+        )
+        .join(texts, "id")
+        .select("bucket", "part", "pass", "id", "component", "text")
+        .repartition("bucket", "part")
+        .sortWithinPartitions("bucket", "part", "pass")
+    )
+
+    def run(batches):
+        at, lead = None, None
+        for batch in batches:
+            found = []
+            columns = [c.to_pylist() for c in batch.columns[:5]]
+            for *key, passes, doc, component, text in zip(*columns, batch.column(5), strict=True):
+                own = shingles(text.as_py(), size)
+                if key != at:
+                    at, lead = key, _Leading(percent)
+                if passes:
+                    found += [(other, doc) for other in lead.linked(component, own)]
+                else:
+                    lead.add(doc, component, own)
+            src, dst = zip(*found, strict=True) if found else ((), ())
+            yield pa.RecordBatch.from_pydict({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
+
+    return rows.mapInArrow(run, "src long, dst long").distinct()
+
+
+class _Leading:
+    """Shingle sets of some documents, indexed by shingle."""
+
+    def __init__(self, percent: int):
+        self.percent = percent
+        self.ids: list[int] = []
+        self.components: list[int] = []
+        self.sizes: list[int] = []
+        self.holders: dict = {}
+        self.seen: set = set()
+
+    def add(self, doc: int, component: int, own: set) -> None:
+        for s in own:
+            self.holders.setdefault(s, []).append(len(self.ids))
+        self.ids.append(doc)
+        self.components.append(component)
+        self.sizes.append(len(own))
+
+    def linked(self, component: int, own: set) -> list[int]:
+        """Documents of other components similar to ``own``, each reported once per component."""
+        held = [self.holders[s] for s in own if s in self.holders]
+        if not held:
+            return []
+        both = np.bincount(np.fromiter(chain.from_iterable(held), np.int64), minlength=len(self.ids))
+        close = np.flatnonzero(100 * both >= self.percent * (np.array(self.sizes) + len(own) - both))
+        new = [i for i in close.tolist() if self.components[i] != component and (i, component) not in self.seen]
+        self.seen.update((i, component) for i in new)
+        return [self.ids[i] for i in new]
+
+
 def _components(links: DataFrame) -> DataFrame:
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node"))
     return connected_components(nodes, links).withColumnRenamed("node", "id")
