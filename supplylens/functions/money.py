@@ -33,6 +33,18 @@ def money_diff(a: str | Column, b: str | Column) -> Column:
     return (_col(a).cast("decimal(37,9)") - _col(b).cast("decimal(37,9)")).cast(MONEY)
 
 
+def money_product(price: str | Column, quantity: str | Column) -> Column:
+    """``price * quantity`` rounded to scale 9, as ``decimal(38,9)``; null if either is.
+
+    Spark would cut the scale of a product of two wide decimals, so the whole
+    and the fractional part of the price are multiplied apart.
+    """
+    p, q = _col(price), _col(quantity).cast("decimal(18,4)")
+    whole = F.when(p < 0, F.ceil(p)).otherwise(F.floor(p)).cast("decimal(19,0)")
+    part = (p - whole).cast("decimal(10,9)")
+    return ((whole * q).cast("decimal(37,9)") + (part * q).cast("decimal(37,9)")).cast(MONEY)
+
+
 def quantity_diff(a: str | Column, b: str | Column) -> Column:
     """``a - b`` at scale 4, as ``decimal(38,4)``."""
     return (_col(a).cast("decimal(37,4)") - _col(b).cast("decimal(37,4)")).cast(QUANTITY)

@@ -12,6 +12,7 @@ and return what they wrote, read back.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from supplylens import schemas
 from supplylens.operators import aggregates, filters, joins, projections, sorting, sql, windows
 from supplylens.plans import analytics, bids, extracts, identity, links, quality, saving, upsert
 from supplylens.rules import DEFAULT_RULES
-from supplylens.session import checkpoint_dir, output_dir, path_token
+from supplylens.session import checkpoint_dir, file_version, output_dir, path_token
 from supplylens.sources import csv as csv_io
 from supplylens.sources.tables import ParquetTables, TableSource
 from supplylens.streaming.bids import BidStream, run_bid_stream
@@ -544,20 +545,25 @@ def quote_line_quality_check(spark: SparkSession, base_dir: Tables) -> DataFrame
     """Quote lines checked, split into validated and quarantined tables; the issues per quote id."""
     path = _out(spark, "quote_line_quality", base_dir)
     quality.write_quality_tables(_quotes(spark, base_dir), path)
-    return spark.read.parquet(path).select("quote_id", "copies", "issues")
+    return quality.checked_lines(spark, path).select("quote_id", "copies", "issues")
 
 
 def quote_lines_upsert(spark: SparkSession, base_dir: Tables) -> DataFrame:
-    """Quote lines merged into a table keyed by quote id; the table's current rows."""
+    """Quote lines merged into a table keyed by quote id; the table's current rows.
+
+    Every run merges what the source holds by then as a delivery of its own.
+    """
     target = _out(spark, "quote_lines_merged", base_dir)
-    upsert.merge_quote_lines(spark, _quotes(spark, base_dir), target, "quote_lines")
+    upsert.merge_quote_lines(spark, _quotes(spark, base_dir), target, uuid.uuid4().hex)
     return upsert.read_merged(spark, target)
 
 
 def _bid_stream(spark: SparkSession, base_dir: str, name: str) -> BidStream:
     # Each job keeps its own stream state, so the two can run side by side.
-    root = _out(spark, name, base_dir)
-    return run_bid_stream(spark, ParquetTables(base_dir).path("quote_lines"), root, DEFAULT_RULES)
+    # A stream never reads a file name twice, so a file that is replaced starts a new one.
+    source = ParquetTables(base_dir).path("quote_lines")
+    root = f"{_out(spark, name, base_dir)}/{file_version(spark, source)}"
+    return run_bid_stream(spark, source, root, DEFAULT_RULES)
 
 
 def streaming_supplier_bid_totals(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -77,15 +77,15 @@ def filter_by_keys(
 ) -> DataFrame:
     """Drill down to given maps (by number) and, optionally, rounds.
 
-    Without ``map_numbers`` the three smallest map numbers present are used;
+    Without either list the three smallest map numbers present are used;
     they are found by a distributed top-3 and applied with a broadcast semi
     join of at most three rows. Null keys never match; an empty list keeps nothing.
     """
     out = quotes
-    if map_numbers is None:
+    if map_numbers is None and round_ids is None:
         keys = smallest_map_numbers(quotes, 3)
         out = out.join(F.broadcast(keys), on="map_number", how="left_semi").select(*quotes.columns)
-    else:
+    if map_numbers is not None:
         out = out.where(F.col("map_number").isin(*[int(m) for m in map_numbers]))
     if round_ids is not None:
         out = out.where(F.col("round_id").isin(*[int(r) for r in round_ids]))

@@ -31,10 +31,9 @@ def approver_details(approvals: DataFrame, types: DataFrame, users: DataFrame) -
     """Each approval step with its approver type description and employee code and name.
 
     Inner joins: a step whose type or user is unknown (or null) is dropped.
-    The type lookup is a fixed handful of rows and is broadcast.
     """
     return (
-        approvals.join(F.broadcast(types.select("approver_type_id", "description")), "approver_type_id")
+        approvals.join(types.select("approver_type_id", "description"), "approver_type_id")
         .join(users.select("user_id", "employee_code", "employee_name"), "user_id")
         .select(*approvals.columns, "description", "employee_code", "employee_name")
     )

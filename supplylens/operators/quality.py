@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplylens.functions.columns import is_real_supplier
 from supplylens.rules import DEFAULT_RULES, ReportingRules
 
 # Issue codes, in the sorted order they are reported.
@@ -33,9 +34,9 @@ def quote_line_issues(quotes: DataFrame, rules: ReportingRules = DEFAULT_RULES)
     line_cols = [c for c in quotes.columns if c != "quote_id"]
     grouped = quotes.groupBy("quote_id", *line_cols).agg(F.count(F.lit(1)).alias("copies"))
     name = F.col("supplier_name")
-    placeholder = F.lit(False)
-    for prefix in rules.placeholder_prefixes:
-        placeholder = placeholder | name.startswith(prefix)
+    placeholder = name.isNotNull() & ~is_real_supplier(
+        "supplier_name", rules.placeholder_prefixes, rules.ignore_case
+    )
     checks = {
         "duplicate": F.col("copies") > 1,
         "no_map_number": F.col("map_number").isNull(),

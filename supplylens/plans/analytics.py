@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplylens.functions.columns import days_between, hours_between, is_real_supplier, month_start
-from supplylens.functions.money import money_diff, money_sum, quantity_diff, quantity_sum, saving_ratio
+from supplylens.functions.money import money_diff, money_product, money_sum, quantity_diff, quantity_sum, saving_ratio
 from supplylens.rules import DEFAULT_RULES, ReportingRules
-from supplylens.schemas import MONEY
 
 
 _REAL = "supplier_name IS NOT NULL AND supplier_name NOT LIKE 'MC -%' AND supplier_name NOT LIKE 'SEEL%'"
@@ -230,13 +229,10 @@ def budget_variance(request_items: DataFrame, order_items: DataFrame) -> DataFra
     """Per map item both requested and ordered: budgeted against ordered value.
 
     The budget is the sum over purchase request lines of quantity times
-    budget price (exact: the product of decimal(17,4) and decimal(20,9) fits
-    decimal(38,13)); variance is ordered minus budgeted value, and its ratio
+    budget price; variance is ordered minus budgeted value, and its ratio
     to the budget a fraction (null for a zero budget).
     """
-    line_budget = (
-        F.col("requested_qty").cast("decimal(17,4)") * F.col("budget_price").cast("decimal(20,9)")
-    ).cast(MONEY)
+    line_budget = money_product("budget_price", "requested_qty")
     budget = (
         request_items.where(F.col("map_item_id").isNotNull())
         .groupBy("map_item_id")
@@ -314,7 +310,7 @@ def approval_cycle_time(approvals: DataFrame, types: DataFrame) -> DataFrame:
         F.avg(hours).alias("avg_hours"),
         F.max(hours).alias("max_hours"),
     )
-    lookup = F.broadcast(types.select("approver_type_id", "description"))
+    lookup = types.select("approver_type_id", "description")
     return per_type.join(lookup, "approver_type_id", "left").select(
         "approver_type_id", "description", "steps", "approved_steps", "avg_hours", "max_hours"
     )
@@ -440,7 +436,8 @@ def approx_price_quantiles(quotes: DataFrame, rules: ReportingRules = DEFAULT_RU
     """Estimated median and 90th percentile of real quoted unit prices per material.
 
     A mergeable quantile sketch per material: the rank error is at most
-    ``1/accuracy`` of the material's count, and each value is a real price.
+    ``1/accuracy`` of the material's count. The sketch holds prices as doubles;
+    a second pass returns the exact price behind each estimate.
     """
     rows = quotes.where(
         (F.col("unit_price") > 0) & is_real_supplier("supplier_name", rules.placeholder_prefixes, rules.ignore_case)
@@ -449,8 +446,13 @@ def approx_price_quantiles(quotes: DataFrame, rules: ReportingRules = DEFAULT_RU
         F.count(F.lit(1)).alias("quotes"),
         F.percentile_approx("unit_price", [0.5, 0.9], accuracy).alias("q"),
     )
-    return per_material.select(
-        "material_id", "quotes", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")
+    price = F.col("unit_price")
+    exact = lambda i: F.min(F.when(price.cast("double") == F.col("q")[i].cast("double"), price))
+    return (
+        rows.select("material_id", "unit_price")
+        .join(per_material, "material_id")
+        .groupBy("material_id")
+        .agg(F.max("quotes").alias("quotes"), exact(0).alias("p50"), exact(1).alias("p90"))
     )
 
 

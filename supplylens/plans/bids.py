@@ -164,7 +164,6 @@ def renegotiation_gain(quotes: DataFrame, rules: ReportingRules = DEFAULT_RULES)
             money_sum(F.when(in_scope, F.col("line_total"))).alias("total"),
             F.min("map_number").alias("map_number"),
         )
-        .repartition("map_id")
     )
     kept = F.col("total") > 0
     per_round = groups.groupBy("map_id", "round_seq").agg(
@@ -213,12 +212,14 @@ last AS (
         ON b.map_id = s.map_id AND b.round_id = s.round_id) x
   GROUP BY map_id),
 w AS (
-  SELECT b.map_id, b.round_id, b.supplier_code, b.total FROM b JOIN last ON b.map_id = last.map_id AND b.round_id = last.round_id
+  SELECT b.map_id, b.round_id, b.supplier_code, b.supplier_name, b.total FROM b JOIN last ON b.map_id = last.map_id AND b.round_id = last.round_id
   WHERE b.total = (SELECT MIN(total) FROM b b2 WHERE b2.map_id = b.map_id AND b2.round_id = b.round_id)),
 s AS (SELECT map_id, MIN(round_id) AS last_round_id, MIN(total) AS lowest_bid, COUNT(*) AS winners FROM w GROUP BY map_id)
 SELECT o.order_id, o.order_number, o.map_id, o.map_number, o.supplier_code, s.last_round_id, s.lowest_bid,
        s.winners,
-       COALESCE(EXISTS (SELECT 1 FROM w WHERE w.map_id = o.map_id AND w.supplier_code = o.supplier_code), FALSE) AS awarded_to_lowest
+       COALESCE(EXISTS (SELECT 1 FROM w WHERE w.map_id = o.map_id AND (w.supplier_code = o.supplier_code
+         OR (w.supplier_code IN ('', 'F00000') AND UPPER(TRIM(w.supplier_name)) = UPPER(TRIM(o.supplier_name))))), FALSE)
+         AS awarded_to_lowest
 FROM purchase_orders o JOIN s ON o.map_id = s.map_id
 """
 
@@ -229,11 +230,8 @@ def order_award_check(quotes: DataFrame, orders: DataFrame, rules: ReportingRule
     The last round is the one with the highest round sequence (then round
     id) among rounds holding a real positive bid. ``winners`` counts the
     tied lowest bids; ``awarded_to_lowest`` is true when the order's
-    supplier code is one of theirs (a null code never matches).
-
-    Bids are summed once (the round sequence rides along as an aggregate);
-    the last round and its minimum come from windows over the map's bids,
-    which share one partitioning by map.
+    supplier code is one of theirs, or its name is that of a bid entered
+    without a code (outer spaces and letter case aside).
     """
     lines = real_bid_lines(quotes, rules)
     bids = fill_supplier_code(
@@ -242,19 +240,29 @@ def order_award_check(quotes: DataFrame, orders: DataFrame, rules: ReportingRule
         .where(F.col("total") > 0),
         rules.default_supplier_code,
     )
-    per_map = Window.partitionBy("map_id")
-    latest_first = per_map.orderBy(F.col("round_seq").desc_nulls_last(), F.col("round_id").desc())
-    last = bids.withColumn("_r", F.dense_rank().over(latest_first)).where(F.col("_r") == 1)
-    winners = last.withColumn("_low", F.min("total").over(per_map)).where(F.col("total") == F.col("_low"))
+    # One row per round, then per map: no task gathers the bids of a map.
+    rounds = bids.groupBy("map_id", "round_id").agg(F.min("round_seq").alias("seq"), F.min("total").alias("low"))
+    last = rounds.groupBy("map_id").agg(F.max(F.struct("seq", "round_id", "low")).alias("last"))
+    winners = bids.join(
+        last.select("map_id", F.col("last.round_id").alias("round_id"), F.col("last.low").alias("total")),
+        ["map_id", "round_id", "total"],
+    )
     summary = winners.groupBy("map_id").agg(
         F.min("round_id").alias("last_round_id"),
         F.min("total").alias("lowest_bid"),
         F.count(F.lit(1)).alias("winners"),
     )
+    # What an order and a bid are matched by: the code, or the name of a bid without one.
+    plain_name = F.struct(F.lit("name").alias("by"), F.upper(F.trim("supplier_name")).alias("value"))
+    code = F.struct(F.lit("code").alias("by"), F.col("supplier_code").alias("value"))
+    no_code = F.col("supplier_code").isin("", rules.default_supplier_code)
+    holders = winners.select("map_id", F.explode(F.array(code, F.when(no_code, plain_name))).alias("holder"))
     awarded = (
-        orders.select("order_id", "map_id", "supplier_code")
-        .join(winners.select("map_id", "supplier_code").distinct(), ["map_id", "supplier_code"], "left_semi")
+        orders.select("order_id", "map_id", F.explode(F.array(code, plain_name)).alias("holder"))
+        .where("holder.value is not null")
+        .join(holders.where("holder.value is not null"), ["map_id", "holder"], "left_semi")
         .select("order_id", F.lit(True).alias("hit"))
+        .distinct()
     )
     return (
         orders.select("order_id", "order_number", "map_id", "map_number", "supplier_code")

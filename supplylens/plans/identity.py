@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from supplylens.functions.text import normalise_name
 from supplylens.operators.graph import connected_components
+from supplylens.session import checkpoint_dir
 
 
 def _code_node() -> F.Column:
@@ -41,6 +42,9 @@ def supplier_identity_resolution(quotes: DataFrame) -> DataFrame:
     tagged = pairs.select(
         "supplier_code", "supplier_name", _code_node().alias("code_node"), _name_node().alias("name_node")
     ).where(F.col("code_node").isNotNull() | F.col("name_node").isNotNull())
+    # Nodes, edges and the result all start from these pairs: compute them once.
+    checkpoint_dir(quotes.sparkSession)
+    tagged = tagged.checkpoint()
     nodes = tagged.select(F.col("code_node").alias("node")).unionByName(
         tagged.select(F.col("name_node").alias("node"))
     ).where(F.col("node").isNotNull())

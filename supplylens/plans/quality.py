@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from supplylens import schemas
 from supplylens.operators.quality import quote_line_issues
 from supplylens.rules import DEFAULT_RULES, ReportingRules
 
@@ -34,6 +36,16 @@ FROM quote_lines GROUP BY quote_id
 """
 
 
+CHECKED = T.StructType(
+    [
+        *schemas.QUOTE_LINES.fields,
+        T.StructField("copies", T.LongType()),
+        T.StructField("issues", T.ArrayType(T.StringType())),
+        T.StructField("verdict", T.StringType()),
+    ]
+)
+
+
 def quality_table(quotes: DataFrame, rules: ReportingRules = DEFAULT_RULES) -> DataFrame:
     """Distinct quote lines with ``copies``, ``issues`` and ``verdict`` (clean or quarantine)."""
     checked = quote_line_issues(quotes, rules)
@@ -45,11 +57,16 @@ def write_quality_tables(quotes: DataFrame, path: str, rules: ReportingRules = D
     quality_table(quotes, rules).write.mode("overwrite").partitionBy("verdict").parquet(path)
 
 
+def checked_lines(spark: SparkSession, path: str) -> DataFrame:
+    """All lines written by :func:`write_quality_tables`; none if the source was empty."""
+    return spark.read.schema(CHECKED).parquet(path)
+
+
 def validated_lines(spark: SparkSession, path: str) -> DataFrame:
     """Clean quote lines, one copy each."""
-    return spark.read.parquet(f"{path}/verdict=clean").drop("copies", "issues")
+    return checked_lines(spark, path).where("verdict = 'clean'").drop("copies", "issues", "verdict")
 
 
 def quarantined_lines(spark: SparkSession, path: str) -> DataFrame:
     """Flagged quote lines with their copy count and issues."""
-    return spark.read.parquet(f"{path}/verdict=quarantine")
+    return checked_lines(spark, path).where("verdict = 'quarantine'").drop("verdict")

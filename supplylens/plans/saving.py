@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from supplylens.functions.columns import is_real_supplier, month_start
-from supplylens.functions.money import money_diff, money_sum, quantity_sum, saving_ratio
+from supplylens.functions.money import money_diff, money_product, money_sum, quantity_sum, saving_ratio
 from supplylens.operators.aggregates import (
     complete_opening_totals,
     first_round_baseline,
@@ -308,9 +308,7 @@ def item_price_saving(quotes: DataFrame, order_items: DataFrame, rules: Reportin
         .groupBy("map_item_id")
         .agg(quantity_sum("purchased_qty").alias("ordered_qty"), money_sum("gross_value").alias("ordered_value"))
     )
-    # decimal(20,9) x decimal(17,4) is exact as decimal(38,13); wider operands
-    # would make Spark round the product to 6 places before scale 9.
-    at_opening = (F.col("opening_price").cast("decimal(20,9)") * F.col("ordered_qty").cast("decimal(17,4)")).cast(MONEY)
+    at_opening = money_product("opening_price", "ordered_qty")
     return quoted.join(ordered, "map_item_id").select(
         "map_item_id",
         "material_id",

@@ -26,11 +26,14 @@ def quote_line_table(target: str) -> Ledger:
 
 
 def merge_quote_lines(spark: SparkSession, batch: DataFrame, target: str, batch_id: str) -> int:
-    """Merge ``batch`` into the table at ``target``; returns the rows added."""
+    """Merge ``batch`` into the table at ``target``; returns the rows added.
+
+    Rows of a batch that share a quote id are copies of each other.
+    """
     table = quote_line_table(target)
     if table.is_committed(spark, batch_id):
         return 0
-    incoming = batch.select(*schemas.QUOTE_LINES.fieldNames()).dropDuplicates(["quote_id"])
+    incoming = batch.select(*schemas.QUOTE_LINES.fieldNames()).distinct()
     bounds = batch.agg(F.min("quote_id").alias("lo"), F.max("quote_id").alias("hi")).first()
     if bounds["lo"] is None:
         return table.append(incoming, batch_id, checked=True)

@@ -50,7 +50,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     active = sc.getCheckpointDir()
     if active:
         return active
-    if not sc.master.startswith("local"):
+    if sc.master != "local" and not sc.master.startswith("local["):
         raise RuntimeError(
             "Set spark.checkpoint.dir to a folder shared by all executors "
             "(for example on HDFS or object storage)."
@@ -69,6 +69,13 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """Modification time and size of a single file; ``folder`` for a folder, which grows by new files."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target)
+    return "folder" if status.isDirectory() else f"{status.getModificationTime()}-{status.getLen()}"
+
+
 def path_token(path: str) -> str:
     """A short stable name for a source folder, to keep per-source state apart."""
     import hashlib

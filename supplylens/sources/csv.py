@@ -3,10 +3,10 @@
 Spark's CSV defaults lose data: they trim outer spaces, write an empty string
 and a null alike, escape quotes with a backslash and cut timestamps to
 milliseconds. The options below keep every value: quotes are doubled,
-spaces kept, nulls written as ``\\N`` (so a null and an empty string stay
-apart), timestamps written to the microsecond, and values with line breaks
-quoted and read back with ``multiLine``. The one value that cannot travel is
-a text equal to ``\\N`` itself, which reads back as null.
+spaces kept, a null written as nothing and an empty string as ``""``,
+timestamps written to the microsecond, and values with line breaks quoted and
+read back with ``multiLine``. Tables need at least two columns: a null alone on
+its line would read back as an empty line.
 """
 
 from __future__ import annotations
@@ -16,13 +16,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-NULL_TOKEN = "\\N"
-
 CSV_OPTIONS: dict[str, str] = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": NULL_TOKEN,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -34,6 +31,15 @@ CSV_OPTIONS: dict[str, str] = {
 }
 
 
+WRITTEN_NULLS = {"nullValue": "", "emptyValue": '""'}
+
+
+def _read_nulls() -> dict[str, str]:
+    # The reader turns a missing value into the null token before comparing
+    # values with it, so the token must be one that no text equals.
+    return {"nullValue": uuid.uuid4().hex, "emptyValue": ""}
+
+
 def _options(sep: str, header: bool = True) -> dict[str, str]:
     opts = dict(CSV_OPTIONS)
     opts["sep"] = sep
@@ -46,7 +52,7 @@ def csv_sink(df: DataFrame, path: str, sep: str = ",") -> None:
 
     Each task writes its own part file, so the export scales with the cluster.
     """
-    df.write.mode("overwrite").options(**_options(sep)).csv(path)
+    df.write.mode("overwrite").options(**_options(sep), **WRITTEN_NULLS).csv(path)
 
 
 def csv_sink_semicolon(df: DataFrame, path: str) -> None:
@@ -56,7 +62,7 @@ def csv_sink_semicolon(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Read a folder written by :func:`csv_sink` back with its declared schema."""
-    return spark.read.options(**_options(sep)).schema(schema).csv(path)
+    return spark.read.options(**_options(sep), **_read_nulls()).schema(schema).csv(path)
 
 
 def _jvm_fs(spark: SparkSession, path: str):
@@ -82,7 +88,7 @@ def report_csv_sink(
     The concatenation copies bytes inside the JVM; no row reaches Python.
     """
     staging = f"{staging_dir.rstrip('/')}/report-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").options(**_options(sep, header=False)).csv(staging)
+    df.write.mode("errorifexists").options(**_options(sep, header=False), **WRITTEN_NULLS).csv(staging)
     jvm, fs, target = _jvm_fs(df.sparkSession, path)
     _, staging_fs, staging_path = _jvm_fs(df.sparkSession, staging)
     statuses = staging_fs.listStatus(staging_path)
@@ -109,4 +115,4 @@ def report_csv_sink(
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ";") -> DataFrame:
     """Read a single-file report written by :func:`report_csv_sink`."""
-    return spark.read.options(**_options(sep)).option("enforceSchema", "true").schema(schema).csv(path)
+    return spark.read.options(**_options(sep), **_read_nulls()).option("enforceSchema", "true").schema(schema).csv(path)

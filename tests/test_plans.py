@@ -61,7 +61,8 @@ SHAPES = {
     # report: (largest number of shuffles, quote-line scans)
     "quote_coverage": (6, 2),
     "saving_complete_bids": (8, 2),
-    "renegotiation_gain": (2, 1),
+    # Three: each level combines map-side first, so a large map never meets in one task.
+    "renegotiation_gain": (3, 1),
     "supplier_bid_report": (2, 1),
     "lowest_bid_per_round": (2, 1),
     "round_winner": (2, 1),
