@@ -1,6 +1,6 @@
 """Quality classifier: logistic regression over hashed word n-grams.
 
-Training follows the regularised leader (FTRL-Proximal): one online pass with
+Training follows the regularised leader (FTRL-Proximal): one example at a time, with
 per-feature learning rates and an L1 term that keeps most weights at zero.
 Several shards of the labelled rows are learned side by side and their weights
 averaged; scoring is a sparse dot product per document.
@@ -44,10 +44,15 @@ def features(text: str | None, bits: int = BITS) -> tuple[np.ndarray, np.ndarray
     return found, values / math.sqrt(counts.sum())
 
 
+#: Log odds of label 1 before anything is learned: nine in ten. Few labels then
+#: leave a text without known faults above the usual thresholds.
+PRIOR = math.log(9)
+
+
 class FollowTheLeader:
-    """FTRL-Proximal state of one learner; the last weight is the bias."""
+    """FTRL-Proximal state of one learner; the last weight is the bias, added to the prior."""
 
-    def __init__(self, bits: int = BITS, alpha: float = 0.5, beta: float = 1.0, l1: float = 0.05, l2: float = 0.01):
+    def __init__(self, bits: int = BITS, alpha: float = 4.0, beta: float = 1.0, l1: float = 0.01, l2: float = 0.01):
         self.alpha, self.beta, self.l1, self.l2 = alpha, beta, l1, l2
         self.z = np.zeros((1 << bits) + 1)
         self.n = np.zeros((1 << bits) + 1)
@@ -60,7 +65,7 @@ class FollowTheLeader:
     def learn(self, found: np.ndarray, values: np.ndarray, label: int) -> None:
         at, x = np.append(found, len(self.z) - 1), np.append(values, 1.0)
         w = self.weights(at)
-        g = (probability(w @ x) - label) * x
+        g = (probability(PRIOR + w @ x) - label) * x
         n = self.n[at]
         self.z[at] += g - (np.sqrt(n + g * g) - np.sqrt(n)) / self.alpha * w
         self.n[at] = n + g * g
@@ -71,14 +76,20 @@ def probability(logit: float) -> float:
 
 
 def train(
-    documents: DataFrame, labels: DataFrame, max_documents: int = 60_000, shards: int = 6, bits: int = BITS
+    documents: DataFrame,
+    labels: DataFrame,
+    max_documents: int = 60_000,
+    shard_documents: int = 10_000,
+    passes: int = 4,
+    bits: int = BITS,
 ) -> np.ndarray:
     """Learn weights from ``documents(doc_id, text)`` labelled by ``labels(doc_id, label)``.
 
     At most ``max_documents`` labelled rows are used, chosen by a hash of
-    their id, so the model's cost is bounded; rows without a label of 0 or 1
-    are skipped. With nothing to learn from, every weight is 0 but the bias,
-    which then scores 0.9: nothing speaks against a document.
+    their id, so the model's cost is bounded. Each shard of about
+    ``shard_documents`` is gone through ``passes`` times. Rows without a label of 0 or 1
+    are skipped. With nothing to learn from, every weight is 0 and every
+    document scores 0.9.
     """
     chosen = (
         labels.select("doc_id", F.col("label").cast("int").alias("label"))
@@ -86,6 +97,7 @@ def train(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_documents)
     )
+    shards = max(1, math.ceil(chosen.count() / shard_documents))
     # The limit above bounds the broadcast to a few hundred kilobytes.
     rows = (
         documents.select("doc_id", "text")
@@ -96,27 +108,28 @@ def train(
     )
 
     def learn(batches):
-        learner, seen = FollowTheLeader(bits), 0
+        learner, examples = FollowTheLeader(bits), []
         for batch in batches:
             for text, label in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                learner.learn(*features(text.as_py(), bits), label)
-                seen += 1
-        if seen:
+                found, values = features(text.as_py(), bits)
+                examples.append((found.astype(np.int32), values.astype(np.float32), label))
+        for _ in range(passes):
+            for example in examples:
+                learner.learn(*example)
+        if examples:
             packed = learner.weights().astype(np.float32).tobytes()
-            yield pa.RecordBatch.from_pydict({"seen": pa.array([seen], pa.int64()), "weights": [packed]})
+            yield pa.RecordBatch.from_pydict({"seen": pa.array([len(examples)], pa.int64()), "weights": [packed]})
 
     learned = rows.mapInArrow(learn, "seen long, weights binary").collect()
     if not learned:
-        weights = np.zeros((1 << bits) + 1, np.float32)
-        weights[-1] = math.log(9)
-        return weights
+        return np.zeros((1 << bits) + 1, np.float32)
     total = sum(r.seen for r in learned)
     return sum(np.frombuffer(r.weights, np.float32) * np.float32(r.seen / total) for r in learned)
 
 
 def score_text(text: str | None, weights: np.ndarray, bits: int) -> float:
     found, values = features(text, bits)
-    return probability(float(weights[-1]) + float(weights[found] @ values))
+    return probability(PRIOR + float(weights[-1]) + float(weights[found] @ values))
 
 
 def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
