@@ -13,7 +13,6 @@ import re
 import zlib
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -152,8 +151,9 @@ def good(documents: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
     bits = int(len(weights) - 1).bit_length() - 1
     shared = documents.sparkSession.sparkContext.broadcast(weights)
 
-    @F.pandas_udf("boolean")
-    def passes(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: score_text(t, shared.value, bits) >= least)
+    def run(batches):
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index("text"))
+            yield batch.filter(pa.array([score_text(t.as_py(), shared.value, bits) >= least for t in texts], pa.bool_()))
 
-    return documents.where(passes("text"))
+    return documents.mapInArrow(run, documents.schema)
