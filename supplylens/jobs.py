@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from supplylens import schemas
 from supplylens.operators import aggregates, filters, joins, projections, sorting, sql, windows
-from supplylens.plans import analytics, bids, extracts, identity, links, quality, saving, upsert
+from supplylens.plans import analytics, bids, deliveries, extracts, identity, links, quality, saving, upsert
 from supplylens.rules import DEFAULT_RULES
 from supplylens.session import checkpoint_dir, file_version, output_dir, path_token
 from supplylens.sources import csv as csv_io
@@ -584,3 +584,9 @@ def item_price_saving(spark: SparkSession, base_dir: Tables) -> DataFrame:
 def order_award_check(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Per order: whether it went to a lowest bidder of its map's last round."""
     return bids.order_award_check(_quotes(spark, base_dir), _orders(spark, base_dir))
+
+
+def overdue_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders past their promised delivery date with lines not yet fully served."""
+    orders = spark.read.parquet(f"{base_dir}/source_orders.parquet")
+    return deliveries.overdue_deliveries(orders, _t(spark, base_dir, "order_items"))
