@@ -4,6 +4,7 @@
     python -m supplylens run saving_report --tables /data/purchasing --out /exports/saving
     python -m supplylens run supplier_bid_report --tables /data/purchasing --show 20
     python -m supplylens export --tables /data/purchasing --out /exports --scoped
+    python -m supplylens export --jdbc-url jdbc:... --jdbc-user reader --jdbc-password-env DB_PASSWORD --out /exports
     python -m supplylens stream --source /landing/quote_lines --root /state/bids --every "5 minutes"
 
 ``--out`` writes the result as Parquet (or CSV with ``--format csv``),
@@ -15,9 +16,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 import sys
 
 from supplylens import jobs
+from supplylens.sources.jdbc import JdbcConnection
+from supplylens.sources.tables import JdbcTables, ParquetTables, TableSource
 
 
 def available_jobs() -> dict[str, object]:
@@ -32,6 +36,14 @@ def available_jobs() -> dict[str, object]:
     return found
 
 
+def export_source(args: argparse.Namespace) -> TableSource:
+    """Where the tables come from: a folder, or a database reached with the login given."""
+    if args.tables:
+        return ParquetTables(args.tables)
+    password = os.environ[args.jdbc_password_env] if args.jdbc_password_env else None
+    return JdbcTables(JdbcConnection(args.jdbc_url, args.jdbc_user, password, args.jdbc_driver))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="supplylens", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -45,7 +57,12 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--master", default=None, help="Spark master; default: the environment's")
     run.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
     export = sub.add_parser("export", help="export every dataset as CSV folders")
-    export.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+    origin = export.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--tables", help="folder holding <table>.parquet")
+    origin.add_argument("--jdbc-url", help="database to read the tables from")
+    export.add_argument("--jdbc-user")
+    export.add_argument("--jdbc-password-env", help="environment variable holding the database password")
+    export.add_argument("--jdbc-driver", help="driver class")
     export.add_argument("--out", required=True, help="folder receiving one CSV folder per dataset")
     export.add_argument("--scoped", action="store_true", help="apply the reporting scope where a dataset has one")
     export.add_argument("--master", default=None)
@@ -89,9 +106,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.command == "export":
         from supplylens.plans.extracts import run_all_extracts
-        from supplylens.sources.tables import ParquetTables
 
-        folders = run_all_extracts(spark, ParquetTables(args.tables), args.out, scoped=True if args.scoped else None)
+        folders = run_all_extracts(spark, export_source(args), args.out, scoped=True if args.scoped else None)
         for name, folder in folders.items():
             print(f"{name:24s} {folder}")
         return 0

@@ -19,10 +19,24 @@ from pyspark.sql import functions as F
 
 from supplylens import schemas
 from supplylens.operators import aggregates, filters, joins, projections, sorting, sql, windows
-from supplylens.plans import analytics, bids, deliveries, extracts, identity, links, quality, saving, upsert
+from supplylens.plans import (
+    analytics,
+    audits,
+    bids,
+    changes,
+    deliveries,
+    extracts,
+    identity,
+    links,
+    negotiation,
+    quality,
+    saving,
+    upsert,
+)
 from supplylens.rules import DEFAULT_RULES
 from supplylens.session import checkpoint_dir, file_version, output_dir, path_token
 from supplylens.sources import csv as csv_io
+from supplylens.sources.renamed import ORDER_COLUMNS, QUOTE_COLUMNS, renamed
 from supplylens.sources.tables import ParquetTables, TableSource
 from supplylens.streaming.bids import BidStream, run_bid_stream
 
@@ -590,3 +604,65 @@ def overdue_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders past their promised delivery date with lines not yet fully served."""
     orders = spark.read.parquet(f"{base_dir}/source_orders.parquet")
     return deliveries.overdue_deliveries(orders, _t(spark, base_dir, "order_items"))
+
+
+def saving_from_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The round-level saving report over quotes and orders under the source's own column names."""
+    quotes = renamed(spark.read.parquet(f"{base_dir}/source_quotes.parquet"), QUOTE_COLUMNS)
+    orders = renamed(spark.read.parquet(f"{base_dir}/source_orders.parquet"), ORDER_COLUMNS)
+    return saving.saving_report(quotes, orders)
+
+
+def source_orders_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders of the source exported under our column names, with every further column it has."""
+    orders = spark.read.parquet(f"{base_dir}/source_orders.parquet")
+    return extracts.source_orders_export(orders, _out(spark, "source_orders_export", base_dir))
+
+
+def export_run(spark: SparkSession, base_dir: Tables) -> DataFrame:
+    """All nine datasets exported as CSV folders, and what was written for each."""
+    return extracts.export_report(spark, _source(base_dir), _out(spark, "export_run", base_dir))
+
+
+# Corrections, negotiation and audits
+
+
+def quote_deliveries_merge(spark: SparkSession, base_dir: Tables) -> DataFrame:
+    """Quote lines in their current state, merged from extract runs into a lasting table."""
+    target = _out(spark, "quote_deliveries_merged", base_dir)
+    changes.merge_deliveries(spark, _t(spark, base_dir, "quote_deliveries"), target)
+    return changes.current_quotes(spark, target)
+
+
+def award_after_corrections(spark: SparkSession, base_dir: Tables) -> DataFrame:
+    """Per round: whether corrected or withdrawn quotes changed the lowest real bid or its holder."""
+    return changes.award_after_corrections(_quotes(spark, base_dir), _t(spark, base_dir, "quote_deliveries"))
+
+
+def split_award_potential(spark: SparkSession, base_dir: Tables) -> DataFrame:
+    """Per round: buying all from the cheapest complete bidder against each item from its cheapest."""
+    return negotiation.split_award_potential(_quotes(spark, base_dir))
+
+
+def cobidding_pairs(spark: SparkSession, base_dir: Tables) -> DataFrame:
+    """Pairs of suppliers that bid in the same rounds, and how often each was lowest."""
+    return negotiation.cobidding_pairs(_quotes(spark, base_dir))
+
+
+def last_paid_price(spark: SparkSession, base_dir: Tables) -> DataFrame:
+    """Per map item: the last price paid before the map opened, beside the stated one."""
+    return negotiation.last_paid_price(
+        _quotes(spark, base_dir), _t(spark, base_dir, "order_items"), _orders(spark, base_dir)
+    )
+
+
+def purchase_trail_audit(spark: SparkSession, base_dir: Tables) -> DataFrame:
+    """Where the pre-joined purchase trail disagrees with the tables it was made from."""
+    names = ("purchase_process", "material_request_items", "purchase_request_items", "order_items", "purchase_orders")
+    return audits.purchase_trail_audit(*(_t(spark, base_dir, name) for name in names))
+
+
+def link_audit(spark: SparkSession, base_dir: Tables) -> DataFrame:
+    """Missing keys, orphans and childless parents of every documented link."""
+    names = {name for child, _, parent, _ in audits.LINKS for name in (child, parent)}
+    return audits.link_audit({name: _t(spark, base_dir, name) for name in names})

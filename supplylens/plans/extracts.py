@@ -11,8 +11,10 @@ same folder with the same rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from supplylens import schemas
@@ -20,6 +22,7 @@ from supplylens.operators.filters import reporting_scope
 from supplylens.operators.joins import approvers, scope_items
 from supplylens.rules import DEFAULT_RULES, ReportingRules
 from supplylens.sources.csv import csv_sink, read_csv
+from supplylens.sources.renamed import ORDER_COLUMNS, renamed
 from supplylens.sources.tables import TableSource
 
 
@@ -146,6 +149,41 @@ def run_all_extracts(
     return folders
 
 
+def export_report(
+    spark: SparkSession, source: TableSource, out_root: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Export every dataset under ``out_root`` and count what was written.
+
+    One row per dataset: the rows of its source table, and the rows and distinct
+    ids of the written export as read back.
+    """
+    folders = run_all_extracts(spark, source, out_root, rules=rules)
+    reports = []
+    for name, folder in folders.items():
+        table, schema = ("approvals", APPROVERS_SCHEMA) if name == "approvers" else (name, schemas.TABLES[name])
+        rows = F.count(F.lit(1))
+        given = source.table(spark, table).agg(F.lit(name).alias("dataset"), rows.alias("source_rows"))
+        written = read_csv(spark, folder, schema).agg(
+            F.lit(name).alias("dataset"),
+            rows.alias("exported_rows"),
+            F.countDistinct(schema.fieldNames()[0]).alias("exported_ids"),
+        )
+        reports.append(given.join(written, "dataset"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def source_orders_export(
+    source_orders: DataFrame, path: str, rules: ReportingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Export orders kept under the purchasing system's column names.
+
+    Our columns come first; every further column of the source follows as it
+    is. A missing column is an error before anything is replaced.
+    """
+    orders = reporting_scope(renamed(source_orders, ORDER_COLUMNS), "order_date", "created_by", rules)
+    return export(orders, path, orders.schema)
+
+
 def approvers_frame(spark: SparkSession, source: TableSource) -> DataFrame:
     """Approval steps with registration, name and approver type, for export."""
     return approvers(
@@ -184,3 +222,26 @@ JOIN employees e ON a.user_id = e.user_id
 """
 CSV_SINK_SQL = _all_columns_sql("purchase_orders")
 CSV_SINK_SEMICOLON_SQL = _all_columns_sql("quote_lines")
+EXPORT_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS dataset, (SELECT COUNT(*) FROM {table}) AS source_rows, "
+    f"COUNT(*) AS exported_rows, COUNT(DISTINCT {key}) AS exported_ids FROM ({sql}) x"
+    for name, table, key, sql in (
+        ("material_requests", "material_requests", "request_id", EXTRACT_MATERIAL_REQUESTS_SQL),
+        ("material_request_items", "material_request_items", "item_id", EXTRACT_MATERIAL_REQUEST_ITEMS_SQL),
+        ("purchase_requests", "purchase_requests", "request_id", EXTRACT_PURCHASE_REQUESTS_SQL),
+        ("purchase_request_items", "purchase_request_items", "item_id", EXTRACT_PURCHASE_REQUEST_ITEMS_SQL),
+        ("quote_lines", "quote_lines", "quote_id", EXTRACT_QUOTE_LINES_SQL),
+        ("purchase_orders", "purchase_orders", "order_id", EXTRACT_PURCHASE_ORDERS_SQL),
+        ("order_items", "order_items", "order_item_id", EXTRACT_ORDER_ITEMS_SQL),
+        ("purchase_process", "purchase_process", "process_row_id", EXTRACT_PURCHASE_PROCESS_SQL),
+        ("approvers", "approvals", "approval_id", EXTRACT_APPROVERS_SQL),
+    )
+)
+SOURCE_ORDERS_EXPORT_SQL = """
+SELECT id AS order_id, NumOC AS order_number, mapacoleta_id AS map_id, NumMpa AS map_number, data AS order_date,
+       STATUS AS status, IdUsuInc AS created_by, CodFor AS supplier_code, NomeFornecedor AS supplier_name,
+       DescricaoCondicaoPagamento AS payment_terms, vlrtotbruto AS gross_total, vlrdesconto AS discount_total,
+       vlrfrete AS freight, TotalOC AS order_total, dataevolucao AS evolved_at, CidadeEntrega AS delivery_city,
+       urgente AS urgent, datapreventrega, numeropedido, DescricaoMotivoCompra, Projeto, vlrseguro
+FROM source_orders WHERE data > TIMESTAMP '2023-12-31 00:00:00' AND IdUsuInc <> 3342338
+"""

@@ -319,3 +319,19 @@ def item_price_saving(quotes: DataFrame, order_items: DataFrame, rules: Reportin
         (F.col("ordered_value").cast("double") / F.col("ordered_qty").cast("double")).alias("ordered_unit_price"),
         money_diff("ordered_value", at_opening).alias("saving_vs_opening"),
     )
+
+SAVING_FROM_SOURCE_SQL = """
+WITH b AS (
+  SELECT Id AS map_id, NumeroMC AS map_number, NegociacaoId AS round_id, SUM(TotalItem) AS total
+  FROM source_quotes
+  WHERE DataMC > TIMESTAMP '2023-12-31 00:00:00' AND DataAberturaNegociacao > TIMESTAMP '2024-04-01 00:00:00'
+    AND NumeroMC IS NOT NULL AND NomeFornecedor IS NOT NULL
+    AND NomeFornecedor NOT LIKE 'MC -%' AND NomeFornecedor NOT LIKE 'SEEL%'
+  GROUP BY Id, DataAberturaNegociacao, NumeroMC, NegociacaoId, CodigoFornecedor, NomeFornecedor
+  HAVING SUM(TotalItem) > 0),
+o AS (
+  SELECT NumMpa, data, SUM(vlrtotbruto) AS total_oc FROM source_orders GROUP BY NumMpa, data
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY NumMpa ORDER BY data DESC NULLS LAST) = 1)
+SELECT map_id, map_number, round_id, data AS order_date, ANY_VALUE(total_oc) AS total_oc, MIN(total) AS lowest_bid
+FROM b JOIN o ON b.map_number = o.NumMpa GROUP BY map_id, map_number, round_id, data
+"""

@@ -89,6 +89,11 @@ EMPLOYEES = _schema(
     "user_id:bigint employee_code:string employee_name:string login:string department:string"
 )
 
+QUOTE_DELIVERIES = _schema(
+    "delivery_line_id:bigint delivery_id:bigint delivered_at:ts quote_id:bigint change:string "
+    "unit_price:money line_total:money"
+)
+
 TABLES: dict[str, T.StructType] = {
     "quote_lines": QUOTE_LINES,
     "purchase_orders": PURCHASE_ORDERS,
@@ -101,6 +106,7 @@ TABLES: dict[str, T.StructType] = {
     "approvals": APPROVALS,
     "approver_types": APPROVER_TYPES,
     "employees": EMPLOYEES,
+    "quote_deliveries": QUOTE_DELIVERIES,
 }
 
 # Row key of each table: the column that identifies a row (copies of a
@@ -117,6 +123,7 @@ KEYS: dict[str, str] = {
     "approvals": "approval_id",
     "approver_types": "approver_type_id",
     "employees": "user_id",
+    "quote_deliveries": "delivery_line_id",
 }
 
 MONEY = T.DecimalType(38, 9)

@@ -39,7 +39,7 @@ class JdbcConnection:
         return reader
 
 
-def _conform(df: DataFrame, schema: T.StructType | None) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType | None) -> DataFrame:
     """Select the declared columns, in order, cast to their declared types."""
     if schema is None:
         return df
@@ -102,7 +102,7 @@ def jdbc_table_scan(
     are pushed into the database query by Spark.
     """
     df = _partitioned(spark, conn, table, partition_column, num_partitions, lower_bound, upper_bound)
-    return _conform(df, schema)
+    return conform(df, schema)
 
 
 def jdbc_query_scan(
@@ -123,7 +123,7 @@ def jdbc_query_scan(
         df = _partitioned(spark, conn, relation, partition_column, num_partitions, None, None)
     else:
         df = conn.reader(spark).option("query", sql).load()
-    return _conform(df, schema)
+    return conform(df, schema)
 
 
 # The approver join as the database evaluates it: approval steps with the

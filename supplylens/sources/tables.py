@@ -8,7 +8,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from supplylens import schemas
-from supplylens.sources.jdbc import JdbcConnection, jdbc_table_scan
+from supplylens.sources.jdbc import JdbcConnection, conform, jdbc_table_scan
+from supplylens.sources.renamed import renamed
 
 
 class TableSource(Protocol):
@@ -32,7 +33,8 @@ class ParquetTables:
 
 @dataclass(frozen=True)
 class JdbcTables:
-    """Tables read from a database: ``names`` maps our table names to database objects.
+    """Tables read from a database: ``names`` maps our table names to database objects,
+    and ``columns`` maps, per table, the database's column names to ours.
 
     Each read is split into ``num_partitions`` ranges of the table's row key,
     so the database is scanned in parallel.
@@ -41,16 +43,18 @@ class JdbcTables:
     conn: JdbcConnection
     names: dict[str, str] = field(default_factory=dict)
     num_partitions: int = 8
+    columns: dict[str, dict[str, str]] = field(default_factory=dict)
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
-        return jdbc_table_scan(
+        given, key = self.columns.get(name, {}), schemas.KEYS[name]
+        rows = jdbc_table_scan(
             spark,
             self.conn,
             self.names.get(name, name),
-            schema=schemas.TABLES[name],
-            partition_column=schemas.KEYS[name],
+            partition_column=next((theirs for theirs, ours in given.items() if ours == key), key),
             num_partitions=self.num_partitions,
         )
+        return conform(renamed(rows, given), schemas.TABLES[name])
 
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:

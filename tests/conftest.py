@@ -10,11 +10,11 @@ import datetime
 import decimal
 import math
 import os
+from pathlib import Path
 
 import duckdb
 import pytest
 
-from supplylens import schemas
 from supplylens.session import build_session
 
 
@@ -76,10 +76,10 @@ def normalised_rows(rows) -> list:
 
 
 def duckdb_rows(folder: str, sql: str) -> list:
-    """Run ``sql`` in DuckDB with every purchasing table of ``folder`` registered as a view."""
+    """Run ``sql`` in DuckDB with every table of ``folder`` registered as a view."""
     con = duckdb.connect()
-    for name in schemas.TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
+    for path in Path(folder).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}{'/*' if path.is_dir() else ''}')")
     return con.execute(sql).fetchall()
 
 

@@ -77,3 +77,19 @@ def test_table_source_uses_row_keys(spark, small_dir):
     df = JdbcTables(conn, {"purchase_orders": "dbo.orders"}, num_partitions=3).table(spark, "purchase_orders")
     assert conn.record[-1]["partitionColumn"] == "order_id"
     assert df.columns == schemas.PURCHASE_ORDERS.fieldNames()
+
+
+def test_database_columns_are_mapped_to_ours(spark, small_dir):
+    class Renaming(_StandIn):
+        def reader(self, spark):
+            reader = super().reader(spark)
+            load = reader.load
+            reader.load = lambda: load().withColumnRenamed("order_id", "Id").withColumnRenamed("map_number", "NumeroMC")
+            return reader
+
+    conn = Renaming(url="jdbc:example://db/purchasing", table_path=f"{small_dir}/purchase_orders.parquet")
+    tables = JdbcTables(conn, columns={"purchase_orders": {"id": "order_id", "NumeroMC": "map_number"}})
+    got = tables.table(spark, "purchase_orders")
+    assert got.schema == schemas.PURCHASE_ORDERS
+    assert conn.record[-1]["partitionColumn"] == "id"
+    assert got.exceptAll(spark.read.parquet(f"{small_dir}/purchase_orders.parquet")).count() == 0
