@@ -6,17 +6,17 @@ with, and every node then takes the label of its label. Labels only decrease,
 and whole labelled groups move at once, so the number of passes grows with the
 logarithm of the longest path rather than with its length. The loop stops when
 a pass changes nothing; each component ends labelled with its smallest node id.
-Every pass is a few distributed joins and one count; labels are checkpointed to
-the shared folder, so lineage stays short and a lost executor recomputes at
-most one pass.
+Every pass is one Spark job of a few joins, which counts the changed labels while
+it writes them to the shared folder, so lineage stays short and a lost executor
+recomputes at most one pass.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from supplylens.session import checkpoint_dir
+from supplylens.session import stored
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -24,15 +24,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``edges(src, dst)`` are undirected. Returns ``(node, component)``.
     """
-    checkpoint_dir(nodes.sparkSession)
     both = (
         edges.select("src", "dst")
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .where(F.col("src") != F.col("dst"))
         .distinct()
-        .checkpoint(eager=True)
     )
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    both = stored(both, "edges")
+    labels = stored(nodes.select("node").distinct().select("node", F.col("node").alias("label")), "labels")
     label_type = labels.schema["label"].dataType
     while True:
         near = (
@@ -60,11 +59,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
         # Pointer jumping: adopt the label of one's label.
         hops = spread.select(F.col("node").alias("hop"), F.col("label").alias("hop_label"))
+        changes = Observation()
         jumped = (
             spread.join(hops, spread["label"] == hops["hop"], "left")
             .select("node", F.least("label", "hop_label").alias("label"), "before")
-            .checkpoint(eager=True)
+            .observe(changes, F.count_if(F.col("label") != F.col("before")).alias("labels"))
         )
-        labels = jumped.select("node", "label")
-        if jumped.where(F.col("label") != F.col("before")).limit(1).count() == 0:
+        labels = stored(jumped.select("node", "label"), "labels")
+        if not changes.get.get("labels"):
             return labels.select("node", F.col("label").alias("component"))

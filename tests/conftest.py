@@ -79,7 +79,7 @@ def duckdb_rows(folder: str, sql: str) -> list:
     """Run ``sql`` in DuckDB with every table of ``folder`` registered as a view."""
     con = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):
-        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}{'/*' if path.is_dir() else ''}')")
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchall()
 
 
