@@ -1,9 +1,8 @@
-"""Helpers shared by the text operators: Python over Arrow batches, stored
-intermediate tables, and comparing many rows with one anchor row."""
+"""Helpers shared by the text operators: Python over Arrow batches, and
+comparing many rows with one anchor row."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -12,8 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from supplylens.session import output_dir
-
 SLICE_ROWS = 512
 
 
@@ -40,17 +37,6 @@ def map_columns(df: DataFrame, schema: StructType | str, setup: Callable) -> Dat
     return df.mapInArrow(run, schema)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet to the session's shared folder and read it back.
-
-    Later steps then start from files that every executor can read, whichever
-    executors are lost meanwhile.
-    """
-    path = output_dir(df.sparkSession, "steps", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def beside_anchor(pairs: DataFrame, payload: DataFrame, most: int = 256) -> DataFrame:
     """Lay out ``pairs(anchor, member)`` so that a task can compare each member with its anchor.
 

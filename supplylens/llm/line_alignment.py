@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplylens.llm.frames import beside_anchor, stored
+from supplylens.llm.frames import beside_anchor
+from supplylens.session import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 

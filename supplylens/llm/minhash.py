@@ -23,8 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplylens.llm.frames import beside_anchor, map_columns, stored
+from supplylens.llm.frames import beside_anchor, map_columns
 from supplylens.operators.graph import connected_components
+from supplylens.session import stored
 
 BANDS, ROWS, BITS = 40, 5, 2
 PLANE_WORDS = -(-BANDS * ROWS // 64)
