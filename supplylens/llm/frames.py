@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from supplylens.session import stored
+
 SLICE_ROWS = 512
 
 
@@ -46,10 +48,13 @@ def beside_anchor(pairs: DataFrame, payload: DataFrame, most: int = 256) -> Data
     a task needs one anchor's data at a time. Anchors with many members are
     split into parts of about ``most``, so a hot anchor spreads over tasks.
     """
+    # Both are read more than once below; they hold ids only.
+    pairs = stored(pairs.select("anchor", "member"), "pairs")
     sizes = pairs.groupBy("anchor").agg(F.count("*").alias("n"))
     placed = pairs.join(sizes, "anchor").select(
         "anchor", F.pmod(F.xxhash64("member"), F.ceil(F.col("n") / most)).alias("part"), "member"
     )
+    placed = stored(placed, "placed")
     heads = (
         placed.select("anchor", "part")
         .distinct()

@@ -89,9 +89,8 @@ def line_table(documents: DataFrame) -> DataFrame:
 def repeated_lines(documents: DataFrame, least_words: int = 25) -> DataFrame:
     """``(id, text_key, lines)``: zero-based numbers of the lines to delete from each document."""
     # One text per id, so that every id stands for one list of lines.
-    table = stored(line_table(documents), "lines")
-    first = table.groupBy("id").agg(F.min("text_key").alias("text_key"))
-    lines = table.join(first, ["id", "text_key"], "left_semi").dropDuplicates(["id"])
+    one = F.min_by(F.struct("text_key", "keys", "words"), "text_key").alias("one")
+    lines = stored(line_table(documents).groupBy("id").agg(one).select("id", "one.*"), "lines")
     held = lines.select("id", F.explode(F.arrays_zip("keys", "words")).alias("line")).where("line.words > 0")
     held = held.select("id", F.col("line.keys").alias("key"))
     shared = held.groupBy("key").agg(F.min("id").alias("anchor"), F.max("id").alias("last")).where("anchor < last")

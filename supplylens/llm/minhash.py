@@ -186,10 +186,11 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
 
     # Buckets that still hold several components: compare each member outside
     # the bucket's largest component with the members of other components.
-    placed = (
+    placed = stored(
         shared.where("n > 2")
         .join(components, "id", "left")
-        .select("bucket", "id", F.coalesce("component", "id").alias("component"))
+        .select("bucket", "id", F.coalesce("component", "id").alias("component")),
+        "placed",
     )
     mixed = (
         placed.groupBy("bucket", "component")
@@ -199,7 +200,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         .where("components > 1")
         .select("bucket", F.col("largest.component").alias("main"))
     )
-    open_members = placed.join(mixed, "bucket").join(signed, "id")
+    open_members = stored(placed.join(mixed, "bucket"), "open").join(signed, "id")
     more = stored(_links_across(open_members, rows, size, percent), "links")
     if more.limit(1).count():
         components = _components(links.unionByName(more))
