@@ -46,6 +46,8 @@ def features(text: str | None, bits: int = BITS) -> tuple[np.ndarray, np.ndarray
 #: Log odds of label 1 before anything is learned: nine in ten. Few labels then
 #: leave a text without known faults above the usual thresholds.
 PRIOR = math.log(9)
+#: Weights are added up in units of one part in so many.
+FRACTION = 1 << 24
 
 
 class FollowTheLeader:
@@ -116,14 +118,21 @@ def train(
             for example in examples:
                 learner.learn(*example)
         if examples:
-            packed = learner.weights().astype(np.float32).tobytes()
-            yield pa.RecordBatch.from_pydict({"seen": pa.array([len(examples)], pa.int64()), "weights": [packed]})
-
-    learned = rows.mapInArrow(learn, "seen long, weights binary").collect()
-    if not learned:
-        return np.zeros((1 << bits) + 1, np.float32)
-    total = sum(r.seen for r in learned)
-    return sum(np.frombuffer(r.weights, np.float32) * np.float32(r.seen / total) for r in learned)
+            weights = learner.weights()
+            used = np.append(np.flatnonzero(weights[:-1]), len(weights) - 1)  # the bias always, as it counts examples
+            # Whole numbers add up to the same total in any order.
+            shares = np.rint(weights[used] * len(examples) * FRACTION).astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"seen": np.full(len(used), len(examples)), "feature": used, "share": shares})
+
+    # Added up on the executors: the result has a row for each feature at most,
+    # however many shards there are.
+    learned = rows.mapInArrow(learn, "seen long, feature long, share long")
+    summed = learned.groupBy("feature").agg(F.sum("seen").alias("seen"), F.sum("share").alias("share")).toArrow()
+    weights = np.zeros((1 << bits) + 1, np.float32)
+    if summed.num_rows:
+        weights[summed["feature"].to_numpy()] = summed["share"].to_numpy() / FRACTION
+        weights /= summed["seen"].to_numpy().max()
+    return weights
 
 
 def score_text(text: str | None, weights: np.ndarray, bits: int) -> float:
