@@ -235,6 +235,20 @@ def test_classifier_on_held_out_texts(spark):
     assert ngram_classifier.good(rows, untrained, 0.7).count() == len(texts)
 
 
+def test_classifier_averages_its_shards(spark):
+    # Copies of one text teach every shard of a size the same, in any order.
+    text = prose(1, 40)
+    learner = ngram_classifier.FollowTheLeader()
+    for _ in range(4 * 12):
+        learner.learn(*ngram_classifier.features(text), 0)
+    rows = documents(spark, [text] * 12)
+    labels = rows.select("doc_id", F.lit(0).alias("label"))
+    assert np.allclose(ngram_classifier.train(rows, labels), learner.weights(), atol=1e-4)
+    split = ngram_classifier.train(rows, labels, shard_documents=3)
+    assert np.array_equal(split != 0, learner.weights() != 0)
+    assert ngram_classifier.score_text(text, split, ngram_classifier.BITS) < 0.5
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark):
     # Two made-up languages: a word's class tells which language comes next.
     tongues = [[f"{a}{b}{end}" for a in "bdfgklm" for b in "aeiou"] for end in ("na", "ko")]
