@@ -5,33 +5,44 @@ the class of the next word. A text's probability is then the product of class
 transitions and of each word's share in its class, with half a count added for
 words never seen.
 
-All words of the training texts are counted. The most frequent ones are
-clustered each by itself, the others together with those of the same ending, so
-the class of any word, seen or not, follows from tables of fixed size. Only the
-counts of rare words are looked up by a join.
+Clustering starts from a table of fixed size: the most frequent words each by
+itself, the others together with those of the same ending. From there every word
+of the training texts moves, by the classes of its own neighbours, to the class
+that suits it best. Tasks hold the frequent words; the counts and classes of all
+others are joined. Words never seen get the usual class of their ending.
 """
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections import Counter
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplylens.llm.frames import map_columns
+from supplylens.llm.frames import SLICE_ROWS, map_columns
 from supplylens.session import stored
 
 #: Stands for the end of a text; no word is empty.
 END = b""
-#: Words clustered one by one, endings for the rest, and classes.
+#: Words first clustered one by one, endings for the rest, and classes.
 CORE, ENDINGS, CLASSES = 768, 256, 32
-#: Words whose counts every task holds; the others' counts are joined.
+#: Times that every word may move to a better class.
+PASSES = 3
+#: Words whose counts and classes every task holds; the others' are joined.
 FREQUENT = 1 << 17
 HELD_WORDS = 200_000
+#: Neighbours that a task counts at a time.
+HELD_CELLS = 1 << 22
+#: Rare words are known by keys from here on, whose last byte is their ending.
+RARE = 1 << 56
+#: Keys, between ranks and rare words, under which the words of a whole class are counted.
+WHOLE = 1 << 32
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -64,43 +75,203 @@ def ending(word: bytes) -> int:
 
 
 class Numbers(dict):
-    """Frequent words by rank; any other word gives ``-1 - ending``."""
+    """Frequent words by rank; any other word gives -1."""
 
     def __missing__(self, word: bytes) -> int:
-        return -1 - ending(word)
+        return -1
 
 
-def units(ranks: np.ndarray) -> np.ndarray:
-    """Clustered unit of each word number: the word itself if among the ``CORE``, else its ending.
+def rare_key(word: bytes) -> int:
+    return RARE + (int.from_bytes(hashlib.md5(word).digest()[:6]) << 8) + ending(word)
 
-    Frequent words beyond the core must already carry their ending's number.
+
+def ending_of(word: str) -> Column:
+    """:func:`ending` of a binary column."""
+    return (F.crc32(F.expr(f"substring({word}, -3)")) % ENDINGS).cast("int")
+
+
+def rare_key_of(word: str) -> Column:
+    """:func:`rare_key` of a binary column."""
+    return F.conv(F.substring(F.md5(word), 1, 12), 16, 10).cast("long") * 256 + ending_of(word) + RARE
+
+
+def number_words(texts: DataFrame, frequent: list[bytes]) -> DataFrame:
+    """``(row, ids, rare)``: the words of some texts each, in order, led by an end.
+
+    ``ids`` packs a rank for a frequent word and ``-1 - i`` for the word of key ``rare[i]``.
     """
-    return np.where(ranks >= 0, ranks, CORE - 1 - ranks)
 
+    def run(batches):
+        number = Numbers(zip(frequent, range(len(frequent)), strict=True))
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                texts = batch.column(0).slice(start, SLICE_ROWS).to_pylist()
+                words = [END, *chain.from_iterable(map(tokens, texts))]
+                ids = np.fromiter(map(number.__getitem__, words), np.int32, len(words))
+                at = np.flatnonzero(ids < 0)
+                keys = np.fromiter((rare_key(words[i]) for i in at), np.int64, len(at))
+                keys, slots = np.unique(keys, return_inverse=True)
+                ids[at] = -1 - slots
+                yield pa.RecordBatch.from_pydict(
+                    {"ids": pa.array([packed_ids(ids)], pa.binary()), "rare": pa.array([keys], pa.list_(pa.int64()))}
+                )
+
+    rows = texts.mapInArrow(run, "ids binary, rare array<long>")
+    return stored(rows.withColumn("row", F.monotonically_increasing_id()), "numbered")
+
+
+def packed_ids(ids: np.ndarray) -> bytes:
+    """Low halves first, then the high ones, which are nearly all alike and compress well."""
+    return ids.astype("<i4").view("<u2").reshape(-1, 2).T.tobytes()
 
-def count_neighbours(texts: DataFrame, core: list[bytes]) -> np.ndarray:
-    """How often each unit follows each other one, a text's first word following the end."""
-    size = CORE + ENDINGS
-    end = units(np.array([Numbers({w: i for i, w in enumerate(core)})[END]]))[0]
+
+def unpacked_ids(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, "<u2").reshape(2, -1).T).view("<i4").ravel()
+
+
+def grouped(numbered: DataFrame, classes: DataFrame) -> DataFrame:
+    """``numbered`` with ``groups``, the classes of its rare words by ``classes(key, class)``."""
+    found = (
+        numbered.select("row", F.explode("rare").alias("key"))
+        .join(classes.where(F.col("key") >= RARE), "key")
+        .groupBy("row")
+        .agg(F.array_sort(F.collect_list(F.struct("key", "class")))["class"].alias("groups"))
+    )
+    return numbered.join(found, "row", "left").withColumn("groups", F.coalesce("groups", F.array().cast("array<int>")))
+
+
+def _table(values: np.ndarray, index: Column) -> Column:
+    return F.get(F.lit(values.ravel().tolist()), index)
+
+
+def _paths(batches, of: np.ndarray):
+    """Ids, keys of the rare words and the group of every word, for each row of ``(ids, rare, groups)``."""
+    for batch in batches:
+        for ids, rare, groups in zip(*batch.columns, strict=True):
+            ids = unpacked_ids(ids.as_py())
+            # Rare words' negative numbers count from the end.
+            groups = groups.values.to_numpy(zero_copy_only=False)
+            yield ids, rare.values.to_numpy(zero_copy_only=False), np.append(of, groups[::-1])[ids].astype(np.int64)
+
+
+def count_neighbours(rows: DataFrame, of: np.ndarray, size: int) -> np.ndarray:
+    """How often each of ``size`` groups follows each other one, a text's first word following the end.
+
+    ``of`` has the groups of the frequent words, ``rows.groups`` those of the rare ones.
+    """
 
     def run(batches):
-        number = Numbers({w: i for i, w in enumerate(core)})
         counts = np.zeros(size * size, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                words = tokens(text.as_py())
-                u = units(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
-                np.add.at(counts, np.append(end, u[:-1]) * size + u, 1)
+        for _, _, path in _paths(batches, of):
+            counts += np.bincount(path[:-1] * size + path[1:], minlength=size * size)
         cells = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({"cell": pa.array(cells), "n": pa.array(counts[cells])})
 
     # At most size * size rows, whatever the input.
-    cells = texts.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cells = rows.select("ids", "rare", "groups").mapInArrow(run, "cell long, n long")
+    cells = cells.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(size * size)
     counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     return counts.reshape(size, size)
 
 
+def _add_up(cells: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(cells, kind="stable")
+    cells, n = cells[order], n[order]
+    first = np.flatnonzero(np.append(True, cells[1:] != cells[:-1])[: len(cells)])
+    return cells[first], np.add.reduceat(n, first) if len(first) else n
+
+
+def _cell_rows(parts: list, cells: list, n: list) -> pa.RecordBatch:
+    packed = [pa.array([x.tobytes() for x in column], pa.binary()) for column in (cells, n)]
+    return pa.RecordBatch.from_pydict({"part": pa.array(parts, pa.int32()), "cells": packed[0], "n": packed[1]})
+
+
+def neighbour_classes(rows: DataFrame, of: np.ndarray) -> DataFrame:
+    """``(part, cells, n)``: how often each word stands next to each class.
+
+    A cell is ``key * 2 * CLASSES`` plus the class before the word, or ``CLASSES``
+    plus the class after it. All cells of a word are in one row. Part -1 has the
+    classes before each whole class, under the keys from ``WHOLE`` on.
+    """
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def count(batches):
+        held, size = [], 0
+        whole = np.zeros(CLASSES * CLASSES, np.int64)
+        for ids, rare, path in _paths(batches, of):
+            keys = ids.astype(np.int64)
+            keys[ids < 0] = rare[-1 - ids[ids < 0]]
+            held += [keys[1:] * (2 * CLASSES) + path[:-1], keys[:-1] * (2 * CLASSES) + CLASSES + path[1:]]
+            whole += np.bincount(path[1:] * CLASSES + path[:-1], minlength=len(whole))
+            size += 2 * len(ids)
+            if size > HELD_CELLS:
+                yield dealt(held)
+                held, size = [], 0
+        if held:
+            yield dealt(held)
+        at = np.flatnonzero(whole)
+        yield _cell_rows([-1], [(WHOLE + at // CLASSES) * (2 * CLASSES) + at % CLASSES], [whole[at]])
+
+    def dealt(held):
+        cells, n = np.unique(np.concatenate(held), return_counts=True)
+        keys = cells // (2 * CLASSES)
+        part = (keys ^ keys >> 8) % parts
+        order = np.argsort(part, kind="stable")
+        cuts = np.searchsorted(part[order], np.arange(1, parts))
+        return _cell_rows(list(range(parts)), np.split(cells[order], cuts), np.split(n[order], cuts))
+
+    def add_up(batches):
+        held: dict = {}
+        for batch in batches:
+            for part, cells, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                held.setdefault(part, []).append((np.frombuffer(cells, np.int64), np.frombuffer(n, np.int64)))
+        for part, found in held.items():
+            cells, n = _add_up(*map(np.concatenate, zip(*found, strict=True)))
+            yield _cell_rows([part], [cells], [n])
+
+    schema = "part int, cells binary, n binary"
+    cells = rows.select("ids", "rare", "groups").mapInArrow(count, schema)
+    return stored(cells.repartition("part").mapInArrow(add_up, schema), "neighbour-classes")
+
+
+def transitions(neighbours: DataFrame) -> np.ndarray:
+    """How often each class follows each other one."""
+    n = np.zeros((CLASSES, CLASSES))
+    for r in neighbours.where("part < 0").collect():
+        cells = np.frombuffer(r["cells"], np.int64)
+        n[cells % (2 * CLASSES), cells // (2 * CLASSES) - WHOLE] += np.frombuffer(r["n"], np.int64)
+    return n
+
+
+def fit(n: np.ndarray) -> float:
+    """Log likelihood of the training texts by class transitions ``n``, less what no choice of classes changes."""
+    return _xlogx(n).sum() - _xlogx(n.sum(0)).sum() - _xlogx(n.sum(1)).sum()
+
+
+def best_classes(neighbours: DataFrame, n: np.ndarray) -> DataFrame:
+    """``(key, class)``: the class that makes each word and its neighbours likeliest, given transitions ``n``."""
+    step = np.log((n + 0.5) / (n.sum(1, keepdims=True) + 0.5 * CLASSES))
+    # A word's share in its class falls with the size of the class.
+    gain = np.concatenate([step - np.log(n.sum(0) + 0.5), step.T])
+
+    def run(batches):
+        for batch in batches:
+            for cells, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                cells, n = np.frombuffer(cells, np.int64), np.frombuffer(n, np.int64)
+                keys, word = np.unique(cells // (2 * CLASSES), return_inverse=True)
+                for start in range(0, len(keys), 1 << 14):
+                    some = keys[start : start + (1 << 14)]
+                    at = slice(*np.searchsorted(word, [start, start + len(some)]))
+                    beside = (word[at] - start) * (2 * CLASSES) + cells[at] % (2 * CLASSES)
+                    beside = np.bincount(beside, n[at], len(some) * 2 * CLASSES).reshape(len(some), -1)
+                    best = (beside @ gain).argmax(1).astype(np.int32)
+                    yield pa.RecordBatch.from_pydict({"key": pa.array(some), "class": pa.array(best)})
+
+    words = neighbours.where("part >= 0").select("cells", "n")
+    return stored(words.mapInArrow(run, "key long, class int"), "classes")
+
+
 def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
@@ -145,7 +316,7 @@ def exchange(counts: np.ndarray, classes: int = CLASSES, passes: int = 12) -> np
 
 @dataclass
 class ClassModel:
-    """What a task needs to score texts, apart from the counts of rare words."""
+    """What a task needs to score texts, apart from the counts and classes of rare words."""
 
     frequent: list[bytes]
     log_count: np.ndarray
@@ -157,7 +328,8 @@ class ClassModel:
 
 @dataclass
 class LanguageModel:
-    counts: DataFrame
+    #: ``(word, n, class)`` of all words but the frequent ones.
+    rare: DataFrame
     n_tokens: int
     n_words: int
     classes: ClassModel
@@ -167,32 +339,53 @@ def train(texts: DataFrame) -> LanguageModel:
     """Learn from every row of ``texts``, whose one column is text; null ones count as empty."""
     counts = stored(count_words(texts), "word-counts")
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    # The end comes first, however rare, so that every task knows it.
+    top = counts.orderBy(F.length("word") > 0, F.desc("n"), "word").limit(FREQUENT).toArrow()
     frequent = top["word"].to_pylist()
-    core = frequent[:CORE]
-    neighbours = count_neighbours(texts, core)
-    of = exchange(neighbours)
-
-    # Distinct words per unit, for the smoothing of each class.
-    def setup():
-        number = Numbers({w: i for i, w in enumerate(core)})
-        return lambda words: (units(np.array([number[w] for w in words], np.int64)),)
-
-    per_unit = map_columns(counts.select("word"), "unit long", setup).groupBy("unit").count().collect()
-    words = np.bincount([of[r["unit"]] for r in per_unit], [r["count"] for r in per_unit], CLASSES)
-
-    member = np.eye(CLASSES)[of]
-    n = member.T @ neighbours @ member
-    rest = np.array([CORE + ending(w) for w in frequent[CORE:]], np.int64)
+    numbered = number_words(texts, frequent)
+
+    endings = np.array([ending(w) for w in frequent], np.int64)
+    units = np.where(np.arange(len(frequent)) < CORE, np.arange(len(frequent)), CORE + endings)
+    by_ending = lambda values: F.transform("rare", lambda k: _table(values, (k % ENDINGS).cast("int")))
+    start = numbered.withColumn("groups", by_ending(np.arange(CORE, CORE + ENDINGS)))
+    unit_class = exchange(count_neighbours(start, units, CORE + ENDINGS))
+
+    of = unit_class[units]
+    rows = numbered.withColumn("groups", by_ending(unit_class[CORE:]))
+    classes = numbered.select(F.explode("rare").alias("key")).distinct()
+    classes = classes.withColumn("class", _table(unit_class[CORE:], (F.col("key") % ENDINGS).cast("int")).cast("int"))
+    n = None
+    for last in [False] * PASSES + [True]:
+        beside = None if last else neighbour_classes(rows, of)
+        now = count_neighbours(rows, of, CLASSES) if last else transitions(beside)
+        # Words move all at once, so a pass may also make things worse; then the one before it holds.
+        if n is not None and fit(now) <= fit(n):
+            break
+        n, kept = now, (of, classes)
+        if not last:
+            classes = best_classes(beside, n)
+            found = classes.where(F.col("key") < RARE).toArrow()
+            of = of.copy()
+            of[found["key"].to_numpy()] = found["class"].to_numpy()
+            rows = grouped(numbered, classes)
+    of, classes = kept
+
+    # Distinct words per class, for its smoothing, and per ending, for words never seen.
+    words = np.zeros((ENDINGS, CLASSES))
+    np.add.at(words, (endings, of), 1)
+    rare = classes.where(F.col("key") >= RARE).withColumn("ending", F.col("key") % ENDINGS)
+    for r in rare.groupBy("ending", "class").count().collect():
+        words[r["ending"], r["class"]] += r["count"]
     model = ClassModel(
         frequent=frequent,
         log_count=np.log10(top["n"].to_numpy() + 0.5),
-        frequent_class=of[np.append(np.arange(len(core)), rest)],
-        ending_class=of[CORE:],
+        frequent_class=of,
+        ending_class=np.where(words.any(1), words.argmax(1), unit_class[CORE:]),
         transition=np.log10((n + 0.5) / (n.sum(1, keepdims=True) + 0.5 * CLASSES)),
-        log_class_size=np.log10(n.sum(0) + 0.5 * (words + 1)),
+        log_class_size=np.log10(n.sum(0) + 0.5 * (words.sum(0) + 1)),
     )
-    return LanguageModel(counts, n_tokens, n_words, model)
+    keyed = counts.withColumn("key", rare_key_of("word")).join(rare.select("key", "class"), "key")
+    return LanguageModel(keyed.select("word", "n", "class"), n_tokens, n_words, model)
 
 
 def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -208,20 +401,22 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def setup():
         m = shared.value
         number = Numbers(zip(m.frequent, range(len(m.frequent)), strict=True))
-        # A text's first word follows the end, which may be too rare for the table.
-        end = number[END]
-        end = m.frequent_class[end] if end >= 0 else m.ending_class[-1 - end]
+        end = m.frequent_class[0] if m.frequent else m.ending_class[ending(END)]
 
         def one(text):
             words = tokens(text)
             at = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
             known = at >= 0
-            of = np.empty(len(at), np.int64)
-            of[known] = m.frequent_class[at[known]]
-            of[~known] = m.ending_class[-1 - at[~known]]
-            path = m.transition[np.append(end, of[:-1]), of].sum() - m.log_class_size[of].sum()
-            rare = Counter(words[i] for i in np.flatnonzero(~known))
-            return len(at), int(known.sum()), m.log_count[at[known]].sum(), path, list(rare), list(rare.values())
+            rare: dict = {}
+            of = np.empty(len(at) + 1, np.int64)
+            of[0] = end
+            of[1:][known] = m.frequent_class[at[known]]
+            of[1:][~known] = [-1 - rare.setdefault(words[i], len(rare)) for i in np.flatnonzero(~known)]
+            sure = (of[:-1] >= 0) & (of[1:] >= 0)
+            path = m.transition[of[:-1][sure], of[1:][sure]].sum() - m.log_class_size[of[1:][known]].sum()
+            times = np.bincount(-1 - of[of < 0], minlength=len(rare))
+            steps = np.stack([of[:-1][~sure], of[1:][~sure]], 1).ravel()
+            return len(at), int(known.sum()), m.log_count[at[known]].sum(), path, list(rare), times, steps
 
         def run(ids, texts):
             found = [one(t) for t in texts]
@@ -230,22 +425,36 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
         return run
 
     doc_id = documents.schema["doc_id"].dataType.simpleString()
+    # ``steps`` has two numbers for each transition from or to a rare word: a class, or -1 - i for ``rare[i]``.
     schema = (
         f"doc_id {doc_id}, n_tokens long, n_frequent long, log_counts double, log_path double, "
-        "rare array<binary>, times array<int>"
+        "rare array<binary>, times array<int>, steps array<int>"
     )
     rows = map_columns(documents.select("doc_id", "text"), schema, setup)
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scored")
+    m = model.classes
     rare = (
-        rows.select("row", F.explode(F.arrays_zip("rare", "times")).alias("word"))
-        .select("row", F.col("word.rare").alias("word"), F.col("word.times").alias("times"))
-        .join(model.counts, "word", "left")
+        rows.select("row", F.posexplode(F.arrays_zip("rare", "times")).alias("at", "word"))
+        .select("row", "at", F.col("word.rare").alias("word"), F.col("word.times").alias("times"))
+        .join(model.rare, "word", "left")
+        .withColumn("class", F.coalesce("class", _table(m.ending_class, ending_of("word")).cast("int")))
         .groupBy("row")
         .agg(
             F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_counts"),
             F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_rare"),
+            F.sum(F.col("times") * _table(m.log_class_size, F.col("class"))).alias("rare_sizes"),
+            F.array_sort(F.collect_list(F.struct("at", "class")))["class"].alias("classes"),
         )
     )
+    class_at = lambda i: F.when(F.get("steps", i) >= 0, F.get("steps", i)).otherwise(
+        F.get("classes", -1 - F.get("steps", i))
+    )
+    rare_path = F.aggregate(
+        F.sequence(F.lit(0), F.size("steps") - 2, F.lit(2)),
+        F.lit(0.0),
+        lambda total, i: total + _table(m.transition, class_at(i) * CLASSES + class_at(i + 1)),
+    )
+    rare_path = F.when(F.size("steps") > 0, rare_path - F.col("rare_sizes")).otherwise(0.0)
     counted = F.col("log_counts") + F.coalesce("rare_counts", F.lit(0.0))
     all_words = F.log10(F.lit(model.n_tokens + 0.5 * (model.n_words + 1)))
     return rows.join(rare, "row", "left").select(
@@ -253,5 +462,5 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         (counted - F.col("n_tokens") * all_words).alias("base_score"),
-        (counted + F.col("log_path")).alias("score"),
+        (counted + F.col("log_path") + rare_path).alias("score"),
     )

@@ -266,6 +266,22 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark):
     assert all(got[i]["score"] > got[i]["base_score"] + 10 for i in range(0, 200, 4))
 
 
+def test_rare_words_learn_their_own_class(spark, monkeypatch):
+    # Two made-up languages of 1,500 words each, all with one ending; half of each text is rare words.
+    tongues = [[f"{t}{i:04}ing" for i in range(1500)] for t in "ab"]
+    often = [50] * 20 + [1] * 1480
+    texts = [" ".join(random.Random(i).choices(tongues[i % 2], often, k=300)) for i in range(240)]
+    rows = documents(spark, texts)
+    got = []
+    for frequent in (class_lm.FREQUENT, 1000):
+        monkeypatch.setattr(class_lm, "FREQUENT", frequent)
+        model = class_lm.train(rows.where("doc_id % 4 > 1").select("text"))
+        got.append({r["doc_id"]: r for r in class_lm.score(rows, model).collect()})
+    assert sum(got[0][i]["score"] - got[0][i]["base_score"] for i in range(240) if i % 4 < 2) > 120 * 50
+    # Words that are joined count like those that every task holds.
+    assert all(math.isclose(got[0][i]["score"], got[1][i]["score"], rel_tol=1e-9) for i in range(240))
+
+
 def test_empty_tables(spark, tmp_path):
     none = documents(spark, ["x"]).where("doc_id < 0")
     assert minhash.near_duplicates(none).count() == 0
