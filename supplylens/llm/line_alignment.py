@@ -3,14 +3,17 @@
 Each line is traced to the first document that holds it. A document is aligned
 with every such earlier document by patience diff: lines occurring once in both
 fix the alignment, and the stretches between them are aligned likewise. Runs of
-aligned lines long enough to be a passage are deleted from the later document.
+aligned lines long enough to be a passage are deleted from the later document, and
+so are passages that no alignment reaches: repeated ones and those in another order.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,17 +64,40 @@ def patience_align(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(matched)
 
 
-def common_blocks(a: list, b: list, words: list[int], least_words: int) -> list[int]:
-    """Lines of ``b`` in aligned runs, consecutive in both, that hold at least ``least_words`` words."""
-    found, run, last = [], [], None
+def short_runs(keys: list[bytes], words: list[int], least_words: int) -> dict[tuple[int, int], bytes]:
+    """Bounds and hash of the shortest run of at least ``least_words`` words from each line on, and up to each line.
+
+    Any longer run is made up of such runs, but for blank lines at its ends.
+    """
+    total = np.append(0, np.cumsum(words, dtype=np.int64))
+    filled = np.flatnonzero(np.diff(total))
+    ends = np.searchsorted(total, total[filled] + least_words)
+    starts = np.searchsorted(total, total[filled + 1] - least_words, "right") - 1
+    bounds = {(i, j) for i, j in zip(filled.tolist(), ends.tolist(), strict=True) if j < len(total)}
+    bounds |= {(i, j + 1) for i, j in zip(starts.tolist(), filled.tolist(), strict=True) if i >= 0}
+    return {
+        (i, j): keys[i] if j == i + 1 else blake2b(b"".join(keys[i:j]), digest_size=16).digest() for i, j in bounds
+    }
+
+
+def common_blocks(earlier: dict, later: dict, least_words: int) -> list[int]:
+    """Lines of ``later`` in runs that ``earlier`` holds too, of at least ``least_words`` words each."""
+    a, b, words = earlier["keys"], later["keys"], later["words"]
+    found, run, last = set(), [], None
     for i, j in [*patience_align(a, b), (-1, -1)]:
         if last != (i - 1, j - 1):
             if sum(words[k] for k in run) >= least_words:
-                found += run
+                found.update(run)
             run = []
         run.append(j)
         last = (i, j)
-    return found
+    held = set(a)
+    if any(n and key in held and j not in found for j, (key, n) in enumerate(zip(b, words, strict=True))):
+        held = set(short_runs(a, earlier["words"], least_words).values())
+        for (i, j), key in short_runs(b, words, least_words).items():
+            if key in held:
+                found.update(range(i, j))
+    return sorted(found)
 
 
 def line_table(documents: DataFrame) -> DataFrame:
@@ -100,14 +126,14 @@ def repeated_lines(documents: DataFrame, least_words: int = 25) -> DataFrame:
     rows = beside_anchor(pairs, lines.select("id", F.struct("text_key", "keys", "words").alias("data")))
 
     def run(batches):
-        earlier: list = []
+        earlier: dict = {}
         for batch in batches:
             ids, text_keys, found = [], [], []
             for member, data in zip(batch.column(2).to_pylist(), batch.column(3), strict=True):
                 own = data.as_py()
                 if member is None:
-                    earlier = own["keys"]
-                elif block := common_blocks(earlier, own["keys"], own["words"], least_words):
+                    earlier = own
+                elif block := common_blocks(earlier, own, least_words):
                     ids.append(member)
                     text_keys.append(own["text_key"])
                     found.append(block)

@@ -214,6 +214,13 @@ def test_shared_passages_leave_the_later_document(spark):
     assert got[1]["lines"] == "mine" and got[1]["deleted_lines"] == [1, 2]
 
 
+def test_repeated_and_swapped_passages_leave_the_later_document(spark):
+    p, q = ("\n".join(prose(i, 36).split("\n")[:3]) for i in (7, 8))
+    texts = [f"x\n{p}\ny\n{p}\nz\n{q}", f"u\n{p}\nv", f"{q}\nk\n{p}\nl\n{p}"]
+    got = line_alignment.drop_shared_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == [texts[0], "u\nv", "k\nl"]
+
+
 def test_alignment_is_common_and_rising():
     draw = random.Random(3)
     for _ in range(200):
