@@ -1,7 +1,7 @@
 """Delete passages that a document shares with an earlier one, by aligning their lines.
 
-Each line is traced to the first document that holds it. A document is aligned
-with every such earlier document by patience diff: lines occurring once in both
+Each run of lines just long enough to be a passage is traced to the first document
+that holds it. A document is aligned with every such earlier document by patience diff: lines occurring once in both
 fix the alignment, and the stretches between them are aligned likewise. Runs of
 aligned lines long enough to be a passage are deleted from the later document, and
 so are passages that no alignment reaches: repeated ones and those in another order.
@@ -112,13 +112,29 @@ def line_table(documents: DataFrame) -> DataFrame:
     )
 
 
+def run_table(lines: DataFrame, least_words: int) -> DataFrame:
+    """``(id, key)``: the hashes of each document's :func:`short_runs`."""
+
+    def run(batches):
+        for batch in batches:
+            ids, found = [], []
+            for id_, keys, words in zip(*batch.columns, strict=True):
+                own = set(short_runs(keys.as_py(), words.as_py(), least_words).values())
+                ids.append(np.full(len(own), id_.as_py(), np.int64))
+                found += own
+            ids = np.concatenate(ids) if ids else np.empty(0, np.int64)
+            yield pa.RecordBatch.from_pydict({"id": pa.array(ids), "key": pa.array(found, pa.binary())})
+
+    return lines.select("id", "keys", "words").mapInArrow(run, "id long, key binary")
+
+
 def repeated_lines(documents: DataFrame, least_words: int = 25) -> DataFrame:
     """``(id, text_key, lines)``: zero-based numbers of the lines to delete from each document."""
     # One text per id, so that every id stands for one list of lines.
     one = F.min_by(F.struct("text_key", "keys", "words"), "text_key").alias("one")
     lines = stored(line_table(documents).groupBy("id").agg(one).select("id", "one.*"), "lines")
-    held = lines.select("id", F.explode(F.arrays_zip("keys", "words")).alias("line")).where("line.words > 0")
-    held = held.select("id", F.col("line.keys").alias("key"))
+    # Read twice below.
+    held = stored(run_table(lines, least_words), "runs")
     shared = held.groupBy("key").agg(F.min("id").alias("anchor"), F.max("id").alias("last")).where("anchor < last")
     pairs = (
         held.join(shared, "key").where("id > anchor").select("anchor", F.col("id").alias("member")).distinct()

@@ -221,6 +221,14 @@ def test_repeated_and_swapped_passages_leave_the_later_document(spark):
     assert [r["text"] for r in got] == [texts[0], "u\nv", "k\nl"]
 
 
+def test_passage_of_lines_known_from_elsewhere_leaves_the_later_document(spark):
+    lines = prose(7, 36).split("\n")[:3]
+    passage = "\n".join(lines)
+    texts = [*lines, f"x\n{passage}\ny", f"u\n{passage}\nv"]
+    got = line_alignment.drop_shared_passages(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == [*texts[:4], "u\nv"]
+
+
 def test_alignment_is_common_and_rising():
     draw = random.Random(3)
     for _ in range(200):
