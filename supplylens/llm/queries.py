@@ -78,9 +78,16 @@ def line_frequency_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def piece_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Piece ids of every document, and how many pieces and byte pieces they are."""
-    encoded = unigram_pieces.encode(documents(spark, base_dir), packing.tokenizer_file(PIECES))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "n_bytes", "ids")
+    """Piece ids of every document, how many pieces and byte pieces they are, and the digest of the text they decode to."""
+    model_file = packing.tokenizer_file(PIECES)
+    decoded = unigram_pieces.decode(unigram_pieces.encode(documents(spark, base_dir), model_file), model_file)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_pieces"),
+        "n_bytes",
+        "ids",
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
 
 
 def shared_passages(spark: SparkSession, base_dir: str) -> DataFrame:

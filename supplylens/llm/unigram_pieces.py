@@ -13,9 +13,12 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StringType, StructField, StructType
 
-from supplylens.llm.frames import map_columns
+from supplylens.llm.frames import SLICE_ROWS, map_columns
 
 MARKER = "▁"
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -175,9 +178,10 @@ class Encoder:
             out.append(np.array(ids, np.int32))
         return out
 
-    def decode(self, ids) -> str:
-        """The text that ``ids`` encode. Byte pieces that do not form UTF-8 become U+FFFD."""
-        return b"".join(map(self.v.text_of.__getitem__, ids))[1:].decode(errors="replace")
+
+def as_text(pieces: bytes) -> str:
+    """Joined pieces without the space that leads every encoded text. Bytes that do not form UTF-8 become U+FFFD."""
+    return pieces[1:].decode(errors="replace")
 
 
 _encoders: dict[str, Encoder] = {}
@@ -207,11 +211,20 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``(doc_id, text)`` of every row of ``encoded(doc_id, ids)``; null ids give an empty text."""
+    """``encoded`` with a further column ``text``, which its ``ids`` encode; null ids give an empty text."""
+    encoded = encoded.drop("text")
 
-    def setup():
+    def run(batches):
         e = encoder(model_file)
-        return lambda doc_ids, ids: (doc_ids, [e.decode(x or []) for x in ids])
-
-    doc_id = encoded.schema["doc_id"].dataType.simpleString()
-    return map_columns(encoded.select("doc_id", "ids"), f"doc_id {doc_id}, text string", setup)
+        pieces = pa.array(e.v.text_of, pa.binary())
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                ids = part.column("ids")
+                lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+                ends = pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
+                joined = pc.binary_join(pa.ListArray.from_arrays(ends, pieces.take(ids.flatten())), b"")
+                texts = pa.array([as_text(x) for x in joined.to_pylist()], pa.string())
+                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=[*part.schema.names, "text"])
+
+    return encoded.mapInArrow(run, StructType([*encoded.schema.fields, StructField("text", StringType())]))

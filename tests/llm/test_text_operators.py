@@ -23,6 +23,7 @@ from supplylens.llm import (
     minhash,
     ngram_classifier,
     packing,
+    queries,
     secret_ledger,
     unigram_pieces,
     winnowing,
@@ -206,6 +207,12 @@ def test_pieces_round_trip_and_are_best(spark, texts):
         assert math.isclose(sum(v.byte_score if i in bytes_ else v.scores[i] for i in ids), best[-1])
 
 
+def test_piece_encoding_decodes_every_document(spark, small_dir):
+    texts = queries.documents(spark, small_dir).select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256))
+    got = queries.piece_encoding(spark, small_dir).select("doc_id", "decoded_sha256")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, texts.collect()))
+
+
 def test_shared_passages_leave_the_later_document(spark):
     passage = "\n".join(prose(7, 30).split("\n")[:2])
     texts = [f"start\n{passage}\nend", f"other\n{passage}\nlast", "start\nalone", None, "", f"{passage}"]
