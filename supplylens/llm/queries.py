@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from supplylens.llm import (
     class_lm,
+    decontamination,
+    lexical_search,
     line_alignment,
     line_frequency,
     minhash,
@@ -128,3 +130,24 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def best_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item, by the words they share."""
+    items = spark.read.parquet(f"{base_dir}/benchmark.parquet")
+    return lexical_search.search(documents(spark, base_dir), items)
+
+
+def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's words taken from benchmark items, and how much text is left without them."""
+    items = spark.read.parquet(f"{base_dir}/benchmark.parquet")
+    found = decontamination.remove_test_items(documents(spark, base_dir), items)
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("hits").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+        F.length("text").alias("n_chars_left"),
+    )
