@@ -24,3 +24,20 @@ def normalise_name(column: str | Column) -> Column:
     c = F.col(column) if isinstance(column, str) else column
     collapsed = F.upper(F.regexp_replace(F.trim(c), " {2,}", " "))
     return _nfc(collapsed)
+
+
+@F.pandas_udf(T.StringType())
+def _plain(texts: pd.Series) -> pd.Series:
+    def plain(text: str) -> str:
+        letters = unicodedata.normalize("NFD", text.upper())
+        return " ".join("".join(c for c in letters if unicodedata.category(c)[0] != "M").split())
+
+    return texts.map(lambda s: plain(s) if isinstance(s, str) else s)
+
+
+def plain_text(column: str | Column) -> Column:
+    """Text for comparing descriptions: upper case, without accents, white space trimmed and collapsed.
+
+    It runs in Python, in Arrow batches; apply it to distinct texts.
+    """
+    return _plain(F.col(column) if isinstance(column, str) else column)

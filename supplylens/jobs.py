@@ -28,8 +28,12 @@ from supplylens.plans import (
     extracts,
     identity,
     links,
+    materials,
     negotiation,
+    paths,
     quality,
+    retention,
+    revisions,
     saving,
     upsert,
 )
@@ -666,3 +670,52 @@ def link_audit(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """Missing keys, orphans and childless parents of every documented link."""
     names = {name for child, _, parent, _ in audits.LINKS for name in (child, parent)}
     return audits.link_audit({name: _t(spark, base_dir, name) for name in names})
+
+
+PATH_TABLES = (
+    "material_requests", "material_request_items", "purchase_requests", "purchase_request_items",
+    "quote_lines", "purchase_orders", "order_items", "approvals",
+)
+
+
+def purchase_path_variants(spark: SparkSession, base_dir: Tables) -> DataFrame:
+    """The paths that requested items take through purchasing, with frequency and mean duration."""
+    return paths.purchase_path_variants({name: _t(spark, base_dir, name) for name in PATH_TABLES})
+
+
+def build_purchase_trail(spark: SparkSession, base_dir: Tables) -> DataFrame:
+    """Each requested item with its purchase request, map, order and invoice, from the base tables."""
+    return paths.build_purchase_trail({name: _t(spark, base_dir, name) for name in PATH_TABLES})
+
+
+def lowest_bid_revisions(spark: SparkSession, base_dir: Tables) -> DataFrame:
+    """The lowest bids of each month's maps as they were known at every later month end."""
+    return revisions.lowest_bid_revisions(_quotes(spark, base_dir), _t(spark, base_dir, "quote_deliveries"))
+
+
+def duplicate_materials(spark: SparkSession, base_dir: Tables) -> DataFrame:
+    """Pairs of materials registered under equal or nearly equal descriptions."""
+    return materials.duplicate_materials(_t(spark, base_dir, "material_request_items"))
+
+
+def award_to_few_suppliers(spark: SparkSession, base_dir: Tables) -> DataFrame:
+    """Per round: the cheapest way to buy every item from at most two suppliers."""
+    return negotiation.award_to_few_suppliers(_quotes(spark, base_dir))
+
+
+def price_level_shifts(spark: SparkSession, base_dir: Tables) -> DataFrame:
+    """Per material: the date at which the price paid changed its level most clearly."""
+    return materials.price_level_shifts(_t(spark, base_dir, "order_items"), _orders(spark, base_dir))
+
+
+def material_abc_classes(spark: SparkSession, base_dir: Tables) -> DataFrame:
+    """Materials ranked by spending and classed A, B or C by their share of it."""
+    return materials.material_abc_classes(_t(spark, base_dir, "order_items"), _orders(spark, base_dir))
+
+
+def supplier_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For any two months: estimated suppliers of each and in both, from stored monthly summaries."""
+    version = file_version(spark, ParquetTables(base_dir).path("quote_lines"))
+    target = f"{_out(spark, 'supplier_months', base_dir)}/{version}"
+    retention.summarise_months(_quotes(spark, base_dir), target)
+    return retention.supplier_retention(spark, target)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplylens.functions.columns import after, is_real_supplier, month_start
 from supplylens.functions.money import money_diff, money_sum
-from supplylens.plans.bids import REAL_BIDS_SQL, real_bids
+from supplylens.plans.bids import REAL_BIDS_SQL, real_bid_lines, real_bids
 from supplylens.rules import DEFAULT_RULES, ReportingRules
+from supplylens.session import stored
 
 SPLIT_AWARD_POTENTIAL_SQL = """
 WITH i AS (SELECT map_id, round_id, COUNT(DISTINCT map_item_id) AS items FROM quote_lines GROUP BY ALL),
@@ -187,3 +190,103 @@ def last_paid_price(quotes: DataFrame, order_items: DataFrame, orders: DataFrame
         "paid.order_item_id",
         money_diff("stated_price", "paid.paid_price").alias("difference"),
     )
+
+
+AWARD_TO_FEW_SUPPLIERS_SQL = """
+WITH i AS (SELECT DISTINCT map_id, round_id, map_item_id FROM quote_lines),
+n AS (SELECT map_id, round_id, COUNT(*) AS items FROM i GROUP BY map_id, round_id),
+o AS (
+  SELECT map_id, round_id, map_item_id, supplier_name AS s, SUM(line_total) AS offer
+  FROM (SELECT DISTINCT quote_id, map_id, round_id, map_item_id, supplier_name, line_total FROM quote_lines
+        WHERE map_date > TIMESTAMP '2023-12-31 00:00:00' AND supplier_name IS NOT NULL
+          AND supplier_name NOT LIKE 'MC -%' AND supplier_name NOT LIKE 'SEEL%')
+  GROUP BY ALL HAVING SUM(line_total) > 0),
+b AS (SELECT DISTINCT map_id, round_id, s FROM o),
+p AS (SELECT a.map_id, a.round_id, a.s AS s1, b.s AS s2 FROM b a JOIN b ON a.map_id = b.map_id AND a.round_id = b.round_id AND a.s <= b.s),
+c AS (
+  SELECT p.map_id, p.round_id, s1, s2, i.map_item_id, LEAST(x.offer, y.offer) AS offer
+  FROM p JOIN i ON p.map_id = i.map_id AND p.round_id = i.round_id
+  LEFT JOIN o x ON x.map_id = p.map_id AND x.round_id = p.round_id AND x.map_item_id = i.map_item_id AND x.s = s1
+  LEFT JOIN o y ON y.map_id = p.map_id AND y.round_id = p.round_id AND y.map_item_id = i.map_item_id AND y.s = s2),
+t AS (
+  SELECT map_id, round_id, s1, s2, SUM(offer) AS cost FROM c GROUP BY map_id, round_id, s1, s2 HAVING COUNT(*) = COUNT(offer))
+SELECT t.map_id, t.round_id, n.items, CAST(cost AS DECIMAL(38,9)) AS best_total,
+       CASE WHEN s1 = s2 THEN [s1] ELSE [s1, s2] END AS suppliers
+FROM t JOIN n ON t.map_id = n.map_id AND t.round_id = n.round_id
+QUALIFY ROW_NUMBER() OVER (PARTITION BY t.map_id, t.round_id ORDER BY cost, s1 <> s2, s1, s2) = 1
+"""
+
+
+def award_to_few_suppliers(quotes: DataFrame, most: int = 2, rules: ReportingRules = DEFAULT_RULES) -> DataFrame:
+    """Per round, the cheapest way to buy every item from at most ``most`` suppliers.
+
+    Each item goes to the lowest offer among the chosen suppliers. Of equal
+    costs the fewest suppliers win, then the names that sort first. Rounds in
+    which no such choice covers every item are absent.
+
+    Every choice must include a bidder of the round's scarcest item, so choices
+    grow from those bidders only. A choice is kept only while its suppliers'
+    offers, with as many more as the best-covering ones could add, can reach the
+    number of items.
+    """
+    if most < 1:
+        raise ValueError("most must be at least 1")
+    round_key = ["map_id", "round_id"]
+    items = quotes.select(*round_key, "map_item_id").distinct()
+    offers = (
+        real_bid_lines(quotes, rules)
+        .select("quote_id", *round_key, "map_item_id", "supplier_name", "line_total")
+        .distinct()
+        .groupBy(*round_key, "map_item_id", "supplier_name")
+        .agg(money_sum("line_total").alias("offer"))
+        .where(F.col("offer") > 0)
+    )
+    offers = stored(offers, "offers")
+    bidders = items.join(
+        offers.groupBy(*round_key, "map_item_id").agg(F.count("*").alias("bidders")), [*round_key, "map_item_id"], "left"
+    )
+    rounds = (
+        bidders.groupBy(*round_key)
+        .agg(
+            F.count("*").alias("items"), F.count("bidders").alias("offered"),
+            F.min(F.struct("bidders", "map_item_id"))["map_item_id"].alias("scarcest"),
+        )
+        .where(F.col("items") == F.col("offered"))
+        .drop("offered")
+    )
+    covers = offers.groupBy(*round_key, "supplier_name").agg(F.count("*").alias("covers"))
+    widest = covers.groupBy(*round_key).agg(F.max("covers").alias("widest"))
+    rounds = stored(rounds.join(widest, round_key), "rounds")
+    covers = stored(covers.join(rounds.select(*round_key), round_key), "suppliers")
+
+    opening = offers.join(rounds, round_key).where(F.col("map_item_id") == F.col("scarcest"))
+    chosen = opening.select(*round_key, "items", "widest", "supplier_name").join(covers, [*round_key, "supplier_name"]).select(
+        *round_key, "items", "widest", F.array("supplier_name").alias("suppliers"), F.col("covers").alias("reach")
+    )
+    choices = [chosen]
+    for size in range(2, most + 1):
+        chosen = chosen.where(F.col("reach") + (most - size + 1) * F.col("widest") >= F.col("items"))
+        chosen = (
+            chosen.join(covers, round_key)
+            .where(~F.array_contains("suppliers", F.col("supplier_name")))
+            .select(
+                *round_key, "items", "widest", F.array_sort(F.array_append("suppliers", F.col("supplier_name"))).alias("suppliers"),
+                (F.col("reach") + F.col("covers")).alias("reach"),
+            )
+            .distinct()
+        )
+        choices.append(chosen)
+    complete = reduce(DataFrame.unionByName, choices).where(F.col("reach") >= F.col("items"))
+    awards = (
+        complete.select(*round_key, "items", "suppliers", F.explode("suppliers").alias("supplier_name"))
+        .join(offers, [*round_key, "supplier_name"])
+        .groupBy(*round_key, "items", "suppliers", "map_item_id")
+        .agg(F.min("offer").alias("offer"))
+        .groupBy(*round_key, "items", "suppliers")
+        .agg(F.count("*").alias("covered"), money_sum("offer").alias("cost"))
+        .where(F.col("covered") == F.col("items"))
+    )
+    best = F.min(F.struct("cost", F.size("suppliers").alias("n"), "suppliers")).alias("best")
+    return awards.groupBy(*round_key, "items").agg(best).select(
+        *round_key, "items", F.col("best.cost").alias("best_total"), F.col("best.suppliers").alias("suppliers")
+    )
