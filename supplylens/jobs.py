@@ -43,6 +43,8 @@ from supplylens.sources import csv as csv_io
 from supplylens.sources.renamed import ORDER_COLUMNS, QUOTE_COLUMNS, renamed
 from supplylens.sources.tables import ParquetTables, TableSource
 from supplylens.streaming.bids import BidStream, run_bid_stream
+from supplylens.streaming.corrections import SavingRefresh
+from supplylens.streaming.files import parquet_stream
 
 
 # A folder holding <table>.parquet, or any table source (for example JDBC).
@@ -719,3 +721,12 @@ def supplier_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     target = f"{_out(spark, 'supplier_months', base_dir)}/{version}"
     retention.summarise_months(_quotes(spark, base_dir), target)
     return retention.supplier_retention(spark, target)
+
+
+def saving_report_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The round-level saving report kept current by a stream of extract runs."""
+    source = ParquetTables(base_dir).path("quote_deliveries")
+    refresh = SavingRefresh(f"{_out(spark, 'saving_refresh', base_dir)}/{file_version(spark, source)}")
+    runs = parquet_stream(spark, source, schemas.QUOTE_DELIVERIES)
+    refresh.start(runs, _quotes(spark, base_dir), availableNow=True).awaitTermination()
+    return refresh.report(_orders(spark, base_dir))

@@ -47,6 +47,25 @@ FROM r JOIN b ON r.map_id = b.map_id AND r.round_id = b.round_id
 WHERE f IS NOT NULL OR c IS NOT NULL GROUP BY r.map_id, r.round_id
 """
 
+SAVING_REPORT_REFRESH_SQL = """
+WITH d AS (
+  SELECT * FROM quote_deliveries QUALIFY ROW_NUMBER() OVER (PARTITION BY quote_id ORDER BY delivery_line_id DESC) = 1),
+q AS (
+  SELECT DISTINCT quote_id, map_id, round_opened_at, map_number, round_id, supplier_code, supplier_name FROM quote_lines
+  WHERE map_date > TIMESTAMP '2023-12-31 00:00:00' AND round_opened_at > TIMESTAMP '2024-04-01 00:00:00'
+    AND map_number IS NOT NULL AND supplier_name IS NOT NULL
+    AND supplier_name NOT LIKE 'MC -%' AND supplier_name NOT LIKE 'SEEL%'),
+b AS (
+  SELECT map_id, map_number, round_id, SUM(line_total) AS total FROM q JOIN d ON q.quote_id = d.quote_id
+  WHERE change <> 'X' GROUP BY map_id, round_opened_at, map_number, round_id, supplier_code, supplier_name
+  HAVING SUM(line_total) > 0),
+o AS (
+  SELECT map_number, order_date, SUM(gross_total) AS total_oc FROM purchase_orders GROUP BY map_number, order_date
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY map_number ORDER BY order_date DESC NULLS LAST) = 1)
+SELECT map_id, b.map_number, round_id, order_date, ANY_VALUE(total_oc) AS total_oc, MIN(total) AS lowest_bid
+FROM b JOIN o ON b.map_number = o.map_number GROUP BY map_id, b.map_number, round_id, order_date
+"""
+
 
 def versions_table(target: str) -> Ledger:
     """Every version of every quote line delivered so far, stored at ``target``."""

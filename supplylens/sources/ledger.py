@@ -30,6 +30,9 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
+#: Appends under this prefix and a number hold everything that the numbered appends up to it left standing.
+SNAPSHOT = "snapshot-"
+
 _SAFE_KEY = re.compile(r"^[A-Za-z0-9_.\-]+$")
 
 
@@ -45,13 +48,18 @@ class Ledger:
 
     With ``range_column`` (a bigint column), each commit records the column's
     smallest and largest value, and :meth:`read` can skip whole appends that
-    cannot hold values in a given range.
+    cannot hold values in a given range. With ``parted_by`` (a column of few
+    values), rows are stored apart by its value, and a condition on it opens
+    only the folders it names.
     """
 
-    def __init__(self, root: str, schema: T.StructType, range_column: str | None = None):
+    def __init__(
+        self, root: str, schema: T.StructType, range_column: str | None = None, parted_by: str | None = None
+    ):
         self.root = root.rstrip("/")
         self.schema = schema
         self.range_column = range_column
+        self.parted_by = parted_by
 
     @property
     def data_path(self) -> str:
@@ -101,6 +109,24 @@ class Ledger:
             return spark.createDataFrame([], full).drop("attempt")
         return spark.read.schema(full).option("basePath", self.data_path).parquet(*folders).drop("attempt")
 
+    def live(self, spark: SparkSession) -> DataFrame:
+        """Rows of the newest snapshot and of the numbered appends after it.
+
+        The newest snapshot is found in the log (one row per append); the folders
+        of earlier appends are never opened.
+        """
+        newest = (
+            self.log(spark)
+            .where(F.col("key").startswith(SNAPSHOT))
+            .agg(F.max(F.substring("key", len(SNAPSHOT) + 1, 20).cast("long")).alias("number"))
+            .first()["number"]
+        )
+        if newest is None:
+            return self.read(spark)
+        # try_cast: snapshot keys are not numbers, whatever order the conditions run in.
+        later = ~F.col("key").startswith(SNAPSHOT) & (F.expr("try_cast(key AS BIGINT)") > F.lit(newest))
+        return self.read(spark, keys=(F.col("key") == f"{SNAPSHOT}{newest}") | later)
+
     def append(self, df: DataFrame, key: str, checked: bool = False) -> int:
         """Write ``df`` under ``key`` and commit it; returns the rows written.
 
@@ -120,7 +146,10 @@ class Ledger:
         if self.range_column:
             metrics += [F.min(self.range_column).alias("lo"), F.max(self.range_column).alias("hi")]
         counted = df.select(*self.schema.fieldNames()).observe(written, *metrics)
-        counted.write.mode("errorifexists").parquet(folder)
+        parted = [self.parted_by] if self.parted_by else []
+        # Rows of a part meet in one task first, so that each part is one file.
+        laid = counted.repartition(*parted) if parted else counted
+        laid.write.mode("errorifexists").partitionBy(*parted).parquet(folder)
         seen = written.get
         rows = seen["rows"]
         entry = spark.createDataFrame(

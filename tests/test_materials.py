@@ -92,7 +92,8 @@ def test_a_price_step_is_found_whatever_the_currency(spark):
     prices = [10, 10, 11, 10, 10, 10, 20, 21, 20, 20, 20, None, 0]
     one, hundred = (materials.price_level_shifts(*purchases(spark, prices, f)).first() for f in (1, 100))
     assert one["shifted_on"] == hundred["shifted_on"] == DAY + dt.timedelta(days=6)
-    assert one["purchases"] == 11 and one["explained"] == pytest.approx(hundred["explained"]) > 0.98
+    assert one["purchases"] == 11 and one["explained"] == pytest.approx(hundred["explained"])
+    assert one["explained"] > 0.98
     assert hundred["price_after"] == pytest.approx(100 * one["price_after"])
 
 
