@@ -15,7 +15,9 @@ compared across components.
 
 from __future__ import annotations
 
+import heapq
 import zlib
+from collections import Counter
 from itertools import chain
 
 import numpy as np
@@ -148,28 +150,36 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     Returns one row per distinct id: ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest id reachable over similar documents) and
     ``kept`` (whether that is the document itself). Texts without words,
-    null ones included, have no shingles and stand alone. Of rows that repeat
-    an id, one is used: the one with the greatest text.
+    null ones included, have no shingles and stand alone. Of different texts
+    under one id, only one is used, chosen by a hash of the text.
     """
-    rows = documents.select(F.col("doc_id").cast("long").alias("id"), "text")
+    rows = documents.select(F.col("doc_id").cast("long").alias("id"), "text", F.xxhash64("text").alias("version"))
 
     def setup():
         sketcher = Sketcher(size)
 
-        def run(ids, texts):
+        def run(ids, versions, texts):
             found = [sketcher.sketch(t) for t in texts]
-            return (ids, *map(list, zip(*found, strict=True))) if found else (ids, [], [], [], [])
+            return (ids, versions, *map(list, zip(*found, strict=True))) if found else (ids, [], [], [], [], [])
 
         return run
 
-    schema = "id long, n_shingles long, content binary, bands array<long>, signature array<long>"
-    sketches = stored(map_columns(rows, schema, setup), "sketches")
+    schema = "id long, version long, n_shingles long, content binary, bands array<long>, signature array<long>"
+    sketches = stored(map_columns(rows.select("id", "version", "text"), schema, setup), "sketches")
+    several = F.max("version").alias("latest"), F.min("version").alias("other")
+    repeated = stored(sketches.groupBy("id").agg(*several).where("latest > other").select("id", "latest"), "repeated")
+    if not repeated.isEmpty():
+        sketches, rows = (
+            df.join(repeated, "id", "left").where("latest is null or version = latest") for df in (sketches, rows)
+        )
     classes = sketches.where("n_shingles > 0").groupBy("content").agg(F.min("id").alias("first"))
     distinct = sketches.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
 
     members = distinct.select("id", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("id").alias("anchor"), F.count("*").alias("n")).where("n > 1")
     shared = stored(members.join(buckets, "bucket"), "buckets")
+    # Only texts that share a bucket are compared; they are set apart once, for all comparisons.
+    texts = stored(rows.join(shared.select("id").distinct(), "id", "left_semi").select("id", "text"), "texts")
 
     signed = distinct.select("id", F.struct("n_shingles", "signature").alias("sketch"))
     stars = (
@@ -181,7 +191,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         .where(_could_match("a", "m", percent))
         .select("anchor", "member")
     )
-    links = stored(confirmed(stars, rows, size, percent), "links")
+    links = stored(confirmed(stars, texts, size, percent), "links")
     components = _components(links)
 
     # Buckets that still hold several components: compare each member outside
@@ -201,7 +211,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         .select("bucket", F.col("largest.component").alias("main"))
     )
     open_members = stored(placed.join(mixed, "bucket"), "open").join(signed, "id")
-    more = stored(_links_across(open_members, rows, size, percent), "links")
+    more = stored(_links_across(open_members, texts, size, percent), "links")
     if more.limit(1).count():
         components = _components(links.unionByName(more))
 
@@ -270,33 +280,47 @@ def _links_across(members: DataFrame, texts: DataFrame, size: int, percent: int,
 
 
 class _Leading:
-    """Shingle sets of some documents, indexed by shingle."""
+    """Shingle sets of some documents, indexed by their rarest shingles.
+
+    With all shingles ordered from rare to frequent, two similar sets share one
+    of their first few. Pages of one template share frequent shingles only, so
+    they are told apart without comparing them.
+    """
 
     def __init__(self, percent: int):
         self.percent = percent
-        self.ids: list[int] = []
-        self.components: list[int] = []
-        self.sizes: list[int] = []
-        self.holders: dict = {}
+        self.documents: list[tuple[int, int, set]] = []
+        self.frequency: Counter = Counter()
+        self.holders: dict | None = None
         self.seen: set = set()
 
     def add(self, doc: int, component: int, own: set) -> None:
-        for s in own:
-            self.holders.setdefault(s, []).append(len(self.ids))
-        self.ids.append(doc)
-        self.components.append(component)
-        self.sizes.append(len(own))
+        self.documents.append((doc, component, own))
+        self.frequency.update(own)
+
+    def _first(self, own: set) -> list:
+        """The shingles of ``own`` of which a similar set holds at least one, if the leading documents know them."""
+        known = [s for s in own if s in self.frequency]
+        most = len(own) - -(-self.percent * len(own) // 100) + 1 - (len(own) - len(known))
+        return heapq.nsmallest(most, known, key=lambda s: (self.frequency[s], s)) if most > 0 else []
 
     def linked(self, component: int, own: set) -> list[int]:
         """Documents of other components similar to ``own``, each reported once per component."""
-        held = [self.holders[s] for s in own if s in self.holders]
-        if not held:
-            return []
-        both = np.bincount(np.fromiter(chain.from_iterable(held), np.int64), minlength=len(self.ids))
-        close = np.flatnonzero(100 * both >= self.percent * (np.array(self.sizes) + len(own) - both))
-        new = [i for i in close.tolist() if self.components[i] != component and (i, component) not in self.seen]
-        self.seen.update((i, component) for i in new)
-        return [self.ids[i] for i in new]
+        if self.holders is None:
+            self.holders = {}
+            for place, (_, _, held) in enumerate(self.documents):
+                for s in self._first(held):
+                    self.holders.setdefault(s, []).append(place)
+        found = []
+        for place in set(chain.from_iterable(self.holders.get(s, ()) for s in self._first(own))):
+            doc, other, held = self.documents[place]
+            if other == component or (place, component) in self.seen:
+                continue
+            both = len(held & own)
+            if 100 * both >= self.percent * (len(held) + len(own) - both):
+                self.seen.add((place, component))
+                found.append(doc)
+        return found
 
 
 def _components(links: DataFrame) -> DataFrame:

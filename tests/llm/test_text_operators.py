@@ -279,12 +279,12 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark):
     train = [t for i, t in enumerate(texts) if i % 4]
     model = class_lm.train(rows.where("doc_id % 4 != 0").select("text"))
     got = {r["doc_id"]: r for r in class_lm.score(rows, model).collect()}
-    counts = Counter(w for t in train for w in class_lm.tokens(t))
+    counts = Counter(w for t in train for w in class_lm.tokens((t or "").encode()))
     total = sum(counts.values()) + 0.5 * (len(counts) + 1)
     for i, t in enumerate(texts):
-        base = sum(math.log10((counts[w] + 0.5) / total) for w in class_lm.tokens(t))
+        base = sum(math.log10((counts[w] + 0.5) / total) for w in class_lm.tokens((t or "").encode()))
         assert math.isclose(got[i]["base_score"], base, rel_tol=1e-9)
-        assert got[i]["n_known"] == sum(w in counts for w in class_lm.tokens(t))
+        assert got[i]["n_known"] == sum(w in counts for w in class_lm.tokens((t or "").encode()))
     assert all(got[i]["score"] > got[i]["base_score"] + 10 for i in range(0, 200, 4))
 
 
