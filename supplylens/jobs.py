@@ -42,6 +42,7 @@ from supplylens.session import checkpoint_dir, file_version, output_dir, path_to
 from supplylens.sources import csv as csv_io
 from supplylens.sources.renamed import ORDER_COLUMNS, QUOTE_COLUMNS, renamed
 from supplylens.sources.tables import ParquetTables, TableSource
+from supplylens.streaming import alerts
 from supplylens.streaming.bids import BidStream, run_bid_stream
 from supplylens.streaming.corrections import SavingRefresh
 from supplylens.streaming.files import parquet_stream
@@ -730,3 +731,14 @@ def saving_report_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     runs = parquet_stream(spark, source, schemas.QUOTE_DELIVERIES)
     refresh.start(runs, _quotes(spark, base_dir), availableNow=True).awaitTermination()
     return refresh.report(_orders(spark, base_dir))
+
+
+def late_delivery_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders whose promised delivery date passed with lines not billed in time, found by a stream."""
+    tables = ParquetTables(base_dir)
+    sources = tables.path("source_orders"), tables.path("order_items")
+    version = "-".join(file_version(spark, source) for source in sources)
+    found = alerts.DeliveryAlerts(f"{_out(spark, 'delivery_alerts', base_dir)}/{version}")
+    streams = (parquet_stream(spark, *pair) for pair in zip(sources, (alerts.ORDERS, alerts.LINES), strict=True))
+    found.start(*streams, availableNow=True).awaitTermination()
+    return found.alerts(spark)
