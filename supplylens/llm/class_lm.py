@@ -18,7 +18,7 @@ import hashlib
 import zlib
 from collections import Counter
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -45,9 +45,11 @@ RARE = 1 << 56
 WHOLE = 1 << 32
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """Words between ASCII white space with A to Z in lower case, then the end."""
-    return [*(text or "").encode().lower().split(), END]
+def tokens(text: bytes | None) -> list[bytes]:
+    """Words of a UTF-8 text between ASCII white space with A to Z in lower case, then the end."""
+    words = text.lower().split() if text else []
+    words.append(END)
+    return words
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -67,6 +69,7 @@ def count_words(texts: DataFrame) -> DataFrame:
         words = pa.array(list(counts), pa.binary())
         return pa.RecordBatch.from_pydict({"word": words, "n": pa.array(list(counts.values()), pa.int64())})
 
+    texts = texts.select(F.col(texts.columns[0]).cast("binary"))
     return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
@@ -74,11 +77,9 @@ def ending(word: bytes) -> int:
     return zlib.crc32(word[-3:]) % ENDINGS
 
 
-class Numbers(dict):
-    """Frequent words by rank; any other word gives -1."""
-
-    def __missing__(self, word: bytes) -> int:
-        return -1
+def ranks(words: list[bytes], number: dict[bytes, int]) -> np.ndarray:
+    """The rank of every frequent word and -1 for any other."""
+    return np.fromiter(map(number.get, words, repeat(-1)), np.int64, len(words))
 
 
 def rare_key(word: bytes) -> int:
@@ -102,12 +103,12 @@ def number_words(texts: DataFrame, frequent: list[bytes]) -> DataFrame:
     """
 
     def run(batches):
-        number = Numbers(zip(frequent, range(len(frequent)), strict=True))
+        number = dict(zip(frequent, range(len(frequent)), strict=True))
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 texts = batch.column(0).slice(start, SLICE_ROWS).to_pylist()
                 words = [END, *chain.from_iterable(map(tokens, texts))]
-                ids = np.fromiter(map(number.__getitem__, words), np.int32, len(words))
+                ids = ranks(words, number)
                 at = np.flatnonzero(ids < 0)
                 keys = np.fromiter((rare_key(words[i]) for i in at), np.int64, len(at))
                 keys, slots = np.unique(keys, return_inverse=True)
@@ -116,6 +117,7 @@ def number_words(texts: DataFrame, frequent: list[bytes]) -> DataFrame:
                     {"ids": pa.array([packed_ids(ids)], pa.binary()), "rare": pa.array([keys], pa.list_(pa.int64()))}
                 )
 
+    texts = texts.select(F.col(texts.columns[0]).cast("binary"))
     rows = texts.mapInArrow(run, "ids binary, rare array<long>")
     return stored(rows.withColumn("row", F.monotonically_increasing_id()), "numbered")
 
@@ -130,14 +132,23 @@ def unpacked_ids(data: bytes) -> np.ndarray:
 
 
 def grouped(numbered: DataFrame, classes: DataFrame) -> DataFrame:
-    """``numbered`` with ``groups``, the classes of its rare words by ``classes(key, class)``."""
+    """``numbered`` with ``groups``, the classes of its rare words by ``classes(key, class)``.
+
+    ``rare`` and ``groups`` agree in order, which is any order.
+    """
     found = (
         numbered.select("row", F.explode("rare").alias("key"))
         .join(classes.where(F.col("key") >= RARE), "key")
+        # Few of a row's words meet before the shuffle, so nothing is gathered ahead of it.
+        .repartition("row")
         .groupBy("row")
-        .agg(F.array_sort(F.collect_list(F.struct("key", "class")))["class"].alias("groups"))
+        .agg(F.collect_list("key").alias("rare"), F.collect_list("class").alias("groups"))
+    )
+    none = F.array()
+    return numbered.drop("rare").join(found, "row", "left").select(
+        "row", "ids", F.coalesce("rare", none.cast("array<long>")).alias("rare"),
+        F.coalesce("groups", none.cast("array<int>")).alias("groups"),
     )
-    return numbered.join(found, "row", "left").withColumn("groups", F.coalesce("groups", F.array().cast("array<int>")))
 
 
 def _table(values: np.ndarray, index: Column) -> Column:
@@ -149,9 +160,10 @@ def _paths(batches, of: np.ndarray):
     for batch in batches:
         for ids, rare, groups in zip(*batch.columns, strict=True):
             ids = unpacked_ids(ids.as_py())
+            rare, groups = (column.values.to_numpy(zero_copy_only=False) for column in (rare, groups))
+            order = np.argsort(rare)
             # Rare words' negative numbers count from the end.
-            groups = groups.values.to_numpy(zero_copy_only=False)
-            yield ids, rare.values.to_numpy(zero_copy_only=False), np.append(of, groups[::-1])[ids].astype(np.int64)
+            yield ids, rare[order], np.append(of, groups[order[::-1]])[ids].astype(np.int64)
 
 
 def count_neighbours(rows: DataFrame, of: np.ndarray, size: int) -> np.ndarray:
@@ -400,12 +412,12 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def setup():
         m = shared.value
-        number = Numbers(zip(m.frequent, range(len(m.frequent)), strict=True))
+        number = dict(zip(m.frequent, range(len(m.frequent)), strict=True))
         end = m.frequent_class[0] if m.frequent else m.ending_class[ending(END)]
 
         def one(text):
             words = tokens(text)
-            at = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+            at = ranks(words, number)
             known = at >= 0
             rare: dict = {}
             of = np.empty(len(at) + 1, np.int64)
@@ -430,7 +442,7 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
         f"doc_id {doc_id}, n_tokens long, n_frequent long, log_counts double, log_path double, "
         "rare array<binary>, times array<int>, steps array<int>"
     )
-    rows = map_columns(documents.select("doc_id", "text"), schema, setup)
+    rows = map_columns(documents.select("doc_id", F.col("text").cast("binary")), schema, setup)
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scored")
     m = model.classes
     rare = (
@@ -438,16 +450,17 @@ def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
         .select("row", "at", F.col("word.rare").alias("word"), F.col("word.times").alias("times"))
         .join(model.rare, "word", "left")
         .withColumn("class", F.coalesce("class", _table(m.ending_class, ending_of("word")).cast("int")))
+        .repartition("row")
         .groupBy("row")
         .agg(
             F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_counts"),
             F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_rare"),
             F.sum(F.col("times") * _table(m.log_class_size, F.col("class"))).alias("rare_sizes"),
-            F.array_sort(F.collect_list(F.struct("at", "class")))["class"].alias("classes"),
+            F.sort_array(F.collect_list(F.col("at") * CLASSES + F.col("class"))).alias("classes"),
         )
     )
     class_at = lambda i: F.when(F.get("steps", i) >= 0, F.get("steps", i)).otherwise(
-        F.get("classes", -1 - F.get("steps", i))
+        F.get("classes", -1 - F.get("steps", i)) % CLASSES
     )
     rare_path = F.aggregate(
         F.sequence(F.lit(0), F.size("steps") - 2, F.lit(2)),
