@@ -5,10 +5,15 @@
     python -m supplylens run supplier_bid_report --tables /data/purchasing --show 20
     python -m supplylens export --tables /data/purchasing --out /exports --scoped
     python -m supplylens export --jdbc-url jdbc:... --jdbc-user reader --jdbc-password-env DB_PASSWORD --out /exports
+    python -m supplylens export --tables /data/source --mapping names.json --out /exports
     python -m supplylens stream --source /landing/quote_lines --root /state/bids --every "5 minutes"
 
 ``--out`` writes the result as Parquet (or CSV with ``--format csv``),
 replacing the previous output; without it the first rows are printed.
+``--mapping`` exports a source's own tables under our column names, with every
+further column: the file says ``{"purchase_orders": {"table": "source_orders",
+"columns": {"id": "order_id", ...}}}``; without a file, the purchasing system's
+names are taken.
 Extra Spark settings go in ``--conf key=value`` (repeatable).
 """
 
@@ -64,6 +69,9 @@ def main(argv: list[str] | None = None) -> int:
     export.add_argument("--jdbc-password-env", help="environment variable holding the database password")
     export.add_argument("--jdbc-driver", help="driver class")
     export.add_argument("--out", required=True, help="folder receiving one CSV folder per dataset")
+    export.add_argument(
+        "--mapping", nargs="?", const="", help="export tables under the source's names; JSON file of tables and columns"
+    )
     export.add_argument("--scoped", action="store_true", help="apply the reporting scope where a dataset has one")
     export.add_argument("--master", default=None)
     export.add_argument("--conf", action="append", default=[])
@@ -104,6 +112,14 @@ def main(argv: list[str] | None = None) -> int:
         else:
             start_bid_stream(spark, args.source, args.root, every=args.every).awaitTermination()
         return 0
+    if args.command == "export" and args.mapping is not None:
+        from supplylens.plans.mapped import mapped_export, read_mapping
+
+        mappings = read_mapping(args.mapping) if args.mapping else None
+        report = mapped_export(spark, export_source(args), args.out, mappings).orderBy("dataset", "position")
+        for row in report.toLocalIterator():
+            print(f"{row.dataset:24s} {row.source_column} -> {row.column_name}: {row.filled} filled")
+        return 0
     if args.command == "export":
         from supplylens.plans.extracts import run_all_extracts
 

@@ -28,6 +28,7 @@ from supplylens.plans import (
     extracts,
     identity,
     links,
+    mapped,
     materials,
     negotiation,
     paths,
@@ -626,6 +627,11 @@ def source_orders_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return extracts.source_orders_export(orders, _out(spark, "source_orders_export", base_dir))
 
 
+def mapped_source_export(spark: SparkSession, base_dir: Tables) -> DataFrame:
+    """The source's quotes and orders exported under our column names with all further columns, and what each holds."""
+    return mapped.mapped_export(spark, _source(base_dir), _out(spark, "mapped_source_export", base_dir))
+
+
 def export_run(spark: SparkSession, base_dir: Tables) -> DataFrame:
     """All nine datasets exported as CSV folders, and what was written for each."""
     return extracts.export_report(spark, _source(base_dir), _out(spark, "export_run", base_dir))

@@ -17,6 +17,9 @@ class TableSource(Protocol):
 
     def table(self, spark: SparkSession, name: str) -> DataFrame: ...
 
+    def as_stored(self, spark: SparkSession, name: str, key: str) -> DataFrame:
+        """Any table with all columns it has; ``key`` is its numeric row key."""
+
 
 @dataclass(frozen=True)
 class ParquetTables:
@@ -30,6 +33,9 @@ class ParquetTables:
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
 
+    def as_stored(self, spark: SparkSession, name: str, key: str) -> DataFrame:
+        return spark.read.parquet(self.path(name))
+
 
 @dataclass(frozen=True)
 class JdbcTables:
@@ -47,14 +53,17 @@ class JdbcTables:
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         given, key = self.columns.get(name, {}), schemas.KEYS[name]
-        rows = jdbc_table_scan(
+        rows = self.as_stored(spark, name, next((theirs for theirs, ours in given.items() if ours == key), key))
+        return conform(renamed(rows, given), schemas.TABLES[name])
+
+    def as_stored(self, spark: SparkSession, name: str, key: str) -> DataFrame:
+        return jdbc_table_scan(
             spark,
             self.conn,
             self.names.get(name, name),
-            partition_column=next((theirs for theirs, ours in given.items() if ours == key), key),
+            partition_column=key,
             num_partitions=self.num_partitions,
         )
-        return conform(renamed(rows, given), schemas.TABLES[name])
 
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
