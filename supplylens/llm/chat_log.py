@@ -71,7 +71,8 @@ def render(messages: DataFrame, learned_role: str = "assistant") -> DataFrame:
 
 def parse(segments: DataFrame) -> DataFrame:
     """Read messages back: ``(conv_id, message, role, text, loss_text)``, all unescaped."""
-    pattern = r"^<\|turn\|>((?:\\[\s\S]|[^\\\n])*)\n([\s\S]*)<\|end\|>\n$"
+    # The possessive repeat takes a role of any length without recursion.
+    pattern = r"^<\|turn\|>((?:\\[\s\S]|[^\\\n])*+)\n([\s\S]*)<\|end\|>\n$"
     loss = F.substring("segment", F.col("loss_start") + 1, F.col("loss_chars"))
     return segments.select(
         "conv_id",

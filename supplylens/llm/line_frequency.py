@@ -70,12 +70,15 @@ def text_measures(documents: DataFrame) -> DataFrame:
     )
 
 
-def furniture_words(documents: DataFrame, most_share: float = 0.01, most_documents: int = 10) -> DataFrame:
-    """``(host, text_key, furniture)``: per text, its words in lines that are furniture of its host.
-
-    A line is furniture when more than ``most_documents`` different texts of
-    the host hold it, and more than ``most_share`` of them. Exact copies of a
-    text count once, so a copied document does not turn into furniture.
+def furniture_lines(documents: DataFrame, most_share: float = 0.01, most_documents: int = 10) -> DataFrame:
+    """``(host, text_key, furniture, lines)`` of the texts that hold furniture of their host.
+
+    ``lines`` are the numbers, from 0, of their furniture lines and ``furniture``
+    is how many words those have. A line is furniture when more than
+    ``most_share`` of the host's different texts hold it. A host of few texts
+    says little by its shares, so ``most_documents`` texts are never enough.
+    Exact copies of a text count once, so a copied document does not turn into
+    furniture.
     """
     text = F.coalesce("text", F.lit(""))
     host = F.coalesce("host", F.lit(""))
@@ -101,7 +104,26 @@ def furniture_words(documents: DataFrame, most_share: float = 0.01, most_documen
         .where(F.col("n") > most_share * F.col("texts"))
         .select("host", "line")
     )
-    return lines.join(furniture, ["host", "line"]).groupBy("host", "text_key").agg(F.sum("words").alias("furniture"))
+    return (
+        lines.join(furniture, ["host", "line"])
+        .groupBy("host", "text_key")
+        .agg(F.sum("words").alias("furniture"), F.sort_array(F.collect_list("pos")).alias("lines"))
+    )
+
+
+def without_furniture(documents: DataFrame, most_share: float = 0.01, most_documents: int = 10) -> DataFrame:
+    """``documents`` with their furniture lines (see :func:`furniture_lines`) taken out of ``text``.
+
+    ``documents(host, text)`` may have any other columns. Texts without such
+    lines, null ones among them, stay as they are.
+    """
+    found = furniture_lines(documents, most_share, most_documents)
+    key = F.struct(F.coalesce("host", F.lit("")).alias("host"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
+    found = found.select(F.struct("host", "text_key").alias("_key"), F.col("lines").alias("_lines"))
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_lines", i))
+    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    joined = documents.withColumn("_key", key).join(found, "_key", "left")
+    return joined.withColumn("text", text).select(*(F.col(f"`{c}`") for c in documents.columns))
 
 
 def judge(
@@ -117,10 +139,11 @@ def judge(
     ``base_failed``: fewer than ``least_words`` words, or more than
     ``most_repeated`` percent of them in repeated three-word windows.
     ``kept``: not failed, and at least ``least_left`` of the words lie outside
-    furniture lines (see :func:`furniture_words`). Null texts count as empty,
-    rows without a host as one host.
+    furniture lines (see :func:`furniture_lines`), whose numbers are in
+    ``furniture_lines``. Null texts count as empty, rows without a host as one
+    host.
     """
-    furniture = furniture_words(documents, most_share, most_documents)
+    furniture = furniture_lines(documents, most_share, most_documents)
     measured = text_measures(documents.select("doc_id", "host", "text")).select(
         "doc_id",
         F.coalesce("host", F.lit("")).alias("host"),
@@ -143,4 +166,5 @@ def judge(
         failed.alias("base_failed"),
         (~failed & (left >= least_left * F.col("n_words"))).alias("kept"),
         left.cast("long").alias("n_words_left"),
+        F.coalesce("lines", F.array().cast("array<int>")).alias("furniture_lines"),
     )

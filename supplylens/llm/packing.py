@@ -26,38 +26,44 @@ from supplylens.llm.frames import map_columns
 END_ID = 1
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 ODD_SPACE = re.compile(r" (?=\s|$)")
-CACHED_WORDS = 400_000
+#: Memory for remembered words, in bytes, and the longest word that is remembered.
+CACHE_BYTES, LONGEST_CACHED = 96 << 20, 64
+#: What an entry takes beside its word's and its ids' own bytes.
+ENTRY_BYTES = 200
 
 
-def byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
+def byte_ranks(spec: dict) -> dict[bytes, int]:
     """Token bytes to ids of a byte-level BPE vocabulary, where ids follow merge order.
 
     The file spells bytes as printable characters: printable Latin-1 bytes as
     themselves, the others as the characters from U+0100 on, in order.
     """
-    with open(tokenizer_json, encoding="utf-8") as f:
-        spec = json.load(f)
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte_of = {chr(b): b for b in plain}
     byte_of |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))}
-    special = {t["id"] for t in spec["added_tokens"]}
-    return {bytes(byte_of[c] for c in t): i for t, i in spec["model"]["vocab"].items() if i not in special}
+    added = {t["id"] for t in spec["added_tokens"]}
+    return {bytes(byte_of[c] for c in t): i for t, i in spec["model"]["vocab"].items() if i not in added}
 
 
 class Encoder(dict):
-    """Texts to little-endian 32-bit ids, a word at a time, remembering words seen before.
+    """Texts to little-endian 32-bit ids, a word at a time, remembering short words seen before.
 
     A space that a visible character follows always starts a new unit of the
     byte-level BPE, so words can be encoded apart. Texts with other runs of
-    spaces are encoded whole. Special tokens' strings count as ordinary text.
+    spaces are encoded whole. The strings of the vocabulary's added tokens
+    stand for those tokens wherever they occur.
     """
 
     def __init__(self, tokenizer_json: str):
         import tiktoken
 
+        with open(tokenizer_json, encoding="utf-8") as f:
+            spec = json.load(f)
+        self._added = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._bpe = tiktoken.Encoding(
-            "byte-bpe", pat_str=SPLIT, mergeable_ranks=byte_ranks(tokenizer_json), special_tokens={}
+            "byte-bpe", pat_str=SPLIT, mergeable_ranks=byte_ranks(spec), special_tokens=self._added
         )
+        self.room = CACHE_BYTES
 
     @staticmethod
     def _pack(ids: list[int]) -> bytes:
@@ -68,11 +74,14 @@ class Encoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = self._ids(" " + word)
-        if len(self) < CACHED_WORDS:
+        if self.room > 0 and len(word) <= LONGEST_CACHED:
             self[word] = ids
+            self.room -= ENTRY_BYTES + 4 * len(word) + len(ids)
         return ids
 
     def encode(self, text: str) -> bytes:
+        if any(token in text for token in self._added):
+            return self._pack(self._bpe.encode(text, allowed_special="all"))
         if ODD_SPACE.search(text):
             return self._ids(text)
         first, *words = text.split(" ")

@@ -40,13 +40,16 @@ def fold_of(doc_id: Column | str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
-def secret_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Secrets in every document: counts and spans by kind, scanned through a fresh ledger.
+def secret_scan(spark: SparkSession, base_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Secrets in every document: counts and spans by kind.
+
+    With ``ledger_dir``, contents that the ledger there already knows are not
+    scanned again; without it, a fresh ledger is used.
 
     ``spans`` lists ``kind:start:end`` in code points, end exclusive, by start;
     ``base_sha256`` is the digest of the same list without private keys.
     """
-    ledger = secret_ledger.blob_ledger(output_dir(spark, "secret-scans", uuid.uuid4().hex))
+    ledger = secret_ledger.blob_ledger(ledger_dir or output_dir(spark, "secret-scans", uuid.uuid4().hex))
     found = secret_ledger.scan(documents(spark, base_dir).select("doc_id", "text"), ledger)
     base = F.filter("spans", lambda s: s["kind"] != secret_ledger.PRIVATE_KEY.kind)
     listed = lambda spans: F.array_join(

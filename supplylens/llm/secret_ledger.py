@@ -52,11 +52,28 @@ RULES = (ASSIGN, ACCESS, HEX, PRIVATE_KEY)
 SPAN = "struct<start:int,end:int,kind:string,rule:string>"
 
 
+#: Matches that are placed, or masked, one after another. Work grows with a
+#: text's matches times this, not with their square.
+RUN = 128
+
+
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _runs(values: Column) -> Column:
+    """An array cut into arrays of up to :data:`RUN` elements."""
+    starts = F.filter(F.sequence(F.lit(1), F.size(values) + 1, F.lit(RUN)), lambda i: i <= F.size(values))
+    return F.transform(starts, lambda i: F.slice(values, i, RUN))
+
+
 def _spans(text: Column, rule: Rule) -> Column:
     """Spans of the rule's matches in code points.
 
     The texts between matches and the matches themselves alternate, so running
-    lengths give the positions.
+    lengths give the positions: first where each run of matches starts, then
+    the places within it.
     """
     pattern = F.lit(rule.pattern)
     found = F.regexp_extract_all(text, pattern, F.lit(0))
@@ -70,7 +87,6 @@ def _spans(text: Column, rule: Rule) -> Column:
             F.length(m["gap"]).alias("gap"), F.length(m["match"]).alias("match"), F.length(m["value"]).alias("value")
         ),
     )
-    state = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
     def step(s: Column, m: Column) -> Column:
         start = s["at"] + m["gap"]
@@ -83,7 +99,18 @@ def _spans(text: Column, rule: Rule) -> Column:
             F.when(m["value"] >= rule.least, F.concat(s["spans"], F.array(span))).otherwise(s["spans"]).alias("spans"),
         )
 
-    spans = F.aggregate(measured, state, step, lambda s: s["spans"])
+    def placed(runs: Column, lengths: Column) -> Column:
+        def place(run: Column, i: Column) -> Column:
+            at = F.aggregate(F.slice(lengths, F.lit(1), i), F.lit(0), lambda total, n: total + n)
+            state = F.struct(at.alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+            return F.aggregate(run, state, step, lambda s: s["spans"])
+
+        return F.flatten(F.transform(runs, place))
+
+    length = lambda run: F.aggregate(run, F.lit(0), lambda total, m: total + m["gap"] + m["match"])
+    spans = _let(
+        _let(measured, _runs), lambda runs: _let(F.transform(runs, length), lambda lengths: placed(runs, lengths))
+    )
     return F.when(text.rlike(rule.pattern), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
@@ -144,15 +171,32 @@ def scan(versions: DataFrame, ledger: Ledger, rules: tuple[Rule, ...] = RULES) -
 
 
 def redacted(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
-    """``text`` with every stretch covered by ``spans`` (in order of start) replaced by ``mask``."""
+    """``text`` with every stretch covered by ``spans`` (in order of start) replaced by ``mask``.
 
-    def step(s: Column, span: Column) -> Column:
-        gap = F.substring(text, s["at"] + 1, span["start"] - s["at"])
-        return F.struct(
-            F.when(span["start"] >= s["at"], F.concat(s["out"], gap, F.lit(mask))).otherwise(s["out"]).alias("out"),
-            F.greatest(s["at"], span["end"]).alias("at"),
-        )
+    Runs of spans are masked apart, each in its own part of the text, which
+    begins where all earlier spans have ended.
+    """
 
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    rest = lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    def masked(run: Column, begin: Column) -> Column:
+        end = F.greatest(begin, F.array_max(F.transform(run, lambda s: s["end"])))
+
+        def step(s: Column, span: Column) -> Column:
+            gap = F.substring(s["part"], s["at"] - begin + 1, span["start"] - s["at"])
+            return F.struct(
+                s["part"].alias("part"),
+                F.when(span["start"] >= s["at"], F.concat(s["out"], gap, F.lit(mask))).otherwise(s["out"]).alias("out"),
+                F.greatest(s["at"], span["end"]).alias("at"),
+            )
+
+        part = F.substring(text, begin + 1, end - begin)
+        start = F.struct(part.alias("part"), F.lit("").alias("out"), begin.alias("at"))
+        return F.aggregate(run, start, step, lambda s: s["out"])
+
+    def joined(runs: Column, ends: Column) -> Column:
+        begin = lambda i: F.coalesce(F.array_max(F.slice(ends, F.lit(1), i)), F.lit(0))
+        parts = F.transform(runs, lambda run, i: _let(begin(i), lambda at: masked(run, at)))
+        return F.concat(F.array_join(parts, ""), F.substring(text, F.array_max(ends) + 1, F.length(text)))
+
+    last = lambda run: F.array_max(F.transform(run, lambda s: s["end"]))
+    whole = _let(_runs(spans), lambda runs: _let(F.transform(runs, last), lambda ends: joined(runs, ends)))
+    return F.when(F.size(spans) > 0, whole).otherwise(text)

@@ -22,7 +22,10 @@ from supplylens.llm.frames import SLICE_ROWS, map_columns
 
 MARKER = "▁"
 BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
-CACHED_WORDS = 400_000
+#: Memory for remembered words, in bytes, and the longest word that is remembered, in bytes.
+CACHE_BYTES, LONGEST_CACHED = 160 << 20, 64
+#: What an entry takes beside its word, and each of its ids.
+ENTRY_BYTES, ID_BYTES = 230, 36
 
 
 @dataclass
@@ -108,6 +111,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
         self.known: dict[bytes, list[int]] = {}
+        self.room = CACHE_BYTES
 
     def viterbi(self, words: list[bytes]) -> list[list[int]]:
         """Best pieces of each word. All words advance together, one byte at a time."""
@@ -167,9 +171,11 @@ class Encoder:
         cut = [self.v.word.findall(b" " + t.encode()) if t else [] for t in texts]
         new = list({w for words in cut for w in words} - self.known.keys())
         found = dict(zip(new, self.viterbi(new), strict=True))
-        if len(self.known) < CACHED_WORDS:
-            self.known |= found
         known = self.known
+        if self.room > 0:
+            short = {w: ids for w, ids in found.items() if len(w) <= LONGEST_CACHED}
+            known |= short
+            self.room -= sum(ENTRY_BYTES + len(w) + ID_BYTES * len(ids) for w, ids in short.items())
         out = []
         for words in cut:
             ids: list[int] = []
@@ -195,7 +201,10 @@ def encoder(model_file: str) -> Encoder:
 
 
 def encode(documents: DataFrame, model_file: str) -> DataFrame:
-    """``(doc_id, ids, n_bytes)`` of every row: piece ids, and how many are byte pieces."""
+    """``(doc_id, ids, n_bytes)`` of every row: piece ids, and how many are byte pieces.
+
+    Null and empty texts have no ids. Rows that repeat an id are encoded one by one.
+    """
 
     def setup():
         e = encoder(model_file)

@@ -78,7 +78,8 @@ def winnow(text: str | None, gram: int = GRAM, window: int = WINDOW) -> tuple[np
 def fingerprints(documents: DataFrame, columns: list[str], gram: int = GRAM, window: int = WINDOW) -> DataFrame:
     """``documents`` with, for each text column ``c``, its fingerprint ``c_hashes`` and ``c_positions``.
 
-    Both are arrays in order of position. Rows are otherwise unchanged.
+    Both are arrays in order of position, empty for a null or empty text. Rows
+    are otherwise unchanged; repeated ones each get the same fingerprint.
     """
     names = documents.columns
     kept = [f for f in documents.schema if f.name not in columns]

@@ -114,7 +114,7 @@ def test_packing_places_every_token_once(spark, texts):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
+    texts = [*texts, "hello <|endoftext|> world", "<|endoftext|><|endoftext|>  a", "字" * 3000]
     rows = packing.pack(documents(spark, texts), path, capacity=128, group_documents=20).toPandas()
     for doc, pieces in rows.sort_values("start").groupby("doc_id"):
         ids = np.array([*plain.encode(texts[doc] or "", add_special_tokens=False).ids, 1], "<u4")
@@ -126,6 +126,33 @@ def test_packing_places_every_token_once(spark, texts):
     assert rows.doc_id.nunique() == len(texts)
 
 
+@pytest.mark.parametrize("coder", [packing, unigram_pieces])
+def test_remembered_words_stay_within_their_bound(monkeypatch, coder):
+    monkeypatch.setattr(coder, "CACHE_BYTES", 20_000)
+    if coder is packing:
+        e = packing.Encoder(packing.tokenizer_file("byte_bpe_50k.json"))
+        known, encode = e, lambda text: len(e.encode(text))
+    else:
+        e = unigram_pieces.Encoder(unigram_pieces.encoder(packing.tokenizer_file("piece_bpe_32k.model")).v)
+        known, encode = e.known, lambda text: len(e.encode([text])[0])
+    texts = ["a " + "字漢"[i % 2] * (100 + i) for i in range(50)]
+    first = [encode(t) for t in texts]
+    assert len(known) <= 2  # texts without spaces are too long to remember
+    for i in range(500):
+        encode(f"a w{i}")
+    assert len(known) < 120 and [encode(t) for t in texts] == first
+
+
+def test_chat_log_reads_back_any_turns(spark):
+    # Made-up roles and texts, some very long, of the characters that the format gives a meaning.
+    draw = random.Random(5)
+    odd = lambda n: "".join(draw.choice(["\\", "<|", "|>", "\n", "<|end|>", "a", "é"]) for _ in range(n))
+    turns = [(i // 5, i % 5, odd(i % 7), odd(i)) for i in range(60)] + [(99, 0, odd(30_000), odd(60_000)), (99, 1, "assistant", odd(9))]
+    messages = spark.createDataFrame(turns, "conv_id long, message int, role string, text string")
+    got = chat_log.parse(chat_log.render(messages)).orderBy("conv_id", "message").collect()
+    assert [tuple(r) for r in got] == [(*t, t[3] if t[2] == "assistant" else "") for t in turns]
+
+
 def test_chat_log_folds_and_reads_back(spark):
     events = spark.createDataFrame(
         [
@@ -167,6 +194,26 @@ def test_ledger_scans_each_content_once(spark, tmp_path):
     assert not any(key in (r[0] or "") for r in out) and any(r[0] == "é😀 [SECRET]' [SECRET]" for r in out)
 
 
+def test_many_secrets_in_one_text(spark):
+    # Made-up secrets; some spans of different rules overlap.
+    text = " ".join(f"é😀 token={'%032x' % (i * 7919)} w password: x{i % 7} " for i in range(700))
+    rows = documents(spark, [text]).select("text", F.concat(*(secret_ledger._spans(F.col("text"), r) for r in secret_ledger.RULES)).alias("s"))
+    got = rows.select("text", F.sort_array("s").alias("s")).select("s", secret_ledger.redacted(F.col("text"), F.col("s"))).first()
+    want = plain_secrets(text)
+    assert sorted((s["start"], s["end"], s["kind"]) for s in got[0]) == sorted(want)
+    out, at = "", 0
+    for start, end, _ in want:
+        out, at = out + (text[at:start] + "[SECRET]" if start >= at else ""), max(at, end)
+    assert got[1] == out + text[at:]
+
+
+def test_second_scan_with_a_ledger_scans_nothing(spark, small_dir, tmp_path):
+    first, second = (queries.secret_scan(spark, small_dir, str(tmp_path / "ledger")).collect() for _ in range(2))
+    assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+    scanned = secret_ledger.blob_ledger(str(tmp_path / "ledger")).read(spark)
+    assert scanned.count() == len({r["blob"] for r in first})
+
+
 def plain_measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = list(zip(words, words[1:], words[2:], strict=False))
@@ -186,6 +233,22 @@ def test_line_frequency_rules(spark, texts):
         assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"]) == plain_measures(text)
     assert not any(got[len(texts + pages) - 1 - i]["kept"] for i in range(20))
     assert got[len(ODD) + 20]["kept"]
+    left = line_frequency.without_furniture(documents(spark, texts + pages))
+    left = {r["doc_id"]: r for r in left.collect()}
+    menu_lines = set(menu.split("\n"))
+    for i, text in enumerate(texts + pages):
+        lines = [x for x in (text or "").split("\n") if x not in menu_lines]
+        assert left[i]["text"] == (text and "\n".join(lines)) and left[i]["n"] == "mine"
+        assert len(got[i]["furniture_lines"]) == (text or "").count("\n") + 1 - len(lines)
+        assert got[i]["n_words_left"] == len(re.findall(r"[^\x20\x09-\x0D]+", left[i]["text"] or ""))
+
+
+def test_furniture_is_a_share_of_large_hosts(spark):
+    # 12 texts hold the notice: more than 1 % of a small host, less of a large one.
+    pages = [("large" if i < 1300 else "small", f"page {i}" + "\nnotice" * (i % 1300 < 12)) for i in range(1400)]
+    rows = spark.createDataFrame(pages, "host string, text string")
+    found = line_frequency.furniture_lines(rows).groupBy("host").agg(F.count("*"), F.sum("furniture")).collect()
+    assert [tuple(r) for r in found] == [("small", 12, 12)]
 
 
 def test_pieces_round_trip_and_are_best(spark, texts):
