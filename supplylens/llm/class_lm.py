@@ -22,10 +22,11 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplylens.llm.frames import SLICE_ROWS, map_columns
+from supplylens.llm.frames import SLICE_ROWS
 from supplylens.session import stored
 
 #: Stands for the end of a text; no word is empty.
@@ -86,39 +87,44 @@ def rare_key(word: bytes) -> int:
     return RARE + (int.from_bytes(hashlib.md5(word).digest()[:6]) << 8) + ending(word)
 
 
-def ending_of(word: str) -> Column:
-    """:func:`ending` of a binary column."""
-    return (F.crc32(F.expr(f"substring({word}, -3)")) % ENDINGS).cast("int")
+def number_words(documents: DataFrame, frequent: list[bytes]) -> DataFrame:
+    """Number the words of ``documents(doc_id, text, taught)``, once for training and scoring.
 
-
-def rare_key_of(word: str) -> Column:
-    """:func:`rare_key` of a binary column."""
-    return F.conv(F.substring(F.md5(word), 1, 12), 16, 10).cast("long") * 256 + ending_of(word) + RARE
-
-
-def number_words(texts: DataFrame, frequent: list[bytes]) -> DataFrame:
-    """``(row, ids, rare)``: the words of some texts each, in order, led by an end.
-
-    ``ids`` packs a rank for a frequent word and ``-1 - i`` for the word of key ``rare[i]``.
+    Each row holds some texts that are all ``taught`` or all not: ``docs``, their
+    ids; ``ids``, their words in order, led by an end. ``ids`` packs a rank for a
+    frequent word and ``-1 - i`` for the word of key ``rare[i]``. ``frequent``
+    starts with the end.
     """
 
     def run(batches):
         number = dict(zip(frequent, range(len(frequent)), strict=True))
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
-                texts = batch.column(0).slice(start, SLICE_ROWS).to_pylist()
-                words = [END, *chain.from_iterable(map(tokens, texts))]
-                ids = ranks(words, number)
-                at = np.flatnonzero(ids < 0)
-                keys = np.fromiter((rare_key(words[i]) for i in at), np.int64, len(at))
-                keys, slots = np.unique(keys, return_inverse=True)
-                ids[at] = -1 - slots
-                yield pa.RecordBatch.from_pydict(
-                    {"ids": pa.array([packed_ids(ids)], pa.binary()), "rare": pa.array([keys], pa.list_(pa.int64()))}
-                )
+                some = batch.slice(start, SLICE_ROWS)
+                for taught in (True, False):
+                    part = some.filter(pc.equal(some.column(2), taught))
+                    if part.num_rows:
+                        yield numbered(part, taught, number)
+
+    def numbered(part, taught, number):
+        words = [END, *chain.from_iterable(map(tokens, part.column(1).to_pylist()))]
+        ids = ranks(words, number)
+        at = np.flatnonzero(ids < 0)
+        keys = np.fromiter((rare_key(words[i]) for i in at), np.int64, len(at))
+        keys, slots = np.unique(keys, return_inverse=True)
+        ids[at] = -1 - slots
+        return pa.RecordBatch.from_pydict(
+            {
+                "docs": pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column(0)),
+                "taught": pa.array([taught]),
+                "ids": pa.array([packed_ids(ids)], pa.binary()),
+                "rare": pa.array([keys], pa.list_(pa.int64())),
+            }
+        )
 
-    texts = texts.select(F.col(texts.columns[0]).cast("binary"))
-    rows = texts.mapInArrow(run, "ids binary, rare array<long>")
+    doc_id = documents.schema["doc_id"].dataType.simpleString()
+    rows = documents.select("doc_id", F.col("text").cast("binary"), F.coalesce("taught", F.lit(False)))
+    rows = rows.mapInArrow(run, f"docs array<{doc_id}>, taught boolean, ids binary, rare array<long>")
     return stored(rows.withColumn("row", F.monotonically_increasing_id()), "numbered")
 
 
@@ -131,23 +137,30 @@ def unpacked_ids(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, "<u2").reshape(2, -1).T).view("<i4").ravel()
 
 
-def grouped(numbered: DataFrame, classes: DataFrame) -> DataFrame:
-    """``numbered`` with ``groups``, the classes of its rare words by ``classes(key, class)``.
+def grouped(numbered: DataFrame, words: DataFrame, of_ending: np.ndarray) -> DataFrame:
+    """``numbered`` with the classes and counts of its rare words by ``words(key, class, n)``.
 
-    ``rare`` and ``groups`` agree in order, which is any order.
+    Words that are not there get the class of their ending and no count.
+    ``rare``, ``groups`` and ``times`` agree in order, which is any order.
     """
     found = (
         numbered.select("row", F.explode("rare").alias("key"))
-        .join(classes.where(F.col("key") >= RARE), "key")
+        .join(words.where(F.col("key") >= RARE), "key", "left")
+        .withColumn("class", F.coalesce("class", _table(of_ending, (F.col("key") % ENDINGS).cast("int")).cast("int")))
         # Few of a row's words meet before the shuffle, so nothing is gathered ahead of it.
         .repartition("row")
         .groupBy("row")
-        .agg(F.collect_list("key").alias("rare"), F.collect_list("class").alias("groups"))
+        .agg(
+            F.collect_list("key").alias("rare"),
+            F.collect_list("class").alias("groups"),
+            F.collect_list(F.coalesce("n", F.lit(0))).alias("times"),
+        )
     )
     none = F.array()
     return numbered.drop("rare").join(found, "row", "left").select(
-        "row", "ids", F.coalesce("rare", none.cast("array<long>")).alias("rare"),
+        "docs", "ids", F.coalesce("rare", none.cast("array<long>")).alias("rare"),
         F.coalesce("groups", none.cast("array<int>")).alias("groups"),
+        F.coalesce("times", none.cast("array<long>")).alias("times"),
     )
 
 
@@ -262,7 +275,8 @@ def fit(n: np.ndarray) -> float:
 
 
 def best_classes(neighbours: DataFrame, n: np.ndarray) -> DataFrame:
-    """``(key, class)``: the class that makes each word and its neighbours likeliest, given transitions ``n``."""
+    """``(key, class, n)``: the class that makes each word and its neighbours likeliest,
+    given transitions ``n``, and how often the word occurs."""
     step = np.log((n + 0.5) / (n.sum(1, keepdims=True) + 0.5 * CLASSES))
     # A word's share in its class falls with the size of the class.
     gain = np.concatenate([step - np.log(n.sum(0) + 0.5), step.T])
@@ -278,10 +292,14 @@ def best_classes(neighbours: DataFrame, n: np.ndarray) -> DataFrame:
                     beside = (word[at] - start) * (2 * CLASSES) + cells[at] % (2 * CLASSES)
                     beside = np.bincount(beside, n[at], len(some) * 2 * CLASSES).reshape(len(some), -1)
                     best = (beside @ gain).argmax(1).astype(np.int32)
-                    yield pa.RecordBatch.from_pydict({"key": pa.array(some), "class": pa.array(best)})
+                    # Every word follows exactly one other.
+                    times = beside[:, :CLASSES].sum(1).astype(np.int64)
+                    yield pa.RecordBatch.from_pydict(
+                        {"key": pa.array(some), "class": pa.array(best), "n": pa.array(times)}
+                    )
 
     words = neighbours.where("part >= 0").select("cells", "n")
-    return stored(words.mapInArrow(run, "key long, class int"), "classes")
+    return stored(words.mapInArrow(run, "key long, class int, n long"), "classes")
 
 
 def _xlogx(x: np.ndarray) -> np.ndarray:
@@ -330,150 +348,134 @@ def exchange(counts: np.ndarray, classes: int = CLASSES, passes: int = 12) -> np
 class ClassModel:
     """What a task needs to score texts, apart from the counts and classes of rare words."""
 
-    frequent: list[bytes]
-    log_count: np.ndarray
+    count: np.ndarray
     frequent_class: np.ndarray
-    ending_class: np.ndarray
     transition: np.ndarray
     log_class_size: np.ndarray
 
 
 @dataclass
 class LanguageModel:
-    #: ``(word, n, class)`` of all words but the frequent ones.
-    rare: DataFrame
+    #: ``(key, class, n)`` of all words of the training texts.
+    words: DataFrame
+    frequent: list[bytes]
+    #: Class of a word never seen, by its ending.
+    ending_class: np.ndarray
     n_tokens: int
     n_words: int
     classes: ClassModel
 
 
-def train(texts: DataFrame) -> LanguageModel:
-    """Learn from every row of ``texts``, whose one column is text; null ones count as empty."""
+@dataclass
+class Vocabulary:
+    #: The most frequent words, led by the end, and their counts.
+    frequent: list[bytes]
+    count: np.ndarray
+    n_tokens: int
+    n_words: int
+
+
+def vocabulary(texts: DataFrame) -> Vocabulary:
+    """Count the words of every row of ``texts``, whose one column is text; null ones count as empty."""
     counts = stored(count_words(texts), "word-counts")
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # The end comes first, however rare, so that every task knows it.
     top = counts.orderBy(F.length("word") > 0, F.desc("n"), "word").limit(FREQUENT).toArrow()
-    frequent = top["word"].to_pylist()
-    numbered = number_words(texts, frequent)
+    if not n_words:
+        return Vocabulary([END], np.zeros(1, np.int64), 0, 0)
+    return Vocabulary(top["word"].to_pylist(), top["n"].to_numpy(), n_tokens, n_words)
+
+
+def train(texts: DataFrame) -> LanguageModel:
+    """Learn from every row of ``texts``, whose one column is text; null ones count as empty."""
+    known = vocabulary(texts)
+    rows = texts.select(F.lit(None).cast("int").alias("doc_id"), F.col(texts.columns[0]).alias("text"))
+    return learn(number_words(rows.withColumn("taught", F.lit(True)), known.frequent), known)
+
 
-    endings = np.array([ending(w) for w in frequent], np.int64)
-    units = np.where(np.arange(len(frequent)) < CORE, np.arange(len(frequent)), CORE + endings)
+def learn(numbered: DataFrame, known: Vocabulary) -> LanguageModel:
+    """Find the classes of all words of ``numbered``, the training texts by :func:`number_words`."""
+    endings = np.array([ending(w) for w in known.frequent], np.int64)
+    units = np.where(np.arange(len(endings)) < CORE, np.arange(len(endings)), CORE + endings)
     by_ending = lambda values: F.transform("rare", lambda k: _table(values, (k % ENDINGS).cast("int")))
     start = numbered.withColumn("groups", by_ending(np.arange(CORE, CORE + ENDINGS)))
     unit_class = exchange(count_neighbours(start, units, CORE + ENDINGS))
 
     of = unit_class[units]
     rows = numbered.withColumn("groups", by_ending(unit_class[CORE:]))
-    classes = numbered.select(F.explode("rare").alias("key")).distinct()
-    classes = classes.withColumn("class", _table(unit_class[CORE:], (F.col("key") % ENDINGS).cast("int")).cast("int"))
-    n = None
+    n = words = None
     for last in [False] * PASSES + [True]:
         beside = None if last else neighbour_classes(rows, of)
         now = count_neighbours(rows, of, CLASSES) if last else transitions(beside)
         # Words move all at once, so a pass may also make things worse; then the one before it holds.
         if n is not None and fit(now) <= fit(n):
             break
-        n, kept = now, (of, classes)
+        n, kept = now, (of, words)
         if not last:
-            classes = best_classes(beside, n)
-            found = classes.where(F.col("key") < RARE).toArrow()
+            words = best_classes(beside, n)
+            found = words.where(F.col("key") < RARE).select("key", "class").toArrow()
             of = of.copy()
             of[found["key"].to_numpy()] = found["class"].to_numpy()
-            rows = grouped(numbered, classes)
-    of, classes = kept
+            rows = grouped(numbered, words, unit_class[CORE:])
+    of, moved = kept
+    if moved is None:  # No pass was better than the classes of the endings.
+        moved = words.withColumn("class", _table(unit_class[CORE:], (F.col("key") % ENDINGS).cast("int")).cast("int"))
 
     # Distinct words per class, for its smoothing, and per ending, for words never seen.
-    words = np.zeros((ENDINGS, CLASSES))
-    np.add.at(words, (endings, of), 1)
-    rare = classes.where(F.col("key") >= RARE).withColumn("ending", F.col("key") % ENDINGS)
+    distinct = np.zeros((ENDINGS, CLASSES))
+    np.add.at(distinct, (endings, of), 1)
+    rare = moved.where(F.col("key") >= RARE).withColumn("ending", F.col("key") % ENDINGS)
     for r in rare.groupBy("ending", "class").count().collect():
-        words[r["ending"], r["class"]] += r["count"]
-    model = ClassModel(
-        frequent=frequent,
-        log_count=np.log10(top["n"].to_numpy() + 0.5),
+        distinct[r["ending"], r["class"]] += r["count"]
+    classes = ClassModel(
+        count=known.count,
         frequent_class=of,
-        ending_class=np.where(words.any(1), words.argmax(1), unit_class[CORE:]),
         transition=np.log10((n + 0.5) / (n.sum(1, keepdims=True) + 0.5 * CLASSES)),
-        log_class_size=np.log10(n.sum(0) + 0.5 * (words.sum(0) + 1)),
+        log_class_size=np.log10(n.sum(0) + 0.5 * (distinct.sum(0) + 1)),
     )
-    keyed = counts.withColumn("key", rare_key_of("word")).join(rare.select("key", "class"), "key")
-    return LanguageModel(keyed.select("word", "n", "class"), n_tokens, n_words, model)
+    of_ending = np.where(distinct.any(1), distinct.argmax(1), unit_class[CORE:])
+    return LanguageModel(moved, known.frequent, of_ending, known.n_tokens, known.n_words, classes)
 
 
 def score(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Score every row of ``documents(doc_id, text)``.
+    """Score every row of ``documents(doc_id, text)``; see :func:`score_numbered`."""
+    rows = documents.select("doc_id", "text", F.lit(False).alias("taught"))
+    return score_numbered(number_words(rows, model.frequent), model)
+
+
+def score_numbered(numbered: DataFrame, model: LanguageModel) -> DataFrame:
+    """Score every text of ``numbered``, made by :func:`number_words` with the model's frequent words.
 
     Returns ``doc_id``; ``n_tokens``, its words and one end; ``n_known``, those
     seen in training; ``base_score``, its log10 probability by word frequency
     alone; and ``score``, its log10 probability by the class model. Null texts
     count as empty. Rows that repeat an id are scored one by one.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model.classes)
+    shared = numbered.sparkSession.sparkContext.broadcast(model.classes)
+    all_words = float(np.log10(model.n_tokens + 0.5 * (model.n_words + 1)))
 
-    def setup():
+    def run(batches):
         m = shared.value
-        number = dict(zip(m.frequent, range(len(m.frequent)), strict=True))
-        end = m.frequent_class[0] if m.frequent else m.ending_class[ending(END)]
-
-        def one(text):
-            words = tokens(text)
-            at = ranks(words, number)
-            known = at >= 0
-            rare: dict = {}
-            of = np.empty(len(at) + 1, np.int64)
-            of[0] = end
-            of[1:][known] = m.frequent_class[at[known]]
-            of[1:][~known] = [-1 - rare.setdefault(words[i], len(rare)) for i in np.flatnonzero(~known)]
-            sure = (of[:-1] >= 0) & (of[1:] >= 0)
-            path = m.transition[of[:-1][sure], of[1:][sure]].sum() - m.log_class_size[of[1:][known]].sum()
-            times = np.bincount(-1 - of[of < 0], minlength=len(rare))
-            steps = np.stack([of[:-1][~sure], of[1:][~sure]], 1).ravel()
-            return len(at), int(known.sum()), m.log_count[at[known]].sum(), path, list(rare), times, steps
-
-        def run(ids, texts):
-            found = [one(t) for t in texts]
-            return ids, *zip(*found, strict=True)
-
-        return run
+        for batch in batches:
+            classes = _paths([batch.select(["ids", "rare", "groups"])], m.frequent_class)
+            counts = _paths([batch.select(["ids", "rare", "times"])], m.count)
+            for docs, (ids, _, path), (_, _, seen) in zip(batch.column("docs"), classes, counts, strict=True):
+                stops = np.flatnonzero(ids[1:] == 0)
+                starts = np.append(0, stops[:-1] + 1)
+                by_text = lambda values: np.add.reduceat(values, starts)
+                n_tokens = stops - starts + 1
+                count = np.log10(seen[1:] + 0.5)
+                step = m.transition[path[:-1], path[1:]] - m.log_class_size[path[1:]]
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "doc_id": docs.values,
+                        "n_tokens": pa.array(n_tokens),
+                        "n_known": pa.array(by_text((seen[1:] > 0).astype(np.int64))),
+                        "base_score": pa.array(by_text(count) - n_tokens * all_words),
+                        "score": pa.array(by_text(count + step)),
+                    }
+                )
 
-    doc_id = documents.schema["doc_id"].dataType.simpleString()
-    # ``steps`` has two numbers for each transition from or to a rare word: a class, or -1 - i for ``rare[i]``.
-    schema = (
-        f"doc_id {doc_id}, n_tokens long, n_frequent long, log_counts double, log_path double, "
-        "rare array<binary>, times array<int>, steps array<int>"
-    )
-    rows = map_columns(documents.select("doc_id", F.col("text").cast("binary")), schema, setup)
-    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "scored")
-    m = model.classes
-    rare = (
-        rows.select("row", F.posexplode(F.arrays_zip("rare", "times")).alias("at", "word"))
-        .select("row", "at", F.col("word.rare").alias("word"), F.col("word.times").alias("times"))
-        .join(model.rare, "word", "left")
-        .withColumn("class", F.coalesce("class", _table(m.ending_class, ending_of("word")).cast("int")))
-        .repartition("row")
-        .groupBy("row")
-        .agg(
-            F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_counts"),
-            F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_rare"),
-            F.sum(F.col("times") * _table(m.log_class_size, F.col("class"))).alias("rare_sizes"),
-            F.sort_array(F.collect_list(F.col("at") * CLASSES + F.col("class"))).alias("classes"),
-        )
-    )
-    class_at = lambda i: F.when(F.get("steps", i) >= 0, F.get("steps", i)).otherwise(
-        F.get("classes", -1 - F.get("steps", i)) % CLASSES
-    )
-    rare_path = F.aggregate(
-        F.sequence(F.lit(0), F.size("steps") - 2, F.lit(2)),
-        F.lit(0.0),
-        lambda total, i: total + _table(m.transition, class_at(i) * CLASSES + class_at(i + 1)),
-    )
-    rare_path = F.when(F.size("steps") > 0, rare_path - F.col("rare_sizes")).otherwise(0.0)
-    counted = F.col("log_counts") + F.coalesce("rare_counts", F.lit(0.0))
-    all_words = F.log10(F.lit(model.n_tokens + 0.5 * (model.n_words + 1)))
-    return rows.join(rare, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        (counted - F.col("n_tokens") * all_words).alias("base_score"),
-        (counted + F.col("log_path") + rare_path).alias("score"),
-    )
+    doc_id = numbered.schema["docs"].dataType.elementType.simpleString()
+    rows = grouped(numbered, model.words, model.ending_class).select("docs", "ids", "rare", "groups", "times")
+    return rows.mapInArrow(run, f"doc_id {doc_id}, n_tokens long, n_known long, base_score double, score double")

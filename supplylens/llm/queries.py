@@ -122,9 +122,11 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
     One fold in five is held out of training.
     """
-    rows = documents(spark, base_dir).select("doc_id", "text")
-    model = class_lm.train(rows.where(fold_of("doc_id", 5) != 1).select("text"))
-    return class_lm.score(rows, model).select(
+    rows = documents(spark, base_dir).select("doc_id", "text", (fold_of("doc_id", 5) != 1).alias("taught"))
+    known = class_lm.vocabulary(rows.where("taught").select("text"))
+    numbered = class_lm.number_words(rows, known.frequent)
+    model = class_lm.learn(numbered.where("taught"), known)
+    return class_lm.score_numbered(numbered, model).select(
         "doc_id",
         (fold_of("doc_id", 5) == 1).alias("held_out"),
         "n_tokens",
