@@ -143,7 +143,10 @@ def maps_without_orders(quotes: DataFrame, orders: DataFrame) -> DataFrame:
     no_order = headers.join(orders.select("map_id"), "map_id", "left_anti").join(
         orders.select("map_number").where(F.col("map_number").isNotNull()), "map_number", "left_anti"
     )
-    stats = quotes.groupBy("map_id").agg(
+    # One row per bid first: two distinct counts copy every row that they read.
+    # The condition on the lines holds always; a plain distinct would be optimised away.
+    bids = quotes.groupBy("map_id", "round_id", "supplier_name").agg(F.count(F.lit(1)).alias("lines")).where("lines > 0")
+    stats = bids.groupBy("map_id").agg(
         F.countDistinct("round_id").alias("rounds"),
         F.countDistinct("supplier_name").alias("suppliers"),
     )

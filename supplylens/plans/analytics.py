@@ -395,10 +395,14 @@ def last_price_comparison(quotes: DataFrame, rules: ReportingRules = DEFAULT_RUL
 
 def buyer_workload(quotes: DataFrame, employees: DataFrame) -> DataFrame:
     """Per map creator and month: maps, rounds and quote lines handled."""
-    per_buyer = quotes.groupBy("created_by", month_start("map_date").alias("month")).agg(
+    # Lines are counted per round first: two distinct counts copy every row that they read.
+    per_round = quotes.groupBy("created_by", month_start("map_date").alias("month"), "map_id", "round_id").agg(
+        F.count(F.lit(1)).alias("lines")
+    )
+    per_buyer = per_round.groupBy("created_by", "month").agg(
         F.countDistinct("map_id").alias("maps"),
         F.countDistinct("round_id").alias("rounds"),
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("lines").alias("lines"),
     )
     names = employees.select(F.col("user_id").alias("created_by"), "employee_name")
     return per_buyer.join(names, "created_by", "left").select(

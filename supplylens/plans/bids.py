@@ -117,29 +117,32 @@ def lowest_eligible_bids(quotes: DataFrame, rules: ReportingRules = DEFAULT_RULE
     return lowest_bid_per_round(eligible_bids(quotes, rules))
 
 
-def _with_round_low(bids: DataFrame) -> DataFrame:
-    # Rounds hold a few bids each (bids are already summed per supplier), so
-    # a window over the round is a small sort per key.
-    return bids.withColumn("round_low", F.min("total").over(Window.partitionBy(*ROUND_KEYS)))
+def _lowest_holders(bids: DataFrame) -> DataFrame:
+    # A limit on the rank is applied before the shuffle too, so a round of very
+    # many bids sends each task's lowest ones only.
+    return bids.withColumn("place", F.rank().over(Window.partitionBy(*ROUND_KEYS).orderBy("total"))).where("place = 1")
 
 
 def round_winner(quotes: DataFrame, rules: ReportingRules = DEFAULT_RULES) -> DataFrame:
     """The supplier or suppliers holding the lowest real bid of each round; ties all win."""
     return (
-        _with_round_low(real_bids(quotes, rules))
-        .where(F.col("total") == F.col("round_low"))
+        _lowest_holders(real_bids(quotes, rules))
         .select(*ROUND_KEYS, "supplier_code", "supplier_name", "total")
     )
 
 
 def supplier_participation(quotes: DataFrame, rules: ReportingRules = DEFAULT_RULES) -> DataFrame:
     """Per supplier: maps and rounds bid, rounds won and the sum of its bids."""
-    bids = _with_round_low(real_bids(quotes, rules))
-    won = F.col("total") == F.col("round_low")
-    return bids.groupBy("supplier_code", "supplier_name").agg(
+    bids = real_bids(quotes, rules)
+    won = _lowest_holders(bids).select("supplier_code", "supplier_name", F.col("round_id").alias("won"))
+    # Stacked, not joined: suppliers may lack a code, and no round is gathered in one task.
+    both = bids.select("supplier_code", "supplier_name", "map_id", "round_id", "total").unionByName(
+        won, allowMissingColumns=True
+    )
+    return both.groupBy("supplier_code", "supplier_name").agg(
         F.countDistinct("map_id").alias("maps_bid"),
         F.countDistinct("round_id").alias("rounds_bid"),
-        F.countDistinct(F.when(won, F.col("round_id"))).alias("rounds_won"),
+        F.countDistinct("won").alias("rounds_won"),
         money_sum("total").alias("total_bid"),
     )
 

@@ -91,3 +91,21 @@ def test_shuffles_and_scans(spark, small_dir, name):
 def test_hash_aggregation_only(spark, small_dir, name):
     plan = _plan(getattr(jobs, name)(spark, small_dir))
     assert "SortAggregate" not in plan
+
+
+@pytest.mark.parametrize("name", ["round_winner", "supplier_participation"])
+def test_only_lowest_bids_of_a_round_are_shuffled(spark, small_dir, name):
+    lines = _plan(getattr(jobs, name)(spark, small_dir)).splitlines()
+    limits = [line for line in lines if "WindowGroupLimit" in line]
+    assert any("Partial" in line for line in limits), lines
+
+
+@pytest.mark.parametrize("name", ["buyer_workload", "maps_without_orders"])
+def test_distinct_counts_copy_reduced_rows_only(spark, small_dir, name):
+    lines = _plan(getattr(jobs, name)(spark, small_dir)).splitlines()
+    copies = [i for i, line in enumerate(lines) if "Expand" in line]
+    assert copies
+    for i in copies:
+        # Inputs are printed below what reads them.
+        below = next(line for line in lines[i:] if "Exchange" in line or "FileScan" in line)
+        assert "Exchange" in below, lines
