@@ -31,6 +31,9 @@ CSV_OPTIONS: dict[str, str] = {
 }
 
 
+#: A quoted line break hides where rows begin, so one task reads each file whole; this keeps files small.
+ROWS_PER_FILE = 100_000
+
 WRITTEN_NULLS = {"nullValue": "", "emptyValue": '""'}
 
 
@@ -50,9 +53,11 @@ def _options(sep: str, header: bool = True) -> dict[str, str]:
 def csv_sink(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write ``df`` as a CSV folder with a header, replacing the previous run's output.
 
-    Each task writes its own part file, so the export scales with the cluster.
+    Each task writes its own part files of at most ``ROWS_PER_FILE`` rows, so that
+    both the export and reading it back scale with the cluster.
     """
-    df.write.mode("overwrite").options(**_options(sep), **WRITTEN_NULLS).csv(path)
+    options = {**_options(sep), **WRITTEN_NULLS, "maxRecordsPerFile": ROWS_PER_FILE}
+    df.write.mode("overwrite").options(**options).csv(path)
 
 
 def csv_sink_semicolon(df: DataFrame, path: str) -> None:

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from supplylens.sources.csv import csv_sink, read_csv, read_report_csv, report_csv_sink
@@ -51,6 +52,16 @@ def test_second_run_replaces_the_first(spark, tmp_path):
     assert read_csv(spark, path, SCHEMA).count() == 2
 
 
+def test_files_of_a_large_part_stay_small(spark, tmp_path):
+    path = _fresh(tmp_path, "large")
+    rows = spark.range(0, 250_000, 1, 1).selectExpr("id", "'line\\nbreak' AS text")
+    csv_sink(rows, path)
+    back = read_csv(spark, path, rows.schema)
+    held = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert sorted(held) == [50_000, 100_000, 100_000]
+    assert back.distinct().count() == 250_000
+
+
 def test_report_file_is_one_ordered_file(spark, tmp_path):
     rows = [(i, f"r{i}", None, Decimal(i)) for i in range(200)]
     df = spark.createDataFrame(rows, SCHEMA).repartition(7).orderBy("id")
