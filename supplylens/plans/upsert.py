@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplylens import schemas
+from supplylens.session import stored
 from supplylens.sources.ledger import Ledger
 
 
@@ -25,15 +26,27 @@ def quote_line_table(target: str) -> Ledger:
     return Ledger(target, schemas.QUOTE_LINES, range_column="quote_id")
 
 
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of ``rows``, a table in which few rows share their ``key``.
+
+    Whole rows are compared only where a key comes more than once; all others
+    pass as they are read, so no task holds the wide rows of its part.
+    """
+    repeated = stored(rows.groupBy(key).count().where("count > 1").select(key), "repeated_keys")
+    same_key = rows[key].eqNullSafe(repeated[key])
+    return rows.join(repeated, same_key, "left_anti").unionByName(rows.join(repeated, same_key, "left_semi").distinct())
+
+
 def merge_quote_lines(spark: SparkSession, batch: DataFrame, target: str, batch_id: str) -> int:
     """Merge ``batch`` into the table at ``target``; returns the rows added.
 
-    Rows of a batch that share a quote id are copies of each other.
+    Rows of a batch that share a quote id are copies of each other. The batch is
+    read more than once, so its source must stand still during the merge.
     """
     table = quote_line_table(target)
     if table.is_committed(spark, batch_id):
         return 0
-    incoming = batch.select(*schemas.QUOTE_LINES.fieldNames()).distinct()
+    incoming = without_copies(batch.select(*schemas.QUOTE_LINES.fieldNames()), "quote_id")
     bounds = batch.agg(F.min("quote_id").alias("lo"), F.max("quote_id").alias("hi")).first()
     if bounds["lo"] is None:
         return table.append(incoming, batch_id, checked=True)

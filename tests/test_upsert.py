@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from supplylens import schemas
 from supplylens.plans.upsert import merge_quote_lines, merged_batches, quote_line_table, read_merged
+from supplylens.sources.ledger import Ledger
 
 
 def _batches(spark, base):
@@ -71,3 +72,19 @@ def test_merge_skips_batches_outside_the_delivery_range(spark, small_dir, tmp_pa
     merge_quote_lines(spark, b2, target, "b2")
     merged = read_merged(spark, target)
     assert merged.count() == quotes.select("quote_id").distinct().count()
+
+
+def test_only_lines_with_copies_are_compared_whole(spark, odd_dir, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(Ledger, "append", lambda self, df, *args, **kwargs: written.append(df) or 0)
+    quotes = spark.read.schema(schemas.QUOTE_LINES).parquet(f"{odd_dir}/quote_lines.parquet")
+    merge_quote_lines(spark, quotes, str(tmp_path), "all")
+    lines = written[0]._jdf.queryExecution().executedPlan().toString().splitlines()
+    wide = [i for i, line in enumerate(lines) if "HashAggregate" in line and "observation" in line]
+    assert wide
+    for i in wide:
+        # Inputs are printed below what reads them.
+        below = next(line for line in lines[i:] if "Join" in line or "Scan" in line)
+        assert "LeftSemi" in below, lines
+    assert _distinct_rows(written[0]) == _distinct_rows(quotes)
+    assert written[0].count() == quotes.select("quote_id").distinct().count()
