@@ -62,6 +62,15 @@ def test_files_of_a_large_part_stay_small(spark, tmp_path):
     assert back.distinct().count() == 250_000
 
 
+def test_extracted_quote_lines_lie_in_small_files(spark, small_dir, monkeypatch):
+    from supplylens import jobs
+
+    monkeypatch.setattr("supplylens.sources.csv.ROWS_PER_FILE", 200)
+    held = jobs.extract_quote_lines(spark, small_dir).groupBy(F.input_file_name()).count().collect()
+    assert len(held) > 1
+    assert max(r["count"] for r in held) == 200
+
+
 def test_report_file_is_one_ordered_file(spark, tmp_path):
     rows = [(i, f"r{i}", None, Decimal(i)) for i in range(200)]
     df = spark.createDataFrame(rows, SCHEMA).repartition(7).orderBy("id")
