@@ -71,6 +71,18 @@ def test_extracted_quote_lines_lie_in_small_files(spark, small_dir, monkeypatch)
     assert max(r["count"] for r in held) == 200
 
 
+def test_every_dataset_is_exported_in_small_files(spark, small_dir, tmp_path, monkeypatch):
+    from supplylens.plans.extracts import export_report
+    from supplylens.sources.tables import ParquetTables
+
+    monkeypatch.setattr("supplylens.sources.csv.ROWS_PER_FILE", 50)
+    for row in export_report(spark, ParquetTables(small_dir), str(tmp_path)).collect():
+        back = spark.read.options(header=True, multiLine=True, escape='"').csv(f"{tmp_path}/{row['dataset']}")
+        held = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+        assert sum(held) == row["exported_rows"] > 0
+        assert max(held) <= 50, row["dataset"]
+
+
 def test_report_file_is_one_ordered_file(spark, tmp_path):
     rows = [(i, f"r{i}", None, Decimal(i)) for i in range(200)]
     df = spark.createDataFrame(rows, SCHEMA).repartition(7).orderBy("id")
