@@ -11,13 +11,14 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplylens.llm.frames import map_columns
+from supplylens.llm.frames import SLICE_ROWS, map_columns
 
 BITS = 18
 TOKEN = re.compile(r"\w+|[^\w\s]+")
@@ -76,6 +77,23 @@ def probability(logit: float) -> float:
     return 1 / (1 + math.exp(-min(max(logit, -30.0), 30.0)))
 
 
+def example_blocks(batches: Iterable[pa.RecordBatch], bits: int = BITS) -> list[tuple]:
+    """Features of all rows ``(text, label)`` in blocks of many texts: numbers, values, where each text ends, labels.
+
+    A worker lives on after training. Freed blocks go back to the system, while an
+    array for each text would leave its memory in pieces that it keeps.
+    """
+    blocks = []
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            texts, labels = batch.slice(start, SLICE_ROWS).columns[:2]
+            found, values = zip(*(features(t.as_py(), bits) for t in texts), strict=True)
+            ends = np.cumsum([len(f) for f in found]).tolist()
+            numbers = np.concatenate(found).astype(np.int32)
+            blocks.append((numbers, np.concatenate(values).astype(np.float32), ends, labels.to_pylist()))
+    return blocks
+
+
 def train(
     documents: DataFrame,
     labels: DataFrame,
@@ -109,20 +127,18 @@ def train(
     )
 
     def learn(batches):
-        learner, examples = FollowTheLeader(bits), []
-        for batch in batches:
-            for text, label in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                found, values = features(text.as_py(), bits)
-                examples.append((found.astype(np.int32), values.astype(np.float32), label))
+        learner, blocks = FollowTheLeader(bits), example_blocks(batches, bits)
+        pa.default_memory_pool().release_unused()  # the texts are no longer needed
         for _ in range(passes):
-            for example in examples:
-                learner.learn(*example)
-        if examples:
+            for found, values, ends, labels in blocks:
+                for start, end, label in zip([0, *ends], ends, labels, strict=False):
+                    learner.learn(found[start:end], values[start:end], label)
+        if examples := sum(len(labels) for *_, labels in blocks):
             weights = learner.weights()
             used = np.append(np.flatnonzero(weights[:-1]), len(weights) - 1)  # the bias always, as it counts examples
             # Whole numbers add up to the same total in any order.
-            shares = np.rint(weights[used] * len(examples) * FRACTION).astype(np.int64)
-            yield pa.RecordBatch.from_pydict({"seen": np.full(len(used), len(examples)), "feature": used, "share": shares})
+            shares = np.rint(weights[used] * examples * FRACTION).astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"seen": np.full(len(used), examples), "feature": used, "share": shares})
 
     # Added up on the executors: the result has a row for each feature at most,
     # however many shards there are.

@@ -12,6 +12,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -320,6 +321,23 @@ def test_classifier_on_held_out_texts(spark):
     assert ngram_classifier.good(rows, untrained, 0.7).count() == len(texts)
 
 
+def test_training_examples_are_kept_in_a_few_blocks():
+    texts = [f"word{i} and word{i % 7}" for i in range(1000)] + ["", None]
+    labels = [i % 2 for i in range(len(texts))]
+    blocks = ngram_classifier.example_blocks([pa.RecordBatch.from_pydict({"text": texts, "label": labels})])
+    assert len(blocks) == 2
+    kept = [
+        (found[start:end].tolist(), values[start:end], label)
+        for found, values, ends, own in blocks
+        for start, end, label in zip([0, *ends[:-1]], ends, own, strict=True)
+    ]
+    assert [label for *_, label in kept] == labels
+    for text, (found, values, _) in zip(texts, kept, strict=True):
+        numbers, lengths = ngram_classifier.features(text)
+        assert found == numbers.tolist()
+        assert np.allclose(values, lengths)
+
+
 def test_classifier_averages_its_shards(spark):
     # Copies of one text teach every shard of a size the same, in any order.
     text = prose(1, 40)
