@@ -56,13 +56,14 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 class Sketcher:
-    """Shingle count, content key, band keys and packed b-bit signature of a text."""
+    """Shingle count, content key, band keys and packed b-bit signature of texts."""
 
     def __init__(self, size: int):
         draw = np.random.default_rng(20240229)
         self.size = size
-        self.multiply = draw.integers(1, 1 << 63, BANDS * ROWS, np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
-        self.add = draw.integers(0, 1 << 63, BANDS * ROWS, np.uint64)[:, None]
+        # Minima of 32 bits tell texts apart well enough, and take half the time of 64.
+        self.multiply = draw.integers(0, 1 << 31, BANDS * ROWS, np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
+        self.add = draw.integers(0, 1 << 32, BANDS * ROWS, np.uint32)[:, None]
         self.band = _mix(np.arange(1, BANDS + 1, dtype=np.uint64))
 
     def hashes(self, text: str | None) -> np.ndarray:
@@ -74,28 +75,40 @@ class Sketcher:
         total = h[: len(h) - size + 1].copy()
         for i in range(1, size):
             total = _mix(total) + h[i : len(h) - size + 1 + i]
-        return np.unique(_mix(total))
-
-    def sketch(self, text: str | None) -> tuple[int, bytes, list[int], list[int]]:
-        h = self.hashes(text)
-        if not len(h):
-            return 0, b"", [], []
-        content = np.array([h.sum(), _mix(h ^ np.uint64(1)).sum()], np.uint64).tobytes()
-        minima = np.full(BANDS * ROWS, np.iinfo(np.uint64).max, np.uint64)
-        for start in range(0, len(h), 1024):
-            block = h[start : start + 1024] * self.multiply
+        total = np.sort(_mix(total))  # Sorting and comparing neighbours is faster than np.unique.
+        return total[np.append(True, total[1:] != total[:-1])]
+
+    def minima(self, hashes: np.ndarray) -> np.ndarray:
+        hashes = hashes.astype(np.uint32)
+        minima = np.full(BANDS * ROWS, np.iinfo(np.uint32).max, np.uint32)
+        for start in range(0, len(hashes), 1024):
+            block = hashes[start : start + 1024] * self.multiply
             block += self.add
             np.minimum(minima, block.min(axis=1), out=minima)
+        return minima
+
+    def sketches(self, texts: list[str | None]) -> tuple[list[int], list[bytes], list[list[int]], list[list[int]]]:
+        """Counts, content keys, band keys and signatures, one of each per text; a text without words has no keys."""
+        counts, contents = [], []
+        minima = np.empty((len(texts), BANDS * ROWS), np.uint64)
+        for i, text in enumerate(texts):
+            h = self.hashes(text)
+            counts.append(len(h))
+            contents.append(np.array([h.sum(), _mix(h ^ np.uint64(1)).sum()], np.uint64).tobytes() if len(h) else b"")
+            minima[i] = self.minima(h)
         minima = _mix(minima)
-        keys = self.band.copy()
-        for row in minima.reshape(BANDS, ROWS).T:
-            keys = _mix(keys ^ row)
-        planes = []
+        keys = self.band
+        for row in range(ROWS):
+            keys = _mix(keys ^ minima[:, row::ROWS])
+        planes = np.zeros((len(texts), BITS, PLANE_WORDS * 64), np.uint8)
         for bit in range(BITS):
-            low = np.zeros(PLANE_WORDS * 64, np.uint8)
-            low[: len(minima)] = (minima >> np.uint64(bit)) & np.uint64(1)
-            planes.append(np.packbits(low).view(np.int64))
-        return len(h), content, keys.view(np.int64).tolist(), np.concatenate(planes).tolist()
+            planes[:, bit, : BANDS * ROWS] = (minima >> np.uint64(bit)) & np.uint64(1)
+        signatures = np.packbits(planes, axis=-1).reshape(len(texts), BITS * PLANE_WORDS * 8).view(np.int64)
+        filled = lambda values: [v if n else [] for v, n in zip(values.tolist(), counts, strict=True)]
+        return counts, contents, filled(keys.view(np.int64)), filled(signatures)
+
+    def sketch(self, text: str | None) -> tuple[int, bytes, list[int], list[int]]:
+        return tuple(column[0] for column in self.sketches([text]))
 
 
 def estimated_similarity(a: Column, b: Column) -> Column:
@@ -159,8 +172,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         sketcher = Sketcher(size)
 
         def run(ids, versions, texts):
-            found = [sketcher.sketch(t) for t in texts]
-            return (ids, versions, *map(list, zip(*found, strict=True))) if found else (ids, [], [], [], [], [])
+            return ids, versions, *sketcher.sketches(texts)
 
         return run
 

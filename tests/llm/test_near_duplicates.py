@@ -37,3 +37,13 @@ def test_one_text_counts_under_a_repeated_id(spark):
     got = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
     components = {r["doc_id"]: r["component_id"] for r in got}
     assert len(got) == 3 and sorted(components.values()) in ([1, 1, 2], [1, 1, 3])
+
+
+def test_texts_are_sketched_alike_alone_and_together():
+    sketcher = minhash.Sketcher(2)
+    texts = [None, "", " \n", "one", "one one one", *pages(3)]
+    counts, contents, bands, signatures = sketcher.sketches(texts)
+    assert list(zip(counts, contents, bands, signatures, strict=True)) == [sketcher.sketch(t) for t in texts]
+    assert counts == [len(minhash.shingles(t, 2)) for t in texts]
+    assert [len(b) for b in bands] == [minhash.BANDS if n else 0 for n in counts]
+    assert sketcher.sketches([]) == ([], [], [], [])
