@@ -15,9 +15,9 @@ compared across components.
 
 from __future__ import annotations
 
-import heapq
 import zlib
 from collections import Counter
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
@@ -292,44 +292,57 @@ def _links_across(members: DataFrame, texts: DataFrame, size: int, percent: int,
 
 
 class _Leading:
-    """Shingle sets of some documents, indexed by their rarest shingles.
+    """Shingle sets of some documents, each compared with the sets that pass by.
 
-    With all shingles ordered from rare to frequent, two similar sets share one
-    of their first few. Pages of one template share frequent shingles only, so
-    they are told apart without comparing them.
+    Many documents are indexed by their rarest shingles. With all shingles
+    ordered from rare to frequent, two similar sets share one of their first few.
+    Pages of one template share frequent shingles only, so they are told apart
+    without comparing them. A few documents are compared faster than looked up.
     """
 
+    FEW = 8
+
     def __init__(self, percent: int):
         self.percent = percent
         self.documents: list[tuple[int, int, set]] = []
-        self.frequency: Counter = Counter()
+        #: Place of every shingle of these documents from rare to frequent.
+        self.order: dict = {}
         self.holders: dict | None = None
         self.seen: set = set()
 
     def add(self, doc: int, component: int, own: set) -> None:
         self.documents.append((doc, component, own))
-        self.frequency.update(own)
 
-    def _first(self, own: set) -> list:
+    def _first(self, own: set) -> list[int]:
         """The shingles of ``own`` of which a similar set holds at least one, if the leading documents know them."""
-        known = [s for s in own if s in self.frequency]
+        known = [self.order[s] for s in own if s in self.order]
         most = len(own) - -(-self.percent * len(own) // 100) + 1 - (len(own) - len(known))
-        return heapq.nsmallest(most, known, key=lambda s: (self.frequency[s], s)) if most > 0 else []
+        return sorted(known)[:most] if most > 0 else []
+
+    def _index(self) -> None:
+        frequency = Counter(chain.from_iterable(held for _, _, held in self.documents))
+        self.order = {s: place for place, s in enumerate(sorted(frequency, key=frequency.get))}
+        self.holders = {}
+        for place, (_, _, held) in enumerate(self.documents):
+            for s in self._first(held):
+                self.holders.setdefault(s, []).append(place)
+
+    def _candidates(self, own: set) -> Iterable[int]:
+        if len(self.documents) <= self.FEW:
+            return range(len(self.documents))
+        if self.holders is None:
+            self._index()
+        return set(chain.from_iterable(self.holders.get(s, ()) for s in self._first(own)))
 
     def linked(self, component: int, own: set) -> list[int]:
         """Documents of other components similar to ``own``, each reported once per component."""
-        if self.holders is None:
-            self.holders = {}
-            for place, (_, _, held) in enumerate(self.documents):
-                for s in self._first(held):
-                    self.holders.setdefault(s, []).append(place)
         found = []
-        for place in set(chain.from_iterable(self.holders.get(s, ()) for s in self._first(own))):
+        for place in self._candidates(own):
             doc, other, held = self.documents[place]
             if other == component or (place, component) in self.seen:
                 continue
             both = len(held & own)
-            if 100 * both >= self.percent * (len(held) + len(own) - both):
+            if both and 100 * both >= self.percent * (len(held) + len(own) - both):
                 self.seen.add((place, component))
                 found.append(doc)
         return found

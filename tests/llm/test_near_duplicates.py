@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from supplylens.llm import minhash
 
 
@@ -47,3 +49,17 @@ def test_texts_are_sketched_alike_alone_and_together():
     assert counts == [len(minhash.shingles(t, 2)) for t in texts]
     assert [len(b) for b in bands] == [minhash.BANDS if n else 0 for n in counts]
     assert sketcher.sketches([]) == ([], [], [], [])
+
+
+@pytest.mark.parametrize("leading", [1, minhash._Leading.FEW, minhash._Leading.FEW + 1, 40])
+def test_few_and_many_leading_documents_link_the_same_texts(leading):
+    draw = random.Random(leading)
+    sets = [set(draw.sample(range(60), draw.randrange(45, 60))) for _ in range(leading + 50)]
+    lead = minhash._Leading(80)
+    for doc, own in enumerate(sets[:leading]):
+        lead.add(doc, doc, own)
+    similar = lambda a, b: 100 * len(a & b) >= 80 * len(a | b)
+    for doc, own in enumerate(sets):
+        expected = [i for i in range(leading) if i != doc and similar(sets[i], own)]
+        assert sorted(lead.linked(doc, own)) == expected
+        assert lead.linked(doc, own) == []
