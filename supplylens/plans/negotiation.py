Awards to few suppliers: shuffle each choice once, and price single suppliers by their sums

Symptom: award_to_few_suppliers shuffles far more than it reads.
Evidence: The tool counted 58 MB shuffled for 5.6 MB of quote lines. The largest shuffles carried the offers of every choice of suppliers: one to take the lowest offer of each item, one to add them up. Each pair of suppliers that can open a choice was also made twice and shuffled to drop the copies.
Fix: The offers of a choice are dealt by round and choice once, for both steps. Choices grow in order of name, so none comes up twice. A single supplier costs the sum of its offers, so only larger choices are compared item by item.
Effect: at 1 GB of input CPU 1466 -> 989 s, shuffle 7.80 -> 4.93 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.34 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 872 -> 713 MB; at 6 GB of input CPU 5516 -> 3731 s, shuffle 49.79 -> 30.59 GB, spill 0.00 -> 0.00 GB, read 7.44 -> 8.25 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 906 -> 629 MB; with hot keys, at 1 GB of input CPU 1098 -> 727 s, shuffle 5.64 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.28 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 621 -> 696 MB.

@@ -225,9 +225,11 @@ def award_to_few_suppliers(quotes: DataFrame, most: int = 2, rules: ReportingRul
     which no such choice covers every item are absent.
 
     Every choice must include a bidder of the round's scarcest item, so choices
-    grow from those bidders only. A choice is kept only while its suppliers'
-    offers, with as many more as the best-covering ones could add, can reach the
-    number of items.
+    grow from those bidders only: from the first of them by name, by further
+    suppliers in order of name, so that each choice comes up once. It is kept only
+    while its suppliers' offers, with as many more as the best-covering ones could
+    add, can reach the number of items. A single supplier costs the sum of its
+    offers; only larger choices are compared item by item.
     """
     if most < 1:
         raise ValueError("most must be at least 1")
@@ -254,38 +256,60 @@ def award_to_few_suppliers(quotes: DataFrame, most: int = 2, rules: ReportingRul
         .where(F.col("items") == F.col("offered"))
         .drop("offered")
     )
-    covers = offers.groupBy(*round_key, "supplier_name").agg(F.count("*").alias("covers"))
+    covers = stored(
+        offers.groupBy(*round_key, "supplier_name").agg(F.count("*").alias("covers"), money_sum("offer").alias("cost")),
+        "suppliers",
+    )
     widest = covers.groupBy(*round_key).agg(F.max("covers").alias("widest"))
     rounds = stored(rounds.join(widest, round_key), "rounds")
-    covers = stored(covers.join(rounds.select(*round_key), round_key), "suppliers")
 
-    opening = offers.join(rounds, round_key).where(F.col("map_item_id") == F.col("scarcest"))
-    chosen = opening.select(*round_key, "items", "widest", "supplier_name").join(covers, [*round_key, "supplier_name"]).select(
-        *round_key, "items", "widest", F.array("supplier_name").alias("suppliers"), F.col("covers").alias("reach")
+    opening = (
+        offers.join(rounds, round_key)
+        .where(F.col("map_item_id") == F.col("scarcest"))
+        .select(*round_key, "supplier_name", F.lit(True).alias("opens"))
+    )
+    suppliers = stored(
+        covers.join(rounds.drop("scarcest"), round_key)
+        .join(opening, [*round_key, "supplier_name"], "left")
+        .withColumn("opens", F.coalesce("opens", F.lit(False))),
+        "bidders",
+    )
+    single = suppliers.where(F.col("covers") == F.col("items")).select(
+        *round_key, "items", F.array("supplier_name").alias("suppliers"), "cost"
     )
-    choices = [chosen]
+    chosen = suppliers.where("opens").select(
+        *round_key, "items", "widest", F.array("supplier_name").alias("suppliers"), F.col("covers").alias("reach"),
+        F.col("supplier_name").alias("first"), F.lit(None).cast("string").alias("last"),
+    )
+    added = suppliers.select(*round_key, "supplier_name", "covers", "opens")
+    choices = []
     for size in range(2, most + 1):
-        chosen = chosen.where(F.col("reach") + (most - size + 1) * F.col("widest") >= F.col("items"))
         chosen = (
-            chosen.join(covers, round_key)
-            .where(~F.array_contains("suppliers", F.col("supplier_name")))
+            chosen.where(F.col("reach") + (most - size + 1) * F.col("widest") >= F.col("items"))
+            .join(added, round_key)
+            .where(~F.col("opens") | (F.col("supplier_name") > F.col("first")))
+            .where(F.col("last").isNull() | (F.col("supplier_name") > F.col("last")))
             .select(
                 *round_key, "items", "widest", F.array_sort(F.array_append("suppliers", F.col("supplier_name"))).alias("suppliers"),
-                (F.col("reach") + F.col("covers")).alias("reach"),
+                (F.col("reach") + F.col("covers")).alias("reach"), "first", F.col("supplier_name").alias("last"),
             )
-            .distinct()
         )
-        choices.append(chosen)
-    complete = reduce(DataFrame.unionByName, choices).where(F.col("reach") >= F.col("items"))
-    awards = (
-        complete.select(*round_key, "items", "suppliers", F.explode("suppliers").alias("supplier_name"))
-        .join(offers, [*round_key, "supplier_name"])
-        .groupBy(*round_key, "items", "suppliers", "map_item_id")
-        .agg(F.min("offer").alias("offer"))
-        .groupBy(*round_key, "items", "suppliers")
-        .agg(F.count("*").alias("covered"), money_sum("offer").alias("cost"))
-        .where(F.col("covered") == F.col("items"))
-    )
+        choices.append(chosen.where(F.col("reach") >= F.col("items")).select(*round_key, "items", "suppliers"))
+    awards = single
+    if choices:
+        several = (
+            reduce(DataFrame.unionByName, choices)
+            .withColumn("supplier_name", F.explode("suppliers"))
+            .join(offers, [*round_key, "supplier_name"])
+            # One shuffle for both steps: all offers of a choice, not of a round, meet in one task.
+            .repartition(*round_key, "suppliers")
+            .groupBy(*round_key, "items", "suppliers", "map_item_id")
+            .agg(F.min("offer").alias("offer"))
+            .groupBy(*round_key, "items", "suppliers")
+            .agg(F.count("*").alias("covered"), money_sum("offer").alias("cost"))
+            .where(F.col("covered") == F.col("items"))
+        )
+        awards = awards.unionByName(several.drop("covered"))
     best = F.min(F.struct("cost", F.size("suppliers").alias("n"), "suppliers")).alias("best")
     return awards.groupBy(*round_key, "items").agg(best).select(
         *round_key, "items", F.col("best.cost").alias("best_total"), F.col("best.suppliers").alias("suppliers")

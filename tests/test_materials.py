@@ -81,6 +81,25 @@ def test_awards_equal_trying_every_choice(spark, most):
     assert {r["items"] for r in got} == {4}
 
 
+def test_awards_with_a_nameless_supplier_repeated_lines_and_a_missing_round(spark):
+    offers = [(1, "", 5), (1, "B", 4), (2, "", 1), (2, "B", 3), (2, "C", 2), (3, "C", 1), (3, "", 9)]
+    rows = [
+        {"quote_id": i, "map_id": 1, "round_id": number, "map_item_id": item, "supplier_name": name, "line_total": Decimal(total), "map_date": DAY}
+        for number in (1, None) for i, (item, name, total) in enumerate(offers)
+    ]
+    got = lambda most: [tuple(r) for r in negotiation.award_to_few_suppliers(frame(spark, schemas.QUOTE_LINES, rows * 2), most).collect()]
+    assert got(1) == [(1, 1, 3, Decimal(15), [""])]
+    assert got(2) == [(1, 1, 3, Decimal(7), ["", "C"])]
+    assert got(3) == [(1, 1, 3, Decimal(6), ["", "B", "C"])]
+
+
+def test_offers_of_a_choice_of_suppliers_are_shuffled_once(spark):
+    line = {"quote_id": 1, "map_id": 1, "round_id": 1, "map_item_id": 1, "supplier_name": "A", "line_total": Decimal(1), "map_date": DAY}
+    plan = negotiation.award_to_few_suppliers(frame(spark, schemas.QUOTE_LINES, [line]))._jdf.queryExecution().executedPlan().toString()
+    by_choice = [x for x in plan.splitlines() if "Exchange hashpartitioning(" in x and "suppliers#" in x.split("),")[0]]
+    assert len(by_choice) == 1
+
+
 def purchases(spark, prices, factor=1):
     """One purchase a day of material 7, each with an order of its own."""
     orders = [{"order_id": i, "order_number": i, "status": "A", "order_date": DAY + dt.timedelta(days=i)} for i in range(len(prices))]
