@@ -128,13 +128,23 @@ def number_words(documents: DataFrame, frequent: list[bytes]) -> DataFrame:
     return stored(rows.withColumn("row", F.monotonically_increasing_id()), "numbered")
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Numbers as Zstandard, which makes them much smaller than the compression of Spark's shuffles does."""
+    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: str | type) -> np.ndarray:
+    with pa.input_stream(pa.py_buffer(data), compression="zstd") as stream:
+        return np.frombuffer(stream.read(), kind)
+
+
 def packed_ids(ids: np.ndarray) -> bytes:
     """Low halves first, then the high ones, which are nearly all alike and compress well."""
-    return ids.astype("<i4").view("<u2").reshape(-1, 2).T.tobytes()
+    return packed(ids.astype("<i4").view("<u2").reshape(-1, 2).T)
 
 
 def unpacked_ids(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, "<u2").reshape(2, -1).T).view("<i4").ravel()
+    return np.ascontiguousarray(unpacked(data, "<u2").reshape(2, -1).T).view("<i4").ravel()
 
 
 def grouped(numbered: DataFrame, words: DataFrame, of_ending: np.ndarray) -> DataFrame:
@@ -208,8 +218,8 @@ def _add_up(cells: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cell_rows(parts: list, cells: list, n: list) -> pa.RecordBatch:
-    packed = [pa.array([x.tobytes() for x in column], pa.binary()) for column in (cells, n)]
-    return pa.RecordBatch.from_pydict({"part": pa.array(parts, pa.int32()), "cells": packed[0], "n": packed[1]})
+    cells, n = (pa.array([packed(x) for x in column], pa.binary()) for column in (cells, n))
+    return pa.RecordBatch.from_pydict({"part": pa.array(parts, pa.int32()), "cells": cells, "n": n})
 
 
 def neighbour_classes(rows: DataFrame, of: np.ndarray) -> DataFrame:
@@ -247,25 +257,34 @@ def neighbour_classes(rows: DataFrame, of: np.ndarray) -> DataFrame:
         return _cell_rows(list(range(parts)), np.split(cells[order], cuts), np.split(n[order], cuts))
 
     def add_up(batches):
-        held: dict = {}
+        at, held = None, []
         for batch in batches:
             for part, cells, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                held.setdefault(part, []).append((np.frombuffer(cells, np.int64), np.frombuffer(n, np.int64)))
-        for part, found in held.items():
-            cells, n = _add_up(*map(np.concatenate, zip(*found, strict=True)))
-            yield _cell_rows([part], [cells], [n])
+                if held and part != at:
+                    yield added_up(at, held)
+                    held = []
+                at = part
+                held.append((unpacked(cells, np.int64), unpacked(n, np.int64)))
+        if held:
+            yield added_up(at, held)
+
+    def added_up(part, held):
+        cells, n = _add_up(*map(np.concatenate, zip(*held, strict=True)))
+        return _cell_rows([part], [cells], [n])
 
     schema = "part int, cells binary, n binary"
     cells = rows.select("ids", "rare", "groups").mapInArrow(count, schema)
-    return stored(cells.repartition("part").mapInArrow(add_up, schema), "neighbour-classes")
+    # Sorted, so that a task holds the cells of one part at a time, however many parts it gets.
+    cells = cells.repartition("part").sortWithinPartitions("part")
+    return stored(cells.mapInArrow(add_up, schema), "neighbour-classes")
 
 
 def transitions(neighbours: DataFrame) -> np.ndarray:
     """How often each class follows each other one."""
     n = np.zeros((CLASSES, CLASSES))
     for r in neighbours.where("part < 0").collect():
-        cells = np.frombuffer(r["cells"], np.int64)
-        n[cells % (2 * CLASSES), cells // (2 * CLASSES) - WHOLE] += np.frombuffer(r["n"], np.int64)
+        cells = unpacked(r["cells"], np.int64)
+        n[cells % (2 * CLASSES), cells // (2 * CLASSES) - WHOLE] += unpacked(r["n"], np.int64)
     return n
 
 
@@ -284,7 +303,7 @@ def best_classes(neighbours: DataFrame, n: np.ndarray) -> DataFrame:
     def run(batches):
         for batch in batches:
             for cells, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                cells, n = np.frombuffer(cells, np.int64), np.frombuffer(n, np.int64)
+                cells, n = unpacked(cells, np.int64), unpacked(n, np.int64)
                 keys, word = np.unique(cells // (2 * CLASSES), return_inverse=True)
                 for start in range(0, len(keys), 1 << 14):
                     some = keys[start : start + (1 << 14)]

@@ -352,6 +352,38 @@ def test_classifier_averages_its_shards(spark):
     assert ngram_classifier.score_text(text, split, ngram_classifier.BITS) < 0.5
 
 
+def test_neighbours_are_counted_by_class_once_per_word(spark, texts):
+    rows = documents(spark, texts).withColumn("taught", F.lit(True)).repartition(3)
+    frequent = class_lm.vocabulary(rows.select("text")).frequent[:20]
+    of = np.arange(len(frequent)) % class_lm.CLASSES
+    groups = F.transform("rare", lambda k: (k % class_lm.ENDINGS % class_lm.CLASSES).cast("int"))
+    found = class_lm.neighbour_classes(class_lm.number_words(rows, frequent).withColumn("groups", groups), of)
+
+    known = {w: i for i, w in enumerate(frequent)}
+    group = lambda w: known[w] % class_lm.CLASSES if w in known else class_lm.ending(w) % class_lm.CLASSES
+    key = lambda w: known[w] if w in known else class_lm.rare_key(w)
+    pairs, beside = np.zeros((class_lm.CLASSES, class_lm.CLASSES)), Counter()
+    for text in texts:
+        words = [class_lm.END, *class_lm.tokens((text or "").encode())]
+        for a, b in zip(words, words[1:]):
+            pairs[group(a), group(b)] += 1
+            beside[key(b) * 2 * class_lm.CLASSES + group(a)] += 1
+            beside[key(a) * 2 * class_lm.CLASSES + class_lm.CLASSES + group(b)] += 1
+    got = [
+        pair for r in found.where("part >= 0").collect()
+        for pair in zip(class_lm.unpacked(r["cells"], np.int64).tolist(), class_lm.unpacked(r["n"], np.int64).tolist())
+    ]
+    assert len(got) == len(beside) and dict(got) == beside
+    assert (class_lm.transitions(found) == pairs).all()
+
+
+def test_numbers_of_a_common_word_pack_small():
+    ids = np.random.default_rng(1).zipf(1.3, 50_000) % class_lm.FREQUENT
+    assert (class_lm.unpacked_ids(class_lm.packed_ids(ids)) == ids).all()
+    assert len(class_lm.packed_ids(ids)) < 1.5 * len(ids)
+    assert len(class_lm.unpacked_ids(class_lm.packed_ids(ids[:0]))) == 0
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark):
     # Two made-up languages: a word's class tells which language comes next.
     tongues = [[f"{a}{b}{end}" for a in "bdfgklm" for b in "aeiou"] for end in ("na", "ko")]
